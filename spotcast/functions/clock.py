@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spotcast.market import MARKET_TIME_ZONE, RUN_BOUND_HOURS
 
 HOUR_SECONDS = 3600
+HOUR_MICROS = HOUR_SECONDS * 1_000_000
 SATURDAY = 5
 
 # Spark's own cast is lenient, so text must match one of these layouts before it is cast.
@@ -59,7 +60,7 @@ def hours_spanned(first: Column | str, last: Column | str) -> Column:
 
 def add_hours(ts: Column | str, hours: Column | int) -> Column:
     """An instant moved by elapsed hours, whatever the local clock does meanwhile."""
-    return F.timestamp_micros(F.unix_micros(ts) + hours * (HOUR_SECONDS * 1_000_000))
+    return F.timestamp_micros(F.unix_micros(ts) + hours * HOUR_MICROS)
 
 
 def hour_range(first: Column, last: Column, step_hours: int = 1) -> Column:

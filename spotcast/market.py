@@ -28,12 +28,10 @@ WEATHER_SIGNALS = {
 }
 
 # The 19 model features, in training order.
+CALENDAR_FEATURES = ("hour", "day_of_week", "month", "is_weekend")
 FEATURES = (
     *INPUT_MEASURES,
-    "hour",
-    "day_of_week",
-    "month",
-    "is_weekend",
+    *CALENDAR_FEATURES,
     "price_lag_24",
     "price_lag_168",
     "total_cheap_supply",

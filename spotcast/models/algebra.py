@@ -24,8 +24,8 @@ def solve_ridge(count: int, deviations, covariances, alpha: float) -> np.ndarray
 
 def radial_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """``exp(-gamma * squared distance)`` of every point to every landmark."""
-    squared = (points**2).sum(axis=1)[:, None] - 2 * points @ landmarks.T + (landmarks**2).sum(axis=1)
-    return np.exp(-gamma * np.maximum(squared, 0.0))
+    lengths = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
+    return np.exp(-gamma * np.maximum(lengths - 2 * points @ landmarks.T, 0.0))
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spotcast.market import PRICE, SEED
 from spotcast.models.scaling import Scaling, fit_scaling
 from spotcast.models.splits import repeatable_layout
-from spotcast.storage import checkpoint
+from spotcast.storage import materialize
 
 MAX_ROUNDS = 3000
 _MIN_ROWS_PER_TASK = 20_000
@@ -104,7 +104,7 @@ class Booster:
     def _prepare(self, rows: DataFrame) -> DataFrame:
         centre, unit = _label_scale(self.scaling)
         label = ((F.col(PRICE) - centre) / unit).alias("label")
-        return checkpoint(rows.select(label, _feature_vector(self.scaling).alias("_features")))
+        return materialize(rows.select(label, _feature_vector(self.scaling).alias("_features")))
 
 
 def _feature_vector(scaling: Scaling) -> Column:

@@ -114,7 +114,8 @@ def pair_at_random(rows: DataFrame, count: int, column: str, repeats: int, seed:
 
     def numbered(side: DataFrame, role: str) -> DataFrame:
         draw = F.xxhash64(F.lit(seed), F.lit(role), "repeat", "zone", "ts")
-        return number_rows(side, ["repeat"], F.pmod(draw, F.lit(slices)), [draw, "zone", "ts"], "seat")
+        block = F.pmod(draw, F.lit(slices))
+        return number_rows(side, ["repeat"], block, [draw, "zone", "ts"], "seat")
 
     donors = numbered(repeated.select("repeat", "zone", "ts", column), "donor")
     donated = donors.select("repeat", "seat", F.col(column).alias("donated"))

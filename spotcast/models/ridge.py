@@ -37,7 +37,7 @@ def fit_ridge(
     if not found:
         raise NoFittingRowsError("There are no feature rows to fit on")
     [(count, means, deviations, covariances)] = found
-    scaling = Scaling(list(features), means[:-1], deviations[:-1], means[-1], deviations[-1], count)
+    scaling = Scaling.of_moments(features, count, means, deviations)
     return RidgeModel(scaling, solve_ridge(count, deviations, covariances, alpha).tolist(), alpha)
 
 

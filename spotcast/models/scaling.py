@@ -26,6 +26,13 @@ class Scaling:
     price_deviation: float
     rows: int
 
+    @classmethod
+    def of_moments(
+        cls, features: Sequence[str], rows: int, means: list[float], deviations: list[float]
+    ) -> "Scaling":
+        """From the moments of the features followed by those of the price."""
+        return cls(list(features), means[:-1], deviations[:-1], means[-1], deviations[-1], rows)
+
     @property
     def scales(self) -> list[float]:
         """The deviations, with 1 for a constant feature."""
@@ -64,4 +71,4 @@ def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaling:
     if not columns:
         raise NoFittingRowsError("There are no feature rows to fit on")
     _, counts, means, deviations = map(list, zip(*columns, strict=True))
-    return Scaling(list(features), means[:-1], deviations[:-1], means[-1], deviations[-1], counts[0])
+    return Scaling.of_moments(features, counts[0], means, deviations)

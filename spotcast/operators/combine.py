@@ -1,14 +1,16 @@
 """Putting tables together: stacking, aligning, looking up and choosing among copies."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotcast.operators.fill import forward_fill
 from spotcast.operators.series import Series
+from spotcast.storage import materialize
 
+MAX_BROADCAST_ROWS = 100_000
 SALTS = 32
 
 
@@ -52,15 +54,28 @@ def keep_last(
     return _keep_one(rows, keys, F.max_by, order, aggregates)
 
 
-def _keep_one(rows, keys, choose, order, aggregates) -> DataFrame:
+def _keep_one(
+    rows: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[Column, Column], Column],
+    order: Sequence[Column | str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
     """An aggregate, not a window, so that copies are reduced before they are shuffled."""
     whole_row = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(
-        choose(whole_row, F.struct(*order)).alias("_row"), *aggregates
-    )
+    chosen = rows.groupBy(*keys).agg(choose(whole_row, F.struct(*order)).alias("_row"), *aggregates)
     return chosen.select(*["_row.*" if name == "_row" else name for name in chosen.columns])
 
 
+def with_totals(rows: DataFrame, series: Series, **aggregates: Column) -> DataFrame:
+    """Add to every row the given aggregates over its whole series."""
+    if series.measured(rows).short:
+        whole = Window.partitionBy(*series.keys)
+        return rows.withColumns({name: total.over(whole) for name, total in aggregates.items()})
+    totals = rows.groupBy(*series.keys).agg(*[t.alias(name) for name, t in aggregates.items()])
+    return join_summary(rows, totals, series.keys)
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -70,9 +85,18 @@ def join_summary(
 ) -> DataFrame:
     """Attach each group's one summary row to the group's rows.
 
-    Rows are salted by ``spread_by``, so a dominant group is joined by many tasks whenever the
-    summary is too large for Spark to broadcast. Adaptive execution splits what is still skewed.
+    A summary that is counted and found small is broadcast, and the rows do not move. Otherwise
+    rows are salted by ``spread_by``, so that a dominant group is joined by many tasks, and
+    adaptive execution splits whatever is still skewed.
     """
+    summary = materialize(summary)
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count a table of narrow rows, and tell whether every executor can hold it."""
+    return rows.count() <= MAX_BROADCAST_ROWS

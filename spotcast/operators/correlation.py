@@ -10,31 +10,44 @@ def covariance_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
     """One row per group: ``n``, and the arrays ``means``, ``deviations`` and ``covariances``.
 
     Moments are those of the population, in the order of ``columns``. The deviation of a constant
-    column is exactly 0. Each matrix row is aggregated as a group of its own, which keeps the
-    aggregate narrow enough for generated code. No rows give no group.
+    column is exactly 0. No rows give no group.
+
+    Each column is a group of its own and is paired with the following half of the columns, in a
+    circle. That covers all pairs, and keeps the aggregate narrow enough for generated code.
     """
-    value = F.col("_value")
-    matrix_rows = (
-        _one_row_per_column(rows, columns)
-        .groupBy(*keys, "_index")
+    size, half = len(columns), len(columns) // 2
+    value, index = F.col("_value"), F.col("_index")
+    partners = [F.col("_circle")[index + step] for step in range(half + 1)]
+    circle = F.array(*columns, *columns[:half]).cast("array<double>")
+    bands = (
+        _one_row_per_column(rows.withColumn("_circle", circle), columns)
+        .groupBy(*keys, index)
         .agg(
             F.count("*").alias("n"),
             F.avg(value).alias("mean"),
             population_deviation(value).alias("deviation"),
-            F.array(*[F.covar_pop(value, name) for name in columns]).alias("covariances"),
+            F.array(*[F.covar_pop(value, partner) for partner in partners]).alias("band"),
         )
     )
-    in_order = F.sort_array(F.collect_list(F.struct("_index", "mean", "deviation", "covariances")))
+
+    def covariance(a: Column, b: Column) -> Column:
+        band, low, high = F.col("moments.band"), F.least(a, b), F.greatest(a, b)
+        apart = high - low
+        return F.when(apart <= half, band[low][apart]).otherwise(band[high][size - apart])
+
+    places = F.sequence(F.lit(0), F.lit(size - 1))
+    matrix = F.transform(places, lambda a: F.transform(places, lambda b: covariance(a, b)))
+    in_order = F.sort_array(F.collect_list(F.struct(index, "mean", "deviation", "band")))
     return (
-        matrix_rows.groupBy(*keys)
-        .agg(F.max("n").alias("n"), in_order.alias("matrix"))
+        bands.groupBy(*keys)
+        .agg(F.max("n").alias("n"), in_order.alias("moments"))
         .where(F.col("n") > 0)
         .select(
             *keys,
             "n",
-            F.col("matrix.mean").alias("means"),
-            F.col("matrix.deviation").alias("deviations"),
-            F.col("matrix.covariances").alias("covariances"),
+            F.col("moments.mean").alias("means"),
+            F.col("moments.deviation").alias("deviations"),
+            matrix.alias("covariances"),
         )
     )
 
@@ -66,7 +79,8 @@ def correlations_with(
 ) -> DataFrame:
     """Per group, the ``correlation`` of each ``column_name`` with ``target`` alone."""
     value, other = F.col("_value"), F.col(target)
-    correlation = _correlation(F.covar_pop(value, other), population_deviation(value), population_deviation(other))
+    deviations = population_deviation(value), population_deviation(other)
+    correlation = _correlation(F.covar_pop(value, other), *deviations)
     return (
         _one_row_per_column(rows, columns)
         .groupBy(*keys, "_index")

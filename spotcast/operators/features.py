@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotcast.functions.clock import add_hours, calendar_fields
-from spotcast.market import CONSUMPTION, FEATURES, NUCLEAR, PRICE, SOLAR, WIND
+from spotcast.functions.clock import HOUR_MICROS, add_hours, calendar_fields
+from spotcast.market import CALENDAR_FEATURES, CONSUMPTION, FEATURES, NUCLEAR, PRICE, SOLAR, WIND
 from spotcast.operators.series import ZONES, Series, look_back, trailing_mean
 
 # Distances in rows, which are hours wherever a series has no holes.
@@ -14,6 +14,10 @@ PRICE_LAGS = (24, 168)
 ROLLING_ROWS = 6
 NUCLEAR_TRAINING_LAG = 72
 
+FEATURE_TABLE = "zone string, ts timestamp, " + ", ".join(
+    f"{name} {'int' if name in CALENDAR_FEATURES else 'double'}" for name in (PRICE, *FEATURES)
+)
+
 
 def add_features(hours: DataFrame, series: Series, nuclear_lag: int = 0) -> DataFrame:
     """Add the eleven derived features to the nine measures, keeping every row.
@@ -47,22 +51,25 @@ def add_features(hours: DataFrame, series: Series, nuclear_lag: int = 0) -> Data
     )
 
 
-def training_features(hours: DataFrame) -> DataFrame:
+def training_features(hours: DataFrame, series: Series = ZONES) -> DataFrame:
     """The complete training rows of hourly series.
 
     Nuclear output has no forecast, so training sees only what was known three days earlier.
     """
-    return add_features(hours, ZONES, NUCLEAR_TRAINING_LAG).dropna(subset=[PRICE, *FEATURES])
+    # Not dropna: Spark would expand its one 20-column condition for every mix of later aliases.
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in (PRICE, *FEATURES))
+    return add_features(hours, series, NUCLEAR_TRAINING_LAG).where(complete)
 
 
 def add_time_lags(rows: DataFrame, series: Series, column: str, hours: Sequence[int]) -> DataFrame:
     """Add ``<column>_lag_<n>h``, the value exactly n elapsed hours earlier, for each n."""
+    lags = {f"{column}_lag_{distance}h": distance for distance in hours}
+    if series.measured(rows).short:
+        in_time = Window.partitionBy(*series.keys).orderBy(F.unix_micros("ts"))
+        frames = {n: in_time.rangeBetween(-n * HOUR_MICROS, -n * HOUR_MICROS) for n in hours}
+        return rows.withColumns({name: F.first(column).over(frames[n]) for name, n in lags.items()})
     lagged = rows
-    for distance in hours:
-        moved = rows.select(
-            *series.keys,
-            add_hours("ts", distance).alias("ts"),
-            F.col(column).alias(f"{column}_lag_{distance}h"),
-        )
+    for name, n in lags.items():
+        moved = rows.select(*series.keys, add_hours("ts", n).alias("ts"), F.col(column).alias(name))
         lagged = lagged.join(moved, [*series.keys, "ts"], "left")
     return lagged

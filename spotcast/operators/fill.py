@@ -1,16 +1,20 @@
 """Gap filling. A gap is a run of rows whose value is null; distances count rows, not hours."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotcast.functions.numbers import percent
-from spotcast.operators.series import Series, time_block
+from spotcast.operators.series import Series, join_blocks, time_block
 
-# Given the nearest known values before and after a missing one, as struct(row, value) or null,
-# and the missing value's own row number, a rule returns its replacement.
-FillRule = Callable[[Column, Column, Column], Column]
+
+class _Neighbour(NamedTuple):
+    """The nearest known value on one side of a row, and its row number; both null if none."""
+
+    value: Column
+    row: Column
 
 
 def interpolate(
@@ -25,25 +29,26 @@ def interpolate(
     Gaps longer than ``max_gap`` rows also take the last value. A leading gap takes the first
     value if ``fill_leading``, and otherwise stays.
     """
+    row = F.col("_row")
 
-    def rule(before: Column, after: Column, row: Column) -> Column:
-        span = after["row"] - before["row"]
-        line = before["value"] + (after["value"] - before["value"]) * (row - before["row"]) / span
+    def rule(before: _Neighbour, after: _Neighbour) -> Column:
+        span = after.row - before.row
+        line = before.value + (after.value - before.value) * (row - before.row) / span
         if max_gap is not None:
             line = F.when(span <= max_gap + 1, line)
-        return F.coalesce(line, before["value"], after["value"] if fill_leading else F.lit(None))
+        return F.coalesce(line, before.value, after.value if fill_leading else F.lit(None))
 
     return _fill(rows, series, columns, rule)
 
 
 def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Carry the last known value over every gap, however long."""
-    return _fill(rows, series, columns, lambda before, after, row: before["value"])
+    return _fill(rows, series, columns, lambda before, after: before.value)
 
 
 def backward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Fill every gap with the next known value, however far ahead."""
-    return _fill(rows, series, columns, lambda before, after, row: after["value"])
+    return _fill(rows, series, columns, lambda before, after: after.value)
 
 
 def count_missing(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -66,80 +71,72 @@ def count_missing(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def _fill(rows: DataFrame, series: Series, columns: Sequence[str], rule: FillRule) -> DataFrame:
-    """Find each row's known neighbours within its block, or else through the block summaries.
+def _fill(
+    rows: DataFrame,
+    series: Series,
+    columns: Sequence[str],
+    rule: Callable[[_Neighbour, _Neighbour], Column],
+) -> DataFrame:
+    """Replace nulls by ``rule`` of their known neighbours. Spark prunes what the rule ignores.
 
-    Both come from one shuffle of the rows, which Spark reuses.
+    In a long series a row looks within its block first, and else takes the block's own
+    neighbours. Both come from one shuffle of the rows, which Spark reuses.
     """
-    pieces = list(series.keys) if series.short else [*series.keys, "_block"]
-    forward = Window.partitionBy(*pieces).orderBy("ts")
-    backward = Window.partitionBy(*pieces).orderBy(F.desc("ts"))
+    short = series.measured(rows).short
+    frames = _frames(series.keys if short else (*series.keys, "_block"), "ts", Window.currentRow)
     numbered = rows.withColumn("_block", time_block()).withColumn(
-        "_row", F.row_number().over(forward).cast("long")
+        "_row", F.row_number().over(frames["before"])
     )
-    # Looking ahead is a reversed look back: Spark evaluates a frame with an open end in
-    # quadratic time.
-    frames = {
-        side: window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for side, window in (("before", forward), ("after", backward))
-    }
-    known = {
-        name: F.when(
-            F.col(name).isNotNull(),
-            F.struct(F.col("_row").alias("row"), F.col(name).alias("value")),
-        )
-        for name in columns
+    nearest = {}
+    for name in columns:
+        for part, known in (("value", F.col(name)), ("row", _row_if_known(name))):
+            latest = F.last(known, ignorenulls=True)
+            nearest |= {f"_{side}_{part}_{name}": latest.over(frames[side]) for side in frames}
+    found = numbered.withColumns(nearest)
+    if not short:
+        found = join_blocks(found, _block_neighbours(numbered, series.keys, columns), series.keys)
+        found = found.withColumns({name: F.coalesce(name, f"_block{name}") for name in nearest})
+
+    def filled(name: str) -> Column:
+        sides = [_Neighbour(F.col(f"_{s}_value_{name}"), F.col(f"_{s}_row_{name}")) for s in frames]
+        return F.coalesce(name, rule(*sides))
+
+    return found.select([filled(c).alias(c) if c in columns else c for c in rows.columns])
+
+
+def _frames(keys: Sequence[str], order: str, end: int) -> dict[str, WindowSpec]:
+    """Frames over everything before and after a row, each read towards the row.
+
+    Looking ahead is a reversed look back, since a frame with an open end takes quadratic time.
+    """
+    return {
+        side: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, end)
+        for side, by in (("before", F.asc(order)), ("after", F.desc(order)))
     }
-    neighbours = numbered.withColumns(
-        {
-            f"_{side}_{name}": F.last(known[name], ignorenulls=True).over(frame)
-            for side, frame in frames.items()
-            for name in columns
-        }
-    )
-    if not series.short:
-        neighbours = neighbours.join(_neighbours_outside(numbered, series.keys, known), pieces)
 
-    def nearest(side: str, name: str) -> Column:
-        inside = f"_{side}_{name}"
-        return F.col(inside) if series.short else F.coalesce(inside, f"_outside{inside}")
 
-    return neighbours.withColumns(
-        {
-            name: F.coalesce(
-                name, rule(nearest("before", name), nearest("after", name), F.col("_row"))
-            )
-            for name in columns
-        }
-    ).select(*rows.columns)
+def _row_if_known(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.col("_row"))
 
 
-def _neighbours_outside(
-    numbered: DataFrame, keys: Sequence[str], known: dict[str, Column]
+def _block_neighbours(
+    numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Per block, the nearest known values in earlier and later blocks, in its own row numbers."""
-    in_order = Window.partitionBy(*keys).orderBy("_block")
-    reverse = Window.partitionBy(*keys).orderBy(F.desc("_block"))
-    offset = F.col("_rows_before")
-
-    def nearest(edge: str, window) -> Column:
-        others = window.rowsBetween(Window.unboundedPreceding, -1)
-        row = F.last(F.col(edge)["row"] + offset, ignorenulls=True).over(others) - offset
-        value = F.last(F.col(edge)["value"], ignorenulls=True).over(others)
-        return F.struct(row.alias("row"), value.alias("value"))
-
+    frames, offset = _frames(keys, "_block", -1), F.col("_rows_before")
+    edges, neighbours = {}, {}
+    # Later blocks see a block's last known value, and earlier blocks its first.
+    for side, edge_row, edge_value in (("before", F.max, F.max_by), ("after", F.min, F.min_by)):
+        for name in columns:
+            row, value = f"_block_{side}_row_{name}", f"_block_{side}_value_{name}"
+            edges[row] = edge_row(_row_if_known(name))
+            edges[value] = edge_value(name, _row_if_known(name))
+            neighbours[row] = F.last(F.col(row) + offset, True).over(frames[side]) - offset
+            neighbours[value] = F.last(value, True).over(frames[side])
     return (
         numbered.groupBy(*keys, "_block")
-        .agg(
-            F.count("*").alias("_rows"),
-            *[F.min(value).alias(f"_first_{name}") for name, value in known.items()],
-            *[F.max(value).alias(f"_last_{name}") for name, value in known.items()],
-        )
-        .withColumn("_rows_before", F.sum("_rows").over(in_order) - F.col("_rows"))
-        .select(
-            *keys,
-            "_block",
-            *[nearest(f"_last_{name}", in_order).alias(f"_outside_before_{name}") for name in known],
-            *[nearest(f"_first_{name}", reverse).alias(f"_outside_after_{name}") for name in known],
-        )
+        .agg(F.count("*").alias("_rows"), *[edge.alias(name) for name, edge in edges.items()])
+        .withColumn("_rows_before", F.coalesce(F.sum("_rows").over(frames["before"]), F.lit(0)))
+        .withColumns(neighbours)
+        .drop("_rows", "_rows_before")
     )

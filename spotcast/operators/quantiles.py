@@ -6,39 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotcast.functions.numbers import TOLERANCE
-from spotcast.operators.combine import join_summary
+from spotcast.operators.combine import join_summary, with_totals
+from spotcast.operators.series import Series
+from spotcast.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 # The most distinct values per group and column that an exact percentile may hold in one task.
-MAX_EXACT_VALUES = 200_000
+MAX_EXACT_VALUES = 100_000
 # A sketch's rank error is one over its accuracy: 0.1 % here.
 SKETCH_ACCURACY = 1000
 
 
-def describe(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    max_values: int = MAX_EXACT_VALUES,
-) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles per group and ``column_name``.
+def describe(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles per series and ``column_name``.
 
-    The columns must hold no nulls. ``rows`` is read more than once.
+    The columns must hold no nulls.
     """
-    ranked = _with_rank_values(rows, keys, columns, max_values)
+    rows, ranks = _rank_values(rows, series.measured(rows), columns)
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            *_statistics(F.col(name).cast("double"), _exact_quartiles(f"_rank_{name}")),
+            *_statistics(F.col(name).cast("double"), _exact_quartiles(ranks[name])),
         )
         for name in columns
     ]
     return (
-        ranked.groupBy(*keys)
+        rows.groupBy(*series.keys)
         .agg(F.array(*summaries).alias("summaries"))
-        .select(*keys, F.inline("summaries"))
+        .select(*series.keys, F.inline_outer("summaries"))
     )
 
 
@@ -48,25 +45,20 @@ def describe_approximately(rows: DataFrame, keys: Sequence[str], column: str) ->
     return rows.groupBy(*keys).agg(*_statistics(F.col(column), quartiles)).where(F.col("n") > 0)
 
 
-def box_statistics(
-    rows: DataFrame, keys: Sequence[str], column: str, max_values: int = MAX_EXACT_VALUES
-) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers per group.
+def box_statistics(rows: DataFrame, series: Series, column: str) -> DataFrame:
+    """Exact quartiles, whiskers and the number of outliers of each series' non-null values.
 
-    Whiskers end at the furthest values within 1.5 interquartile ranges of the box. The column
-    must hold no nulls. ``rows`` is read more than once.
+    Whiskers end at the furthest values within 1.5 interquartile ranges of the box.
     """
-    boxes = (
-        _with_rank_values(rows, keys, [column], max_values)
-        .groupBy(*keys)
-        .agg(*_named(_exact_quartiles(f"_rank_{column}")))
-    )
+    series = series.measured(rows)
+    rows, ranks = _rank_values(rows.dropna(subset=[column]), series, [column])
     value, q1, q3 = F.col(column), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1) + TOLERANCE
     inside = value.between(q1 - reach, q3 + reach)
     return (
-        join_summary(rows, boxes, keys)
-        .groupBy(*keys)
+        with_totals(rows, series, quartiles=_exact_quartiles(ranks[column]))
+        .select(*series.keys, value, *_named(F.col("quartiles")))
+        .groupBy(*series.keys)
         .agg(
             F.count("*").alias("n"),
             *[F.first(name).alias(name) for name in QUARTILES],
@@ -77,8 +69,8 @@ def box_statistics(
     )
 
 
-def _exact_quartiles(column: str) -> Column:
-    return F.percentile(column, list(QUARTILES.values()))
+def _exact_quartiles(value: Column) -> Column:
+    return F.percentile(value, list(QUARTILES.values()))
 
 
 def _named(quartiles: Column) -> list[Column]:
@@ -99,31 +91,32 @@ def _statistics(value: Column, quartiles: Column) -> list[Column]:
     ]
 
 
-def _with_rank_values(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_values: int
-) -> DataFrame:
-    """Add ``_rank_<column>``: same quartiles as the column, but few distinct values per group.
+def _rank_values(
+    rows: DataFrame, series: Series, columns: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows, and per column a stand-in with the same quartiles but few distinct values.
 
-    Groups within ``max_values`` rows keep their values. For a larger group a sketch brackets each
-    quartile, and values outside the brackets move onto a bracket's edge. That keeps the order of
-    all values and leaves those around the quartiles untouched, so the quartiles stay exact.
+    Most series simply keep their values. For a very long one a sketch brackets each quartile,
+    and values outside the brackets move onto a bracket's edge. That keeps the order of all values
+    and leaves those around the quartiles untouched, so the quartiles stay exact.
     """
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_values:
-        return rows.withColumns({f"_rank_{name}": F.col(name) for name in columns})
+    largest = 0
+    if not series.short:
+        rows = materialize(rows)
+        largest = rows.groupBy(*series.keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= MAX_EXACT_VALUES:
+        return rows, {name: F.col(name) for name in columns}
 
     # Edges are asked for three rank errors to either side, so each of the three brackets holds
-    # its quartile with room to spare, and at most 8 / accuracy of the group.
-    accuracy = 24 * largest // max_values
+    # its quartile with room to spare, and at most 8 / accuracy of the series.
+    accuracy = 24 * largest // MAX_EXACT_VALUES
     margin = 3 / accuracy
     edges = [fraction + side for fraction in QUARTILES.values() for side in (-margin, margin)]
+    sketches = [F.percentile_approx(c, edges, accuracy).alias(f"_edges_{c}") for c in columns]
     brackets = (
-        rows.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_rows"),
-            *[F.percentile_approx(name, edges, accuracy).alias(f"_edges_{name}") for name in columns],
-        )
-        .where(F.col("_rows") > max(max_values, 2 * accuracy))
+        rows.groupBy(*series.keys)
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .where(F.col("_rows") > max(MAX_EXACT_VALUES, 2 * accuracy))
     )
 
     def moved(value: Column, edge: Column) -> Column:
@@ -135,6 +128,5 @@ def _with_rank_values(
             .otherwise(edge[5])
         )
 
-    return join_summary(rows, brackets, keys, how="left").withColumns(
-        {f"_rank_{name}": moved(F.col(name), F.col(f"_edges_{name}")) for name in columns}
-    )
+    ranks = {name: moved(F.col(name), F.col(f"_edges_{name}")) for name in columns}
+    return join_summary(rows, brackets, series.keys, how="left"), ranks

@@ -31,6 +31,7 @@ def add_empty_steps(
 
     With ``bridged``, the gap before a row is filled in only where that condition holds on it.
     """
+    series = series.measured(rows, dense_size(step_hours))
     previous = F.col("_previous") if bridged is None else F.when(bridged, F.col("_previous"))
     first_step = F.coalesce(add_hours(previous, step_hours), "ts")
     stride_end = F.least(add_hours("_stride", (_STRIDE_STEPS - 1) * step_hours), "ts")
@@ -50,11 +51,17 @@ def add_empty_steps(
     )
 
 
+def dense_size(step_hours: int = 1) -> Column:
+    """The aggregate that measures a series as it will be after ``add_empty_steps``."""
+    return hours_spanned(F.min("ts"), F.max("ts")) / step_hours
+
+
 def daily_means(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """``hours`` with a value and their ``mean`` per local ``day``, empty days included."""
     days = rows.groupBy(*keys, local_date("ts").cast("timestamp").alias("ts")).agg(
         F.count(column).alias("hours"), F.avg(column).alias("mean")
     )
+    # A series has 366 days a year at most, however many rows it had.
     return add_empty_steps(days, Series(tuple(keys), short=True), step_hours=24).select(
         *keys,
         F.col("ts").cast("date").alias("day"),

@@ -1,17 +1,21 @@
-"""Order-dependent work on time series, without sending a whole series to one task.
+"""Order-dependent work on time series, without ever sending a long series to one task.
 
-A series is cut into week-long blocks. Only one small summary row per block is ever ordered per
-series, 53 rows a year however dense the data; the rows themselves stay spread over many tasks.
+Operators first measure the longest series. If all are short, each is one window and the work is
+a single shuffle. Otherwise series are cut into week-long blocks that stay spread over many tasks,
+and only one summary row per block, 53 a year however dense the data, is ordered per series. Both
+ways give the same rows.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import HOUR_SECONDS
 
+# Almost six years of hours.
+MAX_SHORT_ROWS = 50_000
 BLOCK_HOURS = 168
 # With its overlap an hourly chunk stays below the 4,096 rows that a window buffers in memory.
 CHUNK_ROWS = 20 * BLOCK_HOURS
@@ -21,16 +25,28 @@ CHUNK_ROWS = 20 * BLOCK_HOURS
 class Series:
     """Names the series in a table whose rows are unique by ``keys`` and ``ts``.
 
-    ``short`` declares that aggregation has already left each series small, as with the hours
-    that one daily run fetches, so that operators may handle it in one piece.
+    ``short`` tells whether every series fits one task. While it is None, each operator measures
+    its input; measure once yourself to share the answer along a chain of operators.
     """
 
     keys: tuple[str, ...]
-    short: bool = False
+    short: bool | None = None
+
+    def measured(self, rows: DataFrame, size: Column | None = None) -> "Series":
+        """These series with ``short`` settled, by their row counts or the aggregate ``size``."""
+        if self.short is not None:
+            return self
+        sizes = rows.groupBy(*self.keys).agg((F.count("*") if size is None else size).alias("size"))
+        return replace(self, short=sizes.where(F.col("size") > MAX_SHORT_ROWS).isEmpty())
+
+    def split_by(self, *columns: str) -> "Series":
+        """The parts of these series that agree in further columns."""
+        return replace(self, keys=(*self.keys, *columns))
 
 
 ZONES = Series(("zone",))
 ZONE_FEEDS = Series(("zone", "feed"))
+# Once reduced to hours, a run is the few hundred that it fetched, whatever its number of records.
 RUNS = Series(("run_id",), short=True)
 
 
@@ -39,36 +55,37 @@ def time_block() -> Column:
     return F.floor(F.unix_seconds("ts") / (BLOCK_HOURS * HOUR_SECONDS))
 
 
+def join_blocks(blocked: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach to each row the summary of its ``_block``. Only summaries are held in memory."""
+    return blocked.join(summary.hint("shuffle_hash"), [*keys, "_block"])
+
+
 def look_back(
-    rows: DataFrame,
-    series: Series,
-    reach: int,
-    derive: Callable[[WindowSpec], dict[str, Column]],
-    chunk_rows: int = CHUNK_ROWS,
+    rows: DataFrame, series: Series, reach: int, derive: Callable[[WindowSpec], dict[str, Column]]
 ) -> DataFrame:
     """Add columns that depend on up to ``reach`` earlier rows of the series, however old.
 
-    ``derive`` gets a time-ordered window and returns the new columns. Blocks are packed into
-    chunks of about ``chunk_rows`` rows, and each chunk borrows the blocks that hold the ``reach``
-    rows before it, so the result equals that of one window over the whole series.
-    ``rows`` is read twice; materialize it if it is costly.
+    ``derive`` gets a time-ordered window and returns the new columns. The blocks of a long series
+    are packed into chunks of even size, and each chunk borrows the blocks that hold the ``reach``
+    rows before it.
     """
-    if series.short:
+    if series.measured(rows).short:
         return rows.withColumns(derive(Window.partitionBy(*series.keys).orderBy("ts")))
 
     def chunk_of(position: Column) -> Column:
-        return F.floor(position / max(chunk_rows, reach))
+        return F.floor(position / max(CHUNK_ROWS, reach))
 
     start, end = F.col("_rows_before"), F.col("_rows_before") + F.col("_rows")
-    chunks = F.array_distinct(F.array(chunk_of(start), chunk_of(end), chunk_of(end + reach - 1)))
+    own_and_borrowers = F.array(chunk_of(start), chunk_of(end), chunk_of(end + reach - 1))
     blocked = rows.withColumn("_block", time_block())
     routes = _block_offsets(blocked, series.keys).select(
-        *series.keys, "_block", F.posexplode(chunks).alias("_copy", "_chunk")
+        *series.keys,
+        "_block",
+        F.posexplode(F.array_distinct(own_and_borrowers)).alias("_copy", "_chunk"),
     )
-    window = Window.partitionBy(*series.keys, "_chunk").orderBy("ts")
     return (
-        blocked.join(routes, [*series.keys, "_block"])
-        .withColumns(derive(window))
+        join_blocks(blocked, routes, series.keys)
+        .withColumns(derive(Window.partitionBy(*series.keys, "_chunk").orderBy("ts")))
         .where(F.col("_copy") == 0)
         .drop("_block", "_copy", "_chunk")
     )
@@ -93,7 +110,7 @@ def number_rows(
         offsets = offsets.where(F.col("_rows_before") < limit)
     within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     numbered = (
-        blocked.join(offsets, [*keys, "_block"])
+        join_blocks(blocked, offsets, keys)
         .withColumn(name, F.col("_rows_before") + F.row_number().over(within_block))
         .drop("_block", "_rows_before")
     )
@@ -102,6 +119,10 @@ def number_rows(
 
 def latest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """The last ``count`` rows of each series, with ``recency`` 1 for the latest."""
+    if series.measured(rows).short:
+        newest_first = Window.partitionBy(*series.keys).orderBy(F.desc("ts"))
+        numbered = rows.withColumn("recency", F.row_number().over(newest_first))
+        return numbered.where(F.col("recency") <= count)
     latest = number_rows(rows, series.keys, -time_block(), [F.desc("ts")], "recency", count)
     return latest.withColumn("recency", F.col("recency").cast("int"))
 

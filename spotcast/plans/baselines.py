@@ -19,11 +19,10 @@ from spotcast.models.scaling import NoFittingRowsError, fit_scaling
 from spotcast.models.splits import Splits
 from spotcast.models.store import load_model, save_model
 from spotcast.models.tracking import log_test_errors
-from spotcast.operators.combine import join_summary
+from spotcast.operators.combine import join_summary, with_totals
 from spotcast.operators.features import training_features
 from spotcast.operators.series import ZONES
-from spotcast.plans.hourly_series import feature_table
-from spotcast.sources.tables import read_hourly_series, small_table
+from spotcast.sources.tables import read_features, read_hourly_series, small_table
 from spotcast.storage import job_folder, write_table
 
 BASELINES = ("mean", "persistence", "ridge")
@@ -59,11 +58,14 @@ def chronological_split(
 
 def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, the test errors of its own training mean and of yesterday's price."""
-    splits = Splits(feature_table(spark, data_dir))
-    means = splits.train.groupBy("zone").agg(F.avg(PRICE).alias("mean"))
+    hours = read_hourly_series(spark, data_dir)
+    zones = ZONES.measured(hours)
+    rows = Splits(training_features(hours, zones)).labelled
+    train_mean = F.avg(F.when(F.col("split") == "train", F.col(PRICE)))
     mean_error, persistence_error = map(mean_absolute_error, ("mean", "price_lag_24"))
     return (
-        join_summary(splits.test, means, ZONES.keys, how="left")
+        with_totals(rows, zones, mean=train_mean)
+        .where(F.col("split") == "test")
         .groupBy("zone")
         .agg(
             F.count("*").alias("test_rows"),
@@ -77,7 +79,7 @@ def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature rows as z-scores, by the pooled statistics of the fitting period alone."""
-    splits = Splits(feature_table(spark, data_dir))
+    splits = Splits(read_features(spark, data_dir))
     rows = splits.labelled.select("zone", "ts", "split", PRICE, *FEATURES)
     try:
         z_scores = fit_scaling(splits.fitting).z_scores()
@@ -89,7 +91,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled ridge baseline in full: intercept, and each feature's coefficient and scaling."""
     schema = "term string, position int, coefficient double, mean double, scale double"
-    model = ridge_baseline(training_features(read_hourly_series(spark, data_dir)))
+    model = ridge_of_series(read_hourly_series(spark, data_dir))
     if model is None:
         return small_table(spark, [], schema)
     scaling = model.scaling
@@ -101,7 +103,7 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge baseline's predictions and residuals over the test period."""
-    features = feature_table(spark, data_dir)
+    features = read_features(spark, data_dir)
     model = ridge_baseline(features)
     if model is None:
         schema = "zone string, ts timestamp, price double, pred_price double, residual double"
@@ -111,7 +113,7 @@ def ridge_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate ridge model for every zone, with its test error beside the pooled model's."""
-    features = feature_table(spark, data_dir)
+    features = read_features(spark, data_dir)
     splits, pooled = Splits(features), ridge_baseline(features)
     if pooled is None:
         test = splits.test.withColumn("pooled", F.lit(None).cast("double"))
@@ -134,7 +136,7 @@ def ridge_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three baselines ranked by pooled test error, with their gain over the training mean."""
-    splits = Splits(feature_table(spark, data_dir))
+    splits = Splits(read_features(spark, data_dir))
     try:
         return leaderboard(baseline_predictions(splits), BASELINES, baseline="mean")
     except NoFittingRowsError:
@@ -145,7 +147,8 @@ def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the baselines' test errors to ``run_metrics`` as one parent run; return its rows."""
     errors = dict(baseline_leaderboard(spark, data_dir).select("model", "test_mae").collect())
-    return log_test_errors(spark, output_dir, "baselines", errors, BASELINE_PARAMS).drop("logged_at")
+    logged = log_test_errors(spark, output_dir, "baselines", errors, BASELINE_PARAMS)
+    return logged.drop("logged_at")
 
 
 def model_round_trip(
@@ -155,7 +158,7 @@ def model_round_trip(
 
     The reloaded model gets its columns in reverse, to show that it orders them by its own list.
     """
-    features = feature_table(spark, data_dir)
+    features = read_features(spark, data_dir)
     fitted = ridge_baseline(features)
     if fitted is None:
         schema = "zone string, ts timestamp, pred_before double, pred_after double"
@@ -181,6 +184,11 @@ def ridge_baseline(features: DataFrame) -> RidgeModel | None:
         return None
 
 
+def ridge_of_series(hours: DataFrame) -> RidgeModel | None:
+    """``ridge_baseline`` of hourly series. Features only look back, so test hours stay unread."""
+    return ridge_baseline(training_features(Splits(hours).fitting))
+
+
 def baseline_predictions(splits: Splits) -> DataFrame:
     """The test rows with ``pred_mean``, ``pred_persistence`` and ``pred_ridge``.
 

@@ -12,8 +12,7 @@ from spotcast.operators.features import training_features
 from spotcast.operators.fill import interpolate
 from spotcast.operators.quantiles import box_statistics, describe, describe_approximately
 from spotcast.operators.resample import daily_means
-from spotcast.operators.series import ZONES, trailing_mean
-from spotcast.plans.hourly_series import feature_table
+from spotcast.operators.series import ZONES, Series, trailing_mean
 from spotcast.plans.prices import hourly_prices
 from spotcast.session import run_together
 from spotcast.sources.raw_rows import parse_grid
@@ -29,7 +28,8 @@ _CALENDAR_NAMES = {"day_of_week": ("day_name", day_name), "month": ("month_name"
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, a summary with exact quartiles of the price and of every feature."""
-    return describe(feature_table(spark, data_dir), ZONES.keys, PROFILED_COLUMNS)
+    hours, zones = _measured_series(spark, data_dir)
+    return describe(training_features(hours, zones), zones, PROFILED_COLUMNS)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,22 +45,23 @@ def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of each zone's prices by local hour of day."""
-    return _price_boxes(materialize(_filled_prices(spark, data_dir)), "hour")
+    return _price_boxes(*_filled_prices(spark, data_dir), "hour")
 
 
 def price_box_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of each zone's prices by local day of the week."""
-    return _price_boxes(materialize(_filled_prices(spark, data_dir)), "day_of_week")
+    return _price_boxes(*_filled_prices(spark, data_dir), "day_of_week")
 
 
 def price_box_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of each zone's prices by calendar month, all years pooled."""
-    return _price_boxes(materialize(_filled_prices(spark, data_dir)), "month")
+    return _price_boxes(*_filled_prices(spark, data_dir), "month")
 
 
 def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's mean price per local day, with its trailing seven-day mean."""
-    return _daily_trend(_filled_prices(spark, data_dir))
+    prices, _ = _filled_prices(spark, data_dir)
+    return _daily_trend(prices)
 
 
 def peak_price_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,30 +96,40 @@ def price_exploration_report(
 ) -> DataFrame:
     """Write all exploratory tables, named after their queries, and return each zone's headlines."""
     folder = job_folder(spark, "price_exploration_report", output_dir)
+    hours, zones = _measured_series(spark, data_dir)
     features, prices = run_together(
         spark,
         [
-            lambda: feature_table(spark, data_dir),
-            lambda: materialize(_filled_prices(spark, data_dir)),
+            lambda: materialize(training_features(hours, zones)),
+            lambda: materialize(_fill_prices(hours, zones)),
         ],
     )
     tables = write_tables(
         spark,
         folder,
-        describe_features=lambda: describe(features, ZONES.keys, PROFILED_COLUMNS),
+        describe_features=lambda: describe(features, zones, PROFILED_COLUMNS),
         feature_correlations=lambda: correlation_matrix(features, ZONES.keys, PROFILED_COLUMNS),
         price_correlation_ranking=lambda: _price_ranking(features),
-        price_box_by_hour=lambda: _price_boxes(prices, "hour"),
-        price_box_by_weekday=lambda: _price_boxes(prices, "day_of_week"),
-        price_box_by_month=lambda: _price_boxes(prices, "month"),
+        price_box_by_hour=lambda: _price_boxes(prices, zones, "hour"),
+        price_box_by_weekday=lambda: _price_boxes(prices, zones, "day_of_week"),
+        price_box_by_month=lambda: _price_boxes(prices, zones, "month"),
         daily_price_trend=lambda: _daily_trend(prices),
     )
     return _headlines(prices, features, tables)
 
 
-def _filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = read_hourly_series(spark, data_dir).select("zone", "ts", PRICE)
-    return interpolate(prices, ZONES, [PRICE])
+def _measured_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
+    hours = read_hourly_series(spark, data_dir)
+    return hours, ZONES.measured(hours)
+
+
+def _filled_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Series]:
+    hours, zones = _measured_series(spark, data_dir)
+    return _fill_prices(hours, zones), zones
+
+
+def _fill_prices(hours: DataFrame, zones: Series) -> DataFrame:
+    return interpolate(hours.select("zone", "ts", PRICE), zones, [PRICE])
 
 
 def _price_ranking(features: DataFrame) -> DataFrame:
@@ -127,9 +138,9 @@ def _price_ranking(features: DataFrame) -> DataFrame:
     return correlations.withColumn("position", F.row_number().over(order))
 
 
-def _price_boxes(prices: DataFrame, field: str) -> DataFrame:
-    rows = prices.dropna(subset=[PRICE]).withColumn(field, calendar_fields("ts")[field])
-    boxes = box_statistics(rows, ["zone", field], PRICE)
+def _price_boxes(prices: DataFrame, zones: Series, field: str) -> DataFrame:
+    rows = prices.withColumn(field, calendar_fields("ts")[field])
+    boxes = box_statistics(rows, zones.split_by(field), PRICE)
     if field not in _CALENDAR_NAMES:
         return boxes
     column, name_of = _CALENDAR_NAMES[field]

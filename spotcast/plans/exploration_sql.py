@@ -46,7 +46,8 @@ def _price_boxes(keys: str, calendar: str) -> str:
         greatest(max(price) FILTER (inside), q3) AS whisker_high,
         count(*) FILTER (NOT inside) AS outliers
     FROM (
-        SELECT *, price BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
+        SELECT *,
+            price BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9 AS inside
         FROM prices JOIN boxes USING ({keys})
     )
     GROUP BY {keys}, q1, median, q3"""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from spotcast.functions.clock import add_hours
 from spotcast.market import MEASURES, PRICE
 from spotcast.operators.features import PRICE_LAGS, add_time_lags, training_features
-from spotcast.operators.fill import count_missing, interpolate
+from spotcast.operators.fill import backward_fill, count_missing, forward_fill, interpolate
 from spotcast.operators.series import ZONES, look_back
 from spotcast.sources.snapshots import read_snapshot, write_snapshot
-from spotcast.sources.tables import read_hourly_series, read_table
-from spotcast.storage import job_folder, materialize, write_table
+from spotcast.sources.tables import SCHEMAS, read_hourly_series, read_table
+from spotcast.storage import job_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,16 @@ def fill_gaps_by_length(spark: SparkSession, data_dir: str, max_gap: int = 4) ->
     return interpolate(read_hourly_series(spark, data_dir), ZONES, MEASURES, max_gap)
 
 
+def forward_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gap filled with the last known value, which unlike interpolation sees no future."""
+    return forward_fill(read_hourly_series(spark, data_dir), ZONES, MEASURES)
+
+
+def backward_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gap filled with the next known value; trailing gaps stay."""
+    return backward_fill(read_hourly_series(spark, data_dir), ZONES, MEASURES)
+
+
 def price_lags_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices exactly a day and a week earlier, beside the row-counted lags that the model uses.
 
@@ -55,8 +65,9 @@ def price_lags_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
         return {**lags, "misaligned": F.greatest(*off, F.lit(False))}
 
     prices = read_hourly_series(spark, data_dir).select("zone", "ts", PRICE)
-    by_rows = look_back(prices, ZONES, max(PRICE_LAGS), row_lags).drop(PRICE)
-    return add_time_lags(prices, ZONES, PRICE, PRICE_LAGS).join(by_rows, ["zone", "ts"])
+    zones = ZONES.measured(prices)
+    by_time = add_time_lags(prices, zones, PRICE, PRICE_LAGS)
+    return look_back(by_time, zones, max(PRICE_LAGS), row_lags)
 
 
 def snapshot_round_trip(
@@ -66,10 +77,6 @@ def snapshot_round_trip(
     hours = read_table(spark, data_dir, "hourly_snapshots")
     folder = job_folder(spark, "snapshot_round_trip", output_dir)
     write_snapshot(hours, folder, "hourly_series")
-    reloaded = read_snapshot(spark, folder, "hourly_series", hours.schema, keep_text=True)
+    schema = SCHEMAS["hourly_snapshots"]
+    reloaded = read_snapshot(spark, folder, "hourly_series", schema, keep_text=True)
     return reloaded.select("zone", "ts", "ts_text", *MEASURES)
-
-
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training features of the saved series, materialized for jobs that read them often."""
-    return materialize(training_features(read_hourly_series(spark, data_dir)))

@@ -12,6 +12,16 @@ FILLED_SERIES = interpolated(HOURLY_SERIES, "zone", MEASURES)
 
 FILLED_BY_GAP_LENGTH = interpolated(HOURLY_SERIES, "zone", MEASURES, max_gap=4)
 
+_CARRIED = each("last_value({0} IGNORE NULLS) OVER series AS {0}", MEASURES)
+
+FORWARD_FILLED = f"""
+SELECT zone, ts, {_CARRIED} FROM ({HOURLY_SERIES})
+WINDOW series AS (PARTITION BY zone ORDER BY ts)"""
+
+BACKWARD_FILLED = f"""
+SELECT zone, ts, {_CARRIED} FROM ({HOURLY_SERIES})
+WINDOW series AS (PARTITION BY zone ORDER BY ts DESC)"""
+
 SNAPSHOT_ROWS = f"""
 SELECT zone, ts, {local_text("ts", " ")} AS ts_text, {each("{0}", MEASURES)}
 FROM ({HOURLY_SERIES})"""

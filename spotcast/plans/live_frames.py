@@ -5,7 +5,7 @@ records the run received; from there on a run is a few hundred rows and fits one
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from spotcast.functions.clock import (
     epoch_hour,
     hour_range,
     hour_start,
+    hours_spanned,
     local_text,
     run_bound,
     utc_text,
@@ -36,7 +37,7 @@ from spotcast.operators.fill import forward_fill, interpolate
 from spotcast.operators.resample import add_empty_steps, hourly
 from spotcast.operators.series import RUNS
 from spotcast.session import run_together
-from spotcast.sources.live_answers import response_hours, skipped_responses, weather_signals
+from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
 from spotcast.sources.snapshots import write_snapshot
 from spotcast.sources.tables import LiveFeeds, read_live_feeds, read_table
 from spotcast.storage import job_folder, materialize, write_table
@@ -60,7 +61,7 @@ def flatten_grid_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The four grid feeds of each run as hourly columns. Writes ``skipped_responses``."""
-    hours = materialize(response_hours(read_table(spark, data_dir, "grid_responses")))
+    hours = materialize(grid_hours(read_table(spark, data_dir, "grid_responses")))
     folder = job_folder(spark, "flatten_grid_responses", output_dir)
     write_table(skipped_responses(hours), folder, "skipped_responses")
     return grid_columns(hours)
@@ -81,7 +82,7 @@ def price_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: which feeds arrived, how far official prices reach, and whether it can forecast."""
     feeds = read_live_feeds(spark, data_dir)
-    return run_health(feeds, materialize(response_hours(feeds.grid_responses)))
+    return run_health(feeds, materialize(grid_hours(feeds.grid_responses)))
 
 
 def build_inference_frame(
@@ -94,7 +95,7 @@ def build_inference_frame(
     """
     feeds = read_live_feeds(spark, data_dir)
     folder = job_folder(spark, "build_inference_frame", output_dir)
-    hours = materialize(response_hours(feeds.grid_responses))
+    hours = materialize(grid_hours(feeds.grid_responses))
     grid = grid_columns(hours)
 
     def save_frames() -> DataFrame:
@@ -127,29 +128,30 @@ def scoring_input(
     return rows.select("run_id", "segment", "ts", *features)
 
 
+def grid_hours(responses: DataFrame) -> DataFrame:
+    """Per run and hour with a record: each dataset's mean, and ``has_<dataset>``."""
+    aggregates = []
+    for code, name in GRID_DATASETS.items():
+        own_record = F.col("dataset_code") == code
+        aggregates.append(F.avg(F.when(own_record, F.col("value"))).alias(name))
+        aggregates.append(F.bool_or(own_record).alias(f"has_{name}"))
+    return aggregate_grid_records(responses, RUNS.keys, *aggregates)
+
+
 def grid_columns(hours: DataFrame) -> DataFrame:
-    """Pivot ``response_hours`` to one row per run and hour within the range of any dataset.
+    """``grid_hours`` with the empty hours that lie within the range of any one dataset.
 
     Nuclear output has no forecast, so its last value is carried on.
     """
-    own = {name: F.col("dataset_code") == code for code, name in GRID_DATASETS.items()}
-
-    def mean(name: str) -> Column:
-        total, readings = (F.sum(F.when(own[name], F.col(part))) for part in ("total", "readings"))
-        return F.try_divide(total, readings).alias(name)
-
-    def spans_gap(name: str) -> Column:
-        own_hour, run = F.when(F.col(f"has_{name}"), F.col("ts")), Window.partitionBy("run_id")
-        return (F.min(own_hour).over(run) < F.col("ts")) & (F.col("ts") <= F.max(own_hour).over(run))
-
-    wide = (
-        hours.where(F.col("ts").isNotNull())
-        .repartition("run_id")
-        .groupBy("run_id", "ts")
-        .agg(*map(mean, own), *[F.bool_or(own[name]).alias(f"has_{name}") for name in own])
-        .select("run_id", "ts", *GRID_MEASURES, F.greatest(*map(spans_gap, own)).alias("spanned"))
-    )
-    dense = add_empty_steps(wide, RUNS, bridged=F.col("spanned")).drop("spanned")
+    ts, run = F.col("ts"), Window.partitionBy("run_id")
+
+    def spans_gap_before(name: str) -> Column:
+        own_hour = F.when(F.col(f"has_{name}"), ts)
+        return (F.min(own_hour).over(run) < ts) & (ts <= F.max(own_hour).over(run))
+
+    spanned = F.greatest(*map(spans_gap_before, GRID_MEASURES)).alias("spanned")
+    timed = hours.where(ts.isNotNull()).select("run_id", "ts", *GRID_MEASURES, spanned)
+    dense = add_empty_steps(timed, RUNS, bridged=F.col("spanned")).drop("spanned")
     return forward_fill(dense, RUNS, [NUCLEAR])
 
 
@@ -202,7 +204,7 @@ def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFra
     without prices has no frame. ``grid`` takes the runs' ``grid_columns`` if they are at hand.
     """
     if grid is None:
-        grid = grid_columns(response_hours(feeds.grid_responses))
+        grid = grid_columns(grid_hours(feeds.grid_responses))
     planned = feeds.runs.select(
         "run_id",
         F.explode(hour_range(run_bound("history_start"), run_bound("fetch_end"))).alias("ts"),
@@ -236,72 +238,75 @@ def scoring_rows(feeds: LiveFeeds, features: Sequence[str] = FEATURES) -> DataFr
     lack it, or if it is a feed that gave the run no value at all. It then becomes 0, with a
     warning. Other nulls stay.
     """
-    rows = live_features(feeds)
-    absent = {name: F.lit(True) for name in features if name not in rows.columns}
-    values = {name: F.lit(None) if name in absent else F.col(name) for name in features}
-    for name in set(features) & set(INPUT_MEASURES):
-        absent[name] = F.count(name).over(Window.partitionBy("run_id")) == 0
-    for name in absent:
-        values[name] = F.when(F.col("absent")[name], 0).otherwise(values[name])
-
-    ts, as_of = F.col("ts"), F.col("as_of")
+    frames = live_features(feeds)
+    unknown = [name for name in features if name not in frames.columns]
+    optional = [name for name in features if name in (*INPUT_MEASURES, *unknown)]
+    absent = {name: F.col(f"_absent_{name}") for name in optional}
+    run, ts, as_of = Window.partitionBy("run_id"), F.col("ts"), F.col("as_of")
     segments = (
         F.when(ts < as_of, F.lit(["history"]))
         .when(ts > as_of, F.lit(["forecast"]))
         .otherwise(F.lit(["history", "forecast"]))
     )
-    last_hour = ts == run_bound("scoring_end")
-    runs_without = Observation()
-    sliced = (
-        rows.withColumn("absent", F.struct(*[absent[name].alias(name) for name in sorted(absent)]))
+    drivers = F.struct(*[F.col(feature).alias(name) for name, feature in MARKET_DRIVERS.items()])
+
+    once_per_run, tally = ts == run_bound("scoring_end"), Observation()
+    rows = materialize(
+        frames.withColumns({name: F.lit(None).cast("double") for name in unknown})
+        .withColumns({f"_absent_{name}": F.count(name).over(run) == 0 for name in optional})
         .where(ts.between(run_bound("history_start"), run_bound("scoring_end")))
         .observe(
-            runs_without,
-            F.count("*").alias("_rows"),
-            *[F.count_if(F.col("absent")[name] & last_hour).alias(name) for name in sorted(absent)],
+            tally,
+            F.count_if(once_per_run).alias("_runs"),
+            *[F.count_if(absent[name] & once_per_run).alias(name) for name in optional],
         )
+        .withColumns({"real_price": F.col(PRICE), "drivers": drivers})
+        .withColumns({name: F.when(absent[name], 0).otherwise(F.col(name)) for name in optional})
         .select(
             "run_id",
             "zone",
             "as_of",
             F.explode(segments).alias("segment"),
             "ts",
-            F.col(PRICE).alias("real_price"),
-            F.struct(*[F.col(c).alias(name) for name, c in MARKET_DRIVERS.items()]).alias("drivers"),
-            *[values[name].cast("double").alias(name) for name in features],
+            "real_price",
+            "drivers",
+            *[F.col(name).cast("double") for name in features],
         )
     )
-    saved = materialize(sliced)
-    for name in sorted(absent):
-        if runs := runs_without.get.get(name):
-            log.warning("Column %s is absent from %d runs and is scored as 0", name, runs)
-    return saved
+    runs = tally.get
+    for name in filter(runs.get, optional):
+        log.warning("%s is absent from %d of %d runs; using 0", name, runs[name], runs["_runs"])
+    return rows
 
 
 def run_health(feeds: LiveFeeds, hours: DataFrame) -> DataFrame:
-    """The audit of ``fetch_health``, given the runs' ``response_hours``."""
-    grid = (
-        hours.groupBy("run_id", "response_id", "dataset_code")
-        .agg(F.count("ts").alias("hours"), F.count(F.when(F.col("readings") > 0, F.col("ts"))).alias("valued"))
-        .groupBy("run_id")
-        .agg(
-            F.size(F.collect_set(F.when(F.col("valued") > 0, F.col("dataset_code")))).alias("grid_feeds"),
-            F.count_if(F.col("hours") == 0).alias("failed_responses"),
-        )
+    """The audit of ``fetch_health``, given the runs' ``grid_hours``."""
+
+    def arrived(values: Iterable[Column]) -> Column:
+        return sum((F.count(value) > 0).cast("int") for value in values)
+
+    timed_values = (F.when(F.col("ts").isNotNull(), F.col(name)) for name in GRID_MEASURES)
+    grid = hours.groupBy("run_id").agg(
+        arrived(timed_values).alias("grid_feeds"), F.count("skipped").alias("failed_responses")
+    )
+    weather = feeds.weather_forecasts.groupBy("run_id").agg(
+        arrived(weather_signals().values()).alias("weather_signals")
     )
-    signals = sum((F.count(value) > 0).cast("int") for value in weather_signals().values())
-    weather = feeds.weather_forecasts.groupBy("run_id").agg(signals.alias("weather_signals"))
     prices = (
         quoted_hours(feeds.runs, feeds.price_quotes)
         .groupBy("run_id")
         .agg(
-            (epoch_hour(F.max("ts")) - epoch_hour(F.min("ts")) + 1).alias("price_hours"),
+            hours_spanned(F.min("ts"), F.max("ts")).alias("price_hours"),
             F.max("ts").alias("latest_price_ts"),
         )
     )
     counts = ["grid_feeds", "weather_signals", "failed_responses", "price_hours"]
-    all_arrived = F.col("grid_feeds") + F.col("weather_signals") == len(INPUT_MEASURES)
-    horizon_end = run_bound("fetch_end")
+    unpriced_hours = epoch_hour(run_bound("fetch_end")) - epoch_hour("latest_price_ts")
+    status = (
+        F.when(F.col("price_hours") == 0, "failed")
+        .when(F.col("grid_feeds") + F.col("weather_signals") == len(INPUT_MEASURES), "ok")
+        .otherwise("degraded")
+    )
     return (
         feeds.runs.join(grid, "run_id", "left")
         .join(weather, "run_id", "left")
@@ -312,11 +317,8 @@ def run_health(feeds: LiveFeeds, hours: DataFrame) -> DataFrame:
             "zone",
             *counts,
             "latest_price_ts",
-            horizon_end.alias("horizon_end"),
-            (epoch_hour(horizon_end) - epoch_hour("latest_price_ts")).cast("int").alias("unpriced_hours"),
-            F.when(F.col("price_hours") == 0, "failed")
-            .when(all_arrived, "ok")
-            .otherwise("degraded")
-            .alias("status"),
+            run_bound("fetch_end").alias("horizon_end"),
+            unpriced_hours.cast("int").alias("unpriced_hours"),
+            status.alias("status"),
         )
     )

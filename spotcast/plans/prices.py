@@ -8,10 +8,9 @@ from spotcast.functions.numbers import cents_per_kwh, finite
 from spotcast.market import HOME_ZONE, PRICE
 from spotcast.models.splits import split_of
 from spotcast.operators.combine import align, keep_first, keep_last
-from spotcast.operators.features import add_time_lags
 from spotcast.operators.fill import interpolate
-from spotcast.operators.resample import add_empty_steps, hourly
-from spotcast.operators.series import ZONES
+from spotcast.operators.resample import add_empty_steps, dense_size, hourly
+from spotcast.operators.series import ZONES, look_back
 from spotcast.plans.history import price_means
 from spotcast.sources.raw_rows import parse_prices
 from spotcast.sources.tables import read_table
@@ -66,11 +65,12 @@ def combine_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistence_error_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off yesterday's price is as a forecast, per zone and split, from the price files."""
-    dense = dense_prices(read_table(spark, data_dir, "price_lines"))
-    filled = materialize(interpolate(dense, ZONES, [PRICE], fill_leading=False))
-    error = F.abs(F.col(PRICE) - F.col("price_lag_24h"))
+    hours = materialize(hourly_prices(read_table(spark, data_dir, "price_lines")))
+    zones = ZONES.measured(hours, dense_size())
+    filled = interpolate(add_empty_steps(hours, zones), zones, [PRICE], fill_leading=False)
+    error = F.abs(F.col(PRICE) - F.col("yesterday"))
     return (
-        add_time_lags(filled, ZONES, PRICE, [24])
+        look_back(filled, zones, 24, lambda window: {"yesterday": F.lag(PRICE, 24).over(window)})
         .where(error.isNotNull())
         .groupBy("zone", split_of().alias("split"))
         .agg(F.count("*").alias("hours"), F.avg(error).alias("mae"))

@@ -18,6 +18,8 @@ from spotcast.sources.documents import (
     VALUE_FIELDS,
     document_entries,
     parse_documents,
+    read_document_files,
+    read_documents,
 )
 from spotcast.sources.tables import read_table
 from spotcast.storage import job_folder, materialize, write_table, write_tables
@@ -37,17 +39,36 @@ def read_forecast_documents(
 
 
 def forecast_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the dashboard's tables for the landed documents, and return their timelines."""
+    documents = read_table(spark, data_dir, "forecast_documents")
+    return write_report(documents, job_folder(spark, "forecast_report", output_dir))
+
+
+def report_published_documents(
+    spark: SparkSession, data_dir: str, published_dir: str, output_dir: str
+) -> DataFrame:
+    """Write the dashboard's tables for the daily job's documents, under their runs' ids."""
+    bodies = read_documents(spark, published_dir).select("run_id", "body")
+    published = bodies.join(read_table(spark, data_dir, "fetch_runs"), "run_id")
+    return write_report(published.withColumnRenamed("run_id", "document_id"), output_dir)
+
+
+def report_document_files(spark: SparkSession, document_dir: str, output_dir: str) -> DataFrame:
+    """Write the dashboard's tables for documents that are kept as one JSON file each."""
+    return write_report(read_document_files(spark, document_dir), output_dir)
+
+
+def write_report(bodies: DataFrame, folder: str) -> DataFrame:
     """Turn each document into one timeline in c/kWh, and write the dashboard's tables.
 
-    These are ``timeline``, ``price_outlook``, ``market_snapshot``, ``accuracy_view``,
-    ``driver_view`` and ``faulty_documents``.
+    These are ``timeline``, which is returned, ``price_outlook``, ``market_snapshot``,
+    ``accuracy_view``, ``driver_view`` and ``faulty_documents``.
     """
-    folder = job_folder(spark, "forecast_report", output_dir)
-    documents = materialize(_documents(spark, data_dir))
+    documents = materialize(parse_documents(bodies))
     hours = timelines(documents)
     timeline = hours.select("document_id", "zone", "ts", "segment", *VALUE_FIELDS)
     tables = write_tables(
-        spark,
+        bodies.sparkSession,
         folder,
         timeline=lambda: timeline.sortWithinPartitions("document_id", "ts"),
         price_outlook=lambda: _outlook(hours),

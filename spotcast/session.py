@@ -8,6 +8,14 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 10
 
+# The feeds compress some twentyfold. So even a small file is worth splitting, and file sizes prove
+# nothing about what is safe to broadcast: only sizes measured at run time may decide that.
+_DEFAULT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 
 def build_session(
     app_name: str = "spotcast",
@@ -21,6 +29,7 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site per column expression dominates planning time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )
@@ -36,8 +45,7 @@ def configure(spark: SparkSession) -> SparkSession:
     whatever the session already sets.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Feed text compresses some twentyfold, so even a small Parquet file is worth splitting.
-    defaults = {"spark.sql.files.openCostInBytes": "256k"}
+    defaults = dict(_DEFAULT_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():

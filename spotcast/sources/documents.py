@@ -92,3 +92,18 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     lines = configure(spark).read.schema("body string, run_date date").text(f"{folder}/documents")
     head = F.from_json("body", "run_id bigint, zone string")
     return lines.select(F.inline(F.array(head)), "run_date", "body")
+
+
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents kept one to a file, compact or indented, in the layout of the landed table.
+
+    The files are ``<folder>/zone=<zone>/*.json``, and ``as_of`` is the time each was written.
+    """
+    reader = configure(spark).read.schema("body string, zone string")
+    files = reader.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("document_id"),
+        "zone",
+        F.col("_metadata.file_modification_time").alias("as_of"),
+        "body",
+    )

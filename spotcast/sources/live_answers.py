@@ -1,5 +1,7 @@
 """Decoding the answers that daily runs received from the grid and weather services."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from spotcast.market import GRID_DATASETS, WEATHER_SIGNALS
 FIRST_ERROR_STATUS = 400
 
 
-def grid_records(responses: DataFrame) -> DataFrame:
-    """The records of the four model datasets: ``ts`` and ``value``, beside the response's ids.
+def aggregate_grid_records(
+    responses: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Aggregate the model datasets' records, each with its ``value``, per key and hour ``ts``.
 
-    ``ts`` is null on a record with a bad time. A response without records keeps one such row, so
-    that it can be reported; its ``fault`` is ``failed`` or ``unreadable`` where that is the cause.
+    A response that failed, is unreadable or has no record with a usable time passes through as
+    one row, described in ``skipped``, so that bodies are parsed once for the data and the report.
+    Such rows, and those of records with a bad time, have a null ``ts``.
     """
     answered = F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
     decoded = with_record_arrays(
@@ -24,41 +29,30 @@ def grid_records(responses: DataFrame) -> DataFrame:
         ["data"],
         "startTime: string, value: double",
     )
-    ids = ("response_id", "run_id", "dataset_code", "http_status")
-    return decoded.select(
-        *ids,
-        F.when(~answered, "failed").when(~F.col("readable"), "unreadable").alias("fault"),
-        F.inline_outer("data"),
-    ).select(
-        *ids,
-        "fault",
-        parse_offset_time(F.col("startTime")).alias("ts"),
-        finite("value").alias("value"),
+    has_records = F.exists("data", lambda record: parse_offset_time(record.startTime).isNotNull())
+    fault = (
+        F.when(~answered, "failed")
+        .when(~F.col("readable"), "unreadable")
+        .when(~F.coalesce(has_records, F.lit(False)), "empty")
     )
-
-
-def response_hours(responses: DataFrame) -> DataFrame:
-    """Per response and clock hour ``ts`` with a record, the ``total`` and number of ``readings``.
-
-    Every response of a model dataset appears; records with a bad time share a null ``ts``.
-    """
-    ids = ("response_id", "run_id", "dataset_code", "http_status", "fault")
+    ids = ("response_id", "run_id", "dataset_code")
+    skipped = F.when(F.col("fault").isNotNull(), F.struct(*ids, "http_status", "fault"))
+    hour = hour_start(parse_offset_time(F.col("startTime")))
     return (
-        grid_records(responses)
-        .groupBy(*ids, hour_start("ts").alias("ts"))
-        .agg(F.sum("value").alias("total"), F.count("value").alias("readings"))
+        decoded.withColumn("fault", fault)
+        .select(*ids, skipped.alias("skipped"), "data")
+        .select(*ids, "skipped", F.inline_outer("data"))
+        .withColumns({"_hour": hour, "value": finite("value")})
+        .groupBy(*keys, "_hour", "skipped")
+        # A later filter on a grouping key would be pushed down, and parse each time twice.
+        .agg(F.max("_hour").alias("ts"), *aggregates)
+        .drop("_hour")
     )
 
 
 def skipped_responses(hours: DataFrame) -> DataFrame:
-    """Those of ``response_hours`` without any usable record: failed, unreadable or empty."""
-    return (
-        hours.groupBy("response_id", "run_id", "dataset_code", "http_status", "fault")
-        .agg(F.count("ts").alias("hours"))
-        .where(F.col("hours") == 0)
-        .drop("hours")
-        .fillna({"fault": "empty"})
-    )
+    """The responses that ``aggregate_grid_records`` skipped, with the ``fault`` of each."""
+    return hours.where(F.col("skipped").isNotNull()).select("skipped.*")
 
 
 def weather_signals() -> dict[str, Column]:

@@ -5,12 +5,16 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spotcast.functions.numbers import finite
 from spotcast.market import MEASURES
+from spotcast.operators.combine import fits_broadcast
+from spotcast.operators.features import training_features
 from spotcast.session import configure
+from spotcast.storage import materialize
 
 SCHEMAS = {
     "grid_readings": "zone string, feed string, start_time string, end_time string, reading string",
@@ -35,19 +39,10 @@ SCHEMAS = {
     "forecast_documents": "document_id bigint, zone string, as_of timestamp, body string",
 }
 
-# Tables whose rows are whole JSON bodies, with the id that spreads them evenly.
-_BODY_TABLES = {"grid_responses": "response_id", "forecast_documents": "document_id"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, read with its declared schema."""
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    # Parsing a body costs far more than moving it, so a table of few files is dealt out first.
-    if name in _BODY_TABLES and len(rows.inputFiles()) < cores:
-        if rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, _BODY_TABLES[name])
-    return rows
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +51,11 @@ def read_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in MEASURES})
 
 
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training features of the saved series, materialized for jobs that read them often."""
+    return materialize(training_features(read_hourly_series(spark, data_dir)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few local rows, such as fitted parameters, that needs no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -89,10 +89,13 @@ class LiveFeeds:
 
     def for_runs(self, runs: DataFrame) -> "LiveFeeds":
         """Only the given runs. Other runs' answers are dropped before anything is parsed."""
+        ids = runs.select("run_id")
+        if fits_broadcast(ids):
+            ids = F.broadcast(ids)
         answers = (self.grid_responses, self.weather_forecasts, self.price_quotes)
         return LiveFeeds(
             runs.select("run_id", "zone", "as_of"),
-            *[rows.join(runs.select("run_id"), "run_id", "left_semi") for rows in answers],
+            *[rows.join(ids, "run_id", "left_semi") for rows in answers],
         )
 
 

@@ -79,12 +79,7 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for several readers, into storage that outlives any executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession), "rows")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but keeps the partitions and their row order, as model fits need."""
+    """Compute ``rows`` once for several readers, as a checkpoint that outlives any executor."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

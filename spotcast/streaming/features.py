@@ -1,14 +1,21 @@
 """Extending a stored feature table without rebuilding its history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcast.operators.combine import join_summary, stack
-from spotcast.operators.features import PRICE_LAGS, training_features
+from spotcast.operators.features import FEATURE_TABLE, PRICE_LAGS, training_features
 from spotcast.operators.series import ZONES, latest_rows
+from spotcast.session import run_together
+from spotcast.sources.tables import read_hourly_series
 from spotcast.storage import materialize, read_if_present, read_text, write_table, write_text
 
 
+def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Extend a stored feature table with the saved hours that are new since the last call."""
+    return refresh_features(read_hourly_series(spark, data_dir), output_dir)
+
+
 def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
     """Store the features of hours later than any seen of their zone, and return the whole table.
 
@@ -29,13 +36,18 @@ def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
         .drop("seen_until")
     )
     recent = materialize(stack([context, arrived.withColumn("is_new", F.lit(True))]))
-    features = training_features(recent).where("is_new").drop("is_new")
     if not recent.where("is_new").isEmpty():
         last_load += 1
-        write_table(features, f"{output_dir}/features", f"load_number={last_load}")
-        tails = latest_rows(recent, ZONES, max(PRICE_LAGS)).select(*hours.columns)
-        write_table(tails, f"{output_dir}/context", str(last_load))
+        zones = ZONES.measured(recent)
+        features = training_features(recent, zones).where("is_new").drop("is_new")
+        tails = latest_rows(recent, zones, max(PRICE_LAGS)).select(*hours.columns)
+        run_together(
+            spark,
+            [
+                lambda: write_table(features, f"{output_dir}/features", f"load_number={last_load}"),
+                lambda: write_table(tails, f"{output_dir}/context", str(last_load)),
+            ],
+        )
         write_text(spark, marker, str(last_load))
 
-    schema = features.withColumn("load_number", F.lit(last_load)).schema
-    return read_if_present(spark, f"{output_dir}/features", schema)
+    return read_if_present(spark, f"{output_dir}/features", f"{FEATURE_TABLE}, load_number int")

@@ -14,7 +14,7 @@ from spotcast.operators.combine import keep_last
 from spotcast.operators.resample import hourly
 from spotcast.plans.prices import hourly_quotes, newest_quotes
 from spotcast.session import configure
-from spotcast.sources.live_answers import response_hours, skipped_responses, weather_signals
+from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
 from spotcast.sources.raw_files import read_price_files
 from spotcast.sources.raw_rows import parse_grid, parse_prices
 from spotcast.streaming.upsert import (
@@ -41,7 +41,8 @@ GRID_HOURLY = MergedTable(
 )
 GRID_LATEST = MergedTable(
     "grid_latest",
-    "zone string, dataset_code int, ts timestamp, value double, response_id bigint, as_of timestamp",
+    "zone string, dataset_code int, ts timestamp, value double, response_id bigint, "
+    "as_of timestamp",
     by_month,
     lambda rows: keep_last(rows, ["zone", "dataset_code", "ts"], ["as_of", "response_id"]),
 )
@@ -66,20 +67,20 @@ PRICE_HOURLY = MergedTable(
 )
 
 
-def stream_grid_hourly(spark: SparkSession, readings: Landing, output_dir: str) -> DataFrame:
+def stream_grid_hourly(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
     """Hourly means per zone and feed. A late reading updates its hour, however old."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_grid(batch).withColumnRenamed("series", "feed")
         GRID_HOURLY.upsert(_hourly_sums(parsed, ["zone", "feed"], "readings"), output_dir, batch_id)
 
-    run_to_end(readings.stream(spark, "grid_readings"), output_dir, process)
+    run_to_end(landing.stream(spark, "grid_readings"), output_dir, process)
     stored = GRID_HOURLY.read(spark, output_dir)
     return stored.selectExpr("zone", "feed", "ts", "total / readings AS value", "readings")
 
 
 def stream_grid_latest(
-    spark: SparkSession, responses: Landing, runs: DataFrame, output_dir: str
+    spark: SparkSession, landing: Landing, runs: DataFrame, output_dir: str
 ) -> DataFrame:
     """Per zone, dataset and hour, the mean from the newest response that has a value there.
 
@@ -87,18 +88,18 @@ def stream_grid_latest(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(response_hours(batch)) as hours:
-            values = hours.withColumn("value", F.try_divide("total", "readings"))
-            updates = values.dropna(subset=["ts", "value"]).join(runs, "run_id")
+        ids = ["response_id", "run_id", "dataset_code"]
+        with cached(aggregate_grid_records(batch, ids, F.avg("value").alias("value"))) as hours:
+            updates = hours.dropna(subset=["ts", "value"]).join(runs, "run_id")
             GRID_LATEST.upsert(updates, output_dir, batch_id)
             write_batch_report(skipped_responses(hours), output_dir, "skipped_responses", batch_id)
 
-    run_to_end(responses.stream(spark, "grid_responses"), output_dir, process)
+    run_to_end(landing.stream(spark, "grid_responses"), output_dir, process)
     return GRID_LATEST.read(spark, output_dir).drop("as_of")
 
 
 def stream_weather_latest(
-    spark: SparkSession, forecasts: Landing, runs: DataFrame, output_dir: str
+    spark: SparkSession, landing: Landing, runs: DataFrame, output_dir: str
 ) -> DataFrame:
     """Per zone, signal and instant, the newest run's value; within it, the first to arrive."""
 
@@ -112,24 +113,24 @@ def stream_weather_latest(
         )
         WEATHER_LATEST.upsert(values.join(runs, "run_id"), output_dir, batch_id)
 
-    run_to_end(forecasts.stream(spark, "weather_forecasts"), output_dir, process)
+    run_to_end(landing.stream(spark, "weather_forecasts"), output_dir, process)
     return WEATHER_LATEST.read(spark, output_dir).drop("as_of")
 
 
 def stream_price_upsert(
-    spark: SparkSession, quotes: Landing, runs: DataFrame, output_dir: str
+    spark: SparkSession, landing: Landing, runs: DataFrame, output_dir: str
 ) -> DataFrame:
     """Per zone and hour, the mean of the newest run's quotes, which may span several batches."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         PRICE_LATEST.upsert(hourly_quotes(batch, runs), output_dir, batch_id)
 
-    run_to_end(quotes.stream(spark, "price_quotes"), output_dir, process)
+    run_to_end(landing.stream(spark, "price_quotes"), output_dir, process)
     stored = PRICE_LATEST.read(spark, output_dir)
     return stored.selectExpr("zone", "ts", f"total / quotes AS {PRICE}", "quotes", "run_id")
 
 
-def incremental_price_load(spark: SparkSession, price_files: Landing, output_dir: str) -> DataFrame:
+def incremental_price_load(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
     """Average the monthly price files that are new since the last call into the stored hours.
 
     The stream carries only file names; its checkpoint ensures that none is loaded twice, and
@@ -138,7 +139,7 @@ def incremental_price_load(spark: SparkSession, price_files: Landing, output_dir
 
     def process(batch: DataFrame, batch_id: int) -> None:
         files = [row.file_path for row in batch.collect()]
-        lines = read_price_files(spark, price_files.folder, only=files)
+        lines = read_price_files(spark, landing.folder, only=files)
         sums = _hourly_sums(parse_prices(lines), ["zone"], "quotes")
         PRICE_HOURLY.upsert(sums, output_dir, batch_id)
         write_batch_report(batch, output_dir, "loaded_files", batch_id)
@@ -147,8 +148,8 @@ def incremental_price_load(spark: SparkSession, price_files: Landing, output_dir
         configure(spark)
         .readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=price_files.files_per_batch)
-        .load(price_files.folder)
+        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=landing.files_per_batch)
+        .load(landing.folder)
         .select("_metadata.file_path", "length")
     )
     run_to_end(arrivals, output_dir, process)

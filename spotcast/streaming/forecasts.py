@@ -62,7 +62,7 @@ DAILY_ACCURACY = MergedTable(
 
 
 def stream_daily_forecast(
-    spark: SparkSession, runs: Landing, feeds: LiveFeeds, model_dir: str, output_dir: str
+    spark: SparkSession, landing: Landing, feeds: LiveFeeds, model_dir: str, output_dir: str
 ) -> DataFrame:
     """Each zone's current forecast: all hours of its newest run that has prices, and no others.
 
@@ -77,26 +77,26 @@ def stream_daily_forecast(
         scored = score_runs(feeds.for_runs(materialize(newest)), model)
         CURRENT_FORECASTS.upsert(scored, output_dir, batch_id)
 
-    run_to_end(runs.stream(spark, "fetch_runs"), output_dir, process)
+    run_to_end(landing.stream(spark, "fetch_runs"), output_dir, process)
     return CURRENT_FORECASTS.read(spark, output_dir).drop("as_of")
 
 
-def stream_forecast_timeline(spark: SparkSession, documents: Landing, output_dir: str) -> DataFrame:
+def stream_forecast_timeline(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
     """One lasting timeline per zone, in c/kWh, in which the newest document wins each hour."""
-    _follow_documents(spark, documents, output_dir, TIMELINE, timelines)
+    _follow_documents(spark, landing, output_dir, TIMELINE, timelines)
     return TIMELINE.read(spark, output_dir).drop("as_of")
 
 
-def stream_accuracy_monitor(spark: SparkSession, documents: Landing, output_dir: str) -> DataFrame:
+def stream_accuracy_monitor(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
     """The published model's past-week error, in c/kWh, per zone and publishing day."""
-    _follow_documents(spark, documents, output_dir, DAILY_ACCURACY, _document_errors)
+    _follow_documents(spark, landing, output_dir, DAILY_ACCURACY, _document_errors)
     stored = DAILY_ACCURACY.read(spark, output_dir)
     return stored.selectExpr("zone", "day", "documents", "entries", "total_error / entries AS mae")
 
 
 def _follow_documents(
     spark: SparkSession,
-    documents: Landing,
+    landing: Landing,
     output_dir: str,
     table: MergedTable,
     updates_of: Callable[[DataFrame], DataFrame],
@@ -108,7 +108,7 @@ def _follow_documents(
             table.upsert(updates_of(parsed), output_dir, batch_id)
             write_batch_report(faulty_documents(parsed), output_dir, "faulty_documents", batch_id)
 
-    run_to_end(documents.stream(spark, "forecast_documents"), output_dir, process)
+    run_to_end(landing.stream(spark, "forecast_documents"), output_dir, process)
 
 
 def _document_errors(parsed: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import os
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spotcast.sources.tables import SCHEMAS
 
@@ -33,6 +37,16 @@ def rows_of(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def land_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write hand-built rows as landed tables, the unnamed ones empty, and return their folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+        records = [dict(zip(fields.names, row, strict=True)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, fields), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
