@@ -26,15 +26,16 @@ def with_record_arrays(
     """
     record = f"struct<{record_fields}>"
     fields = ", ".join(f"{name}: array<{record}>" for name in arrays)
-    schema = f"content struct<{fields}>, sealed boolean, fault string"
+    schema = f"content array<struct<{fields}>>, sealed boolean, fault string"
     typed = F.col("_typed")
-    fits = typed["fault"].isNull() & typed["sealed"] & typed["content"].isNotNull()
+    content = F.get(typed["content"], 0)
+    fits = _is_one_value(typed) & content.isNotNull()
     return (
         rows.withColumn("_typed", F.from_json(_seal(text), schema, _STRICT))
         .withColumn("readable", F.coalesce(fits | _is_object(text), F.lit(False)))
         .withColumns(
             {
-                name: F.when(fits, typed["content"][name]).when(
+                name: F.when(fits, content[name]).when(
                     F.col("readable"), _decode_each(text, name, record)
                 )
                 for name in arrays
@@ -45,13 +46,17 @@ def with_record_arrays(
 
 
 def _seal(text: Column) -> Column:
-    """Put a field after the text. Spark's parsers would otherwise ignore trailing rubbish."""
-    return F.concat(F.lit('{"content":'), text, F.lit(',"sealed":true}'))
+    """Wrap the text in more JSON. Spark's parsers would otherwise ignore trailing rubbish."""
+    return F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}'))
+
+
+def _is_one_value(parsed: Column) -> Column:
+    return parsed["fault"].isNull() & parsed["sealed"] & (F.size(parsed["content"]) == 1)
 
 
 def _is_object(text: Column) -> Column:
-    checked = F.from_json(_seal(text), "sealed boolean", _STRICT)
-    return text.rlike(r"\A\s*\{") & checked["sealed"]
+    schema = "content array<string>, sealed boolean, fault string"
+    return text.rlike(r"\A\s*\{") & _is_one_value(F.from_json(_seal(text), schema, _STRICT))
 
 
 def _decode_each(text: Column, name: str, record: str) -> Column:

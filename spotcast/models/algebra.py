@@ -22,10 +22,21 @@ def solve_ridge(count: int, deviations, covariances, alpha: float) -> np.ndarray
     return np.linalg.solve(correlations + penalty, covariances[:-1, -1] * inverse) + 0.0
 
 
-def radial_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    """``exp(-gamma * squared distance)`` of every point to every landmark."""
+def kernel_terms(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """Per point, ``exp(-gamma * squared distance)`` to each landmark, and 1 for the intercept."""
     lengths = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
-    return np.exp(-gamma * np.maximum(lengths - 2 * points @ landmarks.T, 0.0))
+    kernel = np.exp(-gamma * np.maximum(lengths - 2 * points @ landmarks.T, 0.0))
+    return np.column_stack([kernel, np.ones(len(points))])
+
+
+def huber_sums(
+    terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, epsilons: np.ndarray
+) -> np.ndarray:
+    """Per row of ``weights`` and its epsilon: the gradient of the summed loss, then that loss."""
+    errors = terms @ weights.T - labels[:, None]
+    slopes = np.clip(errors / epsilons, -1.0, 1.0)
+    losses = (slopes * (errors - epsilons / 2 * slopes)).sum(axis=0)
+    return np.column_stack([slopes.T @ terms, losses])
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:

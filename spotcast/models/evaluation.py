@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotcast.market import PRICE, SEED
 from spotcast.models.scaling import PriceModel
 from spotcast.operators.series import number_rows
+from spotcast.sources.tables import small_table
 from spotcast.storage import materialize
 
 _ROWS_PER_SHUFFLE_BLOCK = 100_000
@@ -85,22 +86,23 @@ def permutation_importance(
         model.predict(variants)
         .groupBy(index)
         .agg(
-            F.try_divide(F.avg(after * after - before * before), F.lit(variance or 0.0)).alias(
-                "r2_drop"
-            ),
-            F.avg(F.abs(after) - F.abs(before)).alias("mae_increase"),
-        )
-        .select(
             F.lit(features)[index].alias("feature"),
-            F.lit(count).cast("long").alias("test_rows"),
-            F.lit(repeats).alias("repeats"),
-            "r2_drop",
-            "mae_increase",
+            F.avg(after * after - before * before).alias("squared"),
+            F.avg(F.abs(after) - F.abs(before)).alias("absolute"),
         )
+        .drop("index")
+        .collect()
+    )
+    ranked = enumerate(sorted(harms, key=lambda harm: (-harm.squared, harm.feature)), start=1)
+    return small_table(
+        rows.sparkSession,
+        [
+            (feature, count, repeats, squared / variance if variance else None, absolute, position)
+            for position, (feature, squared, absolute) in ranked
+        ],
+        "feature string, test_rows bigint, repeats int, r2_drop double, mae_increase double, "
+        "position int",
     )
-    # One row per feature is left to rank.
-    ranking = Window.orderBy(F.desc("r2_drop"), "feature")
-    return harms.withColumn("position", F.row_number().over(ranking))
 
 
 def pair_at_random(rows: DataFrame, count: int, column: str, repeats: int, seed: int) -> DataFrame:

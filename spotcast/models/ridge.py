@@ -1,6 +1,6 @@
 """Ridge regression on standardised features, solved exactly from one pass of covariances."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -52,19 +52,14 @@ def fit_ridge_per_group(
     Only a group's covariance matrix reaches Python, never its rows.
     """
 
-    @F.pandas_udf("array<double>")
-    def solve(counts: pd.Series, deviations: pd.Series, covariances: pd.Series) -> pd.Series:
-        groups = zip(counts, deviations, covariances, strict=True)
-        return pd.Series([solve_ridge(*moments, alpha) for moments in groups])
-
-    return covariance_matrix(rows, keys, [*features, PRICE]).select(
-        *keys,
-        "n",
-        F.element_at("means", -1).alias("intercept"),
-        solve("n", "deviations", "covariances").alias("coefficients"),
-        "means",
-        "deviations",
-    )
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            groups = zip(batch["n"], batch["deviations"], batch.pop("covariances"), strict=True)
+            yield batch.assign(coefficients=[solve_ridge(*group, alpha) for group in groups])
+
+    moments = covariance_matrix(rows, keys, [*features, PRICE])
+    schema = f"{moments.drop('covariances').schema.toDDL()}, coefficients array<double>"
+    return moments.mapInPandas(solve, schema).withColumn("intercept", F.element_at("means", -1))
 
 
 def group_prediction(features: Sequence[str] = FEATURES) -> Column:

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from spotcast.functions.clock import HOUR_MICROS, add_hours, calendar_fields
+from spotcast.functions.clock import HOUR_MICROS, calendar_fields
 from spotcast.market import CALENDAR_FEATURES, CONSUMPTION, FEATURES, NUCLEAR, PRICE, SOLAR, WIND
-from spotcast.operators.series import ZONES, Series, look_back, trailing_mean
+from spotcast.operators.series import ZONES, Series, look_back, look_back_in_time, trailing_mean
 
 # Distances in rows, which are hours wherever a series has no holes.
 PRICE_LAGS = (24, 168)
@@ -63,13 +63,9 @@ def training_features(hours: DataFrame, series: Series = ZONES) -> DataFrame:
 
 def add_time_lags(rows: DataFrame, series: Series, column: str, hours: Sequence[int]) -> DataFrame:
     """Add ``<column>_lag_<n>h``, the value exactly n elapsed hours earlier, for each n."""
-    lags = {f"{column}_lag_{distance}h": distance for distance in hours}
-    if series.measured(rows).short:
-        in_time = Window.partitionBy(*series.keys).orderBy(F.unix_micros("ts"))
-        frames = {n: in_time.rangeBetween(-n * HOUR_MICROS, -n * HOUR_MICROS) for n in hours}
-        return rows.withColumns({name: F.first(column).over(frames[n]) for name, n in lags.items()})
-    lagged = rows
-    for name, n in lags.items():
-        moved = rows.select(*series.keys, add_hours("ts", n).alias("ts"), F.col(column).alias(name))
-        lagged = lagged.join(moved, [*series.keys, "ts"], "left")
-    return lagged
+
+    def lags(window: WindowSpec) -> dict[str, Column]:
+        frames = {n: window.rangeBetween(-n * HOUR_MICROS, -n * HOUR_MICROS) for n in hours}
+        return {f"{column}_lag_{n}h": F.first(column).over(frame) for n, frame in frames.items()}
+
+    return look_back_in_time(rows, series, max(hours), lags)

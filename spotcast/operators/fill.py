@@ -1,4 +1,4 @@
-"""Gap filling. A gap is a run of rows whose value is null; distances count rows, not hours."""
+"""Gap filling. A gap is a run of rows whose value is null."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spotcast.functions.clock import epoch_hour
 from spotcast.functions.numbers import percent
 from spotcast.operators.series import Series, join_blocks, time_block
 
@@ -23,11 +24,13 @@ def interpolate(
     columns: Sequence[str],
     max_gap: int | None = None,
     fill_leading: bool = True,
+    by_time: bool = False,
 ) -> DataFrame:
-    """Fill inner gaps linearly, and extend the last value over a trailing gap.
+    """Fill inner gaps linearly by row position, and extend the last value over a trailing gap.
 
     Gaps longer than ``max_gap`` rows also take the last value. A leading gap takes the first
-    value if ``fill_leading``, and otherwise stays.
+    value if ``fill_leading``, and otherwise stays. ``by_time`` fills an hourly series as if its
+    absent hours were there.
     """
     row = F.col("_row")
 
@@ -38,7 +41,7 @@ def interpolate(
             line = F.when(span <= max_gap + 1, line)
         return F.coalesce(line, before.value, after.value if fill_leading else F.lit(None))
 
-    return _fill(rows, series, columns, rule)
+    return _fill(rows, series, columns, rule, by_time)
 
 
 def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
@@ -76,6 +79,7 @@ def _fill(
     series: Series,
     columns: Sequence[str],
     rule: Callable[[_Neighbour, _Neighbour], Column],
+    by_time: bool = False,
 ) -> DataFrame:
     """Replace nulls by ``rule`` of their known neighbours. Spark prunes what the rule ignores.
 
@@ -83,10 +87,11 @@ def _fill(
     neighbours. Both come from one shuffle of the rows, which Spark reuses.
     """
     short = series.measured(rows).short
-    frames = _frames(series.keys if short else (*series.keys, "_block"), "ts", Window.currentRow)
-    numbered = rows.withColumn("_block", time_block()).withColumn(
-        "_row", F.row_number().over(frames["before"])
-    )
+    pieces = series.keys if short else (*series.keys, "_block")
+    frames = _frames(pieces, "ts", Window.currentRow)
+    placed = rows if short else rows.withColumn("_block", time_block())
+    place = epoch_hour("ts") if by_time else F.row_number().over(frames["before"])
+    numbered = placed.withColumn("_row", place)
     nearest = {}
     for name in columns:
         for part, known in (("value", F.col(name)), ("row", _row_if_known(name))):
@@ -94,7 +99,8 @@ def _fill(
             nearest |= {f"_{side}_{part}_{name}": latest.over(frames[side]) for side in frames}
     found = numbered.withColumns(nearest)
     if not short:
-        found = join_blocks(found, _block_neighbours(numbered, series.keys, columns), series.keys)
+        outside = _block_neighbours(numbered, series.keys, columns, by_time)
+        found = join_blocks(found, outside, series.keys)
         found = found.withColumns({name: F.coalesce(name, f"_block{name}") for name in nearest})
 
     def filled(name: str) -> Column:
@@ -120,10 +126,11 @@ def _row_if_known(name: str) -> Column:
 
 
 def _block_neighbours(
-    numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    numbered: DataFrame, keys: Sequence[str], columns: Sequence[str], by_time: bool
 ) -> DataFrame:
     """Per block, the nearest known values in earlier and later blocks, in its own row numbers."""
-    frames, offset = _frames(keys, "_block", -1), F.col("_rows_before")
+    frames = _frames(keys, "_block", -1)
+    offset = F.lit(0) if by_time else F.col("_rows_before")
     edges, neighbours = {}, {}
     # Later blocks see a block's last known value, and earlier blocks its first.
     for side, edge_row, edge_value in (("before", F.max, F.max_by), ("after", F.min, F.min_by)):

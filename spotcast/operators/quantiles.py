@@ -1,6 +1,6 @@
 """Summaries built on quartiles: column descriptions and box statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +24,31 @@ def describe(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFra
 
     The columns must hold no nulls.
     """
-    rows, ranks = _rank_values(rows, series.measured(rows), columns)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *_statistics(F.col(name).cast("double"), _exact_quartiles(ranks[name])),
-        )
-        for name in columns
-    ]
+    series = series.measured(rows)
+    rows, ranks = _rank_values(rows, series, columns)
+    if series.short:
+        quartiles = _quartiles_by_sorting(ranks.values())
+    else:
+        quartiles = F.array(*map(_exact_quartiles, ranks.values()))
+    moments = F.array(*[_moments(F.col(name).cast("double")) for name in columns])
     return (
         rows.groupBy(*series.keys)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*series.keys, F.inline_outer("summaries"))
+        .agg(moments.alias("moments"), quartiles.alias("quartiles"))
+        .withColumn("column_name", F.lit(list(columns)))
+        .select(*series.keys, F.inline(F.arrays_zip("column_name", "moments", "quartiles")))
+        .select(*series.keys, "column_name", *_summary())
     )
 
 
 def describe_approximately(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The statistics of ``describe`` for one column, in one pass, with sketched quartiles."""
     quartiles = F.percentile_approx(column, list(QUARTILES.values()), SKETCH_ACCURACY)
-    return rows.groupBy(*keys).agg(*_statistics(F.col(column), quartiles)).where(F.col("n") > 0)
+    return (
+        rows.groupBy(*keys)
+        .agg(_moments(F.col(column)).alias("moments"), quartiles.alias("quartiles"))
+        .select(*keys, *_summary())
+        .where(F.col("n") > 0)
+    )
 
 
 def box_statistics(rows: DataFrame, series: Series, column: str) -> DataFrame:
@@ -57,7 +63,7 @@ def box_statistics(rows: DataFrame, series: Series, column: str) -> DataFrame:
     inside = value.between(q1 - reach, q3 + reach)
     return (
         with_totals(rows, series, quartiles=_exact_quartiles(ranks[column]))
-        .select(*series.keys, value, *_named(F.col("quartiles")))
+        .select(*series.keys, value, *_named_quartiles())
         .groupBy(*series.keys)
         .agg(
             F.count("*").alias("n"),
@@ -73,22 +79,42 @@ def _exact_quartiles(value: Column) -> Column:
     return F.percentile(value, list(QUARTILES.values()))
 
 
-def _named(quartiles: Column) -> list[Column]:
-    return [quartiles[index].alias(name) for index, name in enumerate(QUARTILES)]
+def _quartiles_by_sorting(values: Iterable[Column]) -> Column:
+    """The array of each value's ``_exact_quartiles`` in half the time, for short series only."""
+
+    def quartiles(ordered: Column) -> Column:
+        def quantile(fraction: Column) -> Column:
+            place = fraction * (F.size(ordered) - 1)
+            below, above = (ordered[to(place).cast("int")] for to in (F.floor, F.ceil))
+            return below + (above - below) * (place % 1)
+
+        return F.transform(F.lit(list(QUARTILES.values())), quantile)
 
+    ordered = [F.sort_array(F.collect_list(value.cast("double"))) for value in values]
+    return F.transform(F.array(*ordered), quartiles)
 
-def _statistics(value: Column, quartiles: Column) -> list[Column]:
+
+def _named_quartiles() -> list[Column]:
+    return [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
+
+
+def _moments(value: Column) -> Column:
     count, lowest, highest = F.count(value), F.min(value), F.max(value)
     # Merging partial deviations leaves rounding noise on a constant column.
     deviation = F.when(lowest < highest, F.stddev_samp(value)).when(count > 1, 0.0)
-    return [
+    return F.struct(
         count.alias("n"),
         F.avg(value).alias("mean"),
         deviation.alias("std"),
         lowest.alias("minimum"),
-        *_named(quartiles),
         highest.alias("maximum"),
-    ]
+    )
+
+
+def _summary() -> list[Column | str]:
+    """The fields of ``moments`` and ``quartiles``, from the smallest value to the largest."""
+    moments = [f"moments.{name}" for name in ("n", "mean", "std", "minimum")]
+    return [*moments, *_named_quartiles(), "moments.maximum"]
 
 
 def _rank_values(

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotcast.functions.clock import HOUR_SECONDS
+from spotcast.functions.clock import epoch_hour
 
 # Almost six years of hours.
 MAX_SHORT_ROWS = 50_000
@@ -23,7 +23,7 @@ CHUNK_ROWS = 20 * BLOCK_HOURS
 
 @dataclass(frozen=True)
 class Series:
-    """Names the series in a table whose rows are unique by ``keys`` and ``ts``.
+    """Names the series in a table whose rows are unique by non-null ``keys`` and ``ts``.
 
     ``short`` tells whether every series fits one task. While it is None, each operator measures
     its input; measure once yourself to share the answer along a chain of operators.
@@ -52,7 +52,8 @@ RUNS = Series(("run_id",), short=True)
 
 def time_block() -> Column:
     """The number of the block that holds a row's ``ts``."""
-    return F.floor(F.unix_seconds("ts") / (BLOCK_HOURS * HOUR_SECONDS))
+    # Were it nullable, a join on it would filter one side only, and defeat shuffle reuse.
+    return F.coalesce(F.floor(epoch_hour("ts") / BLOCK_HOURS), F.lit(0))
 
 
 def join_blocks(blocked: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,6 +92,27 @@ def look_back(
     )
 
 
+def look_back_in_time(
+    rows: DataFrame, series: Series, hours: int, derive: Callable[[WindowSpec], dict[str, Column]]
+) -> DataFrame:
+    """Add columns that depend on the rows of up to ``hours`` earlier.
+
+    ``derive`` gets a window ordered by microseconds. A long series is cut into periods, and rows
+    near the end of one are lent to the next.
+    """
+    in_time = Window.orderBy(F.unix_micros("ts"))
+    if series.measured(rows).short:
+        return rows.withColumns(derive(in_time.partitionBy(*series.keys)))
+    length = max(4 * BLOCK_HOURS, hours)
+    periods = F.array(*[F.floor((epoch_hour("ts") + ahead) / length) for ahead in (0, hours)])
+    return (
+        rows.select("*", F.posexplode(F.array_distinct(periods)).alias("_copy", "_period"))
+        .withColumns(derive(in_time.partitionBy(*series.keys, "_period")))
+        .where(F.col("_copy") == 0)
+        .drop("_copy", "_period")
+    )
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ records the run received; from there on a run is a few hundred rows and fits one
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import (
@@ -31,11 +31,11 @@ from spotcast.market import (
     RUN_BOUND_HOURS,
     WEATHER_MEASURES,
 )
-from spotcast.operators.combine import align
+from spotcast.operators.combine import align, with_totals
 from spotcast.operators.features import add_features
 from spotcast.operators.fill import forward_fill, interpolate
-from spotcast.operators.resample import add_empty_steps, hourly
-from spotcast.operators.series import RUNS
+from spotcast.operators.resample import add_empty_steps, dense_size, hourly
+from spotcast.operators.series import RUNS, Series
 from spotcast.session import run_together
 from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
 from spotcast.sources.snapshots import write_snapshot
@@ -69,13 +69,15 @@ def flatten_grid_responses(
 
 def flatten_weather_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four weather signals of each run as interpolated hourly columns."""
-    return weather_columns(read_table(spark, data_dir, "weather_forecasts"))
+    hours = materialize(weather_hours(read_table(spark, data_dir, "weather_forecasts")))
+    runs = _measured_runs(hours)
+    return interpolate(add_empty_steps(hours, runs), runs, WEATHER_MEASURES, fill_leading=False)
 
 
 def price_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's dense hourly official prices over the 17 days up to its horizon end."""
     runs = read_table(spark, data_dir, "fetch_runs")
-    prices = price_window(runs, read_table(spark, data_dir, "price_quotes"))
+    prices = add_empty_steps(quoted_hours(runs, read_table(spark, data_dir, "price_quotes")), RUNS)
     return prices.join(runs, "run_id").select("run_id", "zone", "ts", PRICE)
 
 
@@ -96,10 +98,9 @@ def build_inference_frame(
     feeds = read_live_feeds(spark, data_dir)
     folder = job_folder(spark, "build_inference_frame", output_dir)
     hours = materialize(grid_hours(feeds.grid_responses))
-    grid = grid_columns(hours)
 
     def save_frames() -> DataFrame:
-        frames = materialize(inference_frames(feeds, grid).drop("as_of"))
+        frames = materialize(inference_frames(feeds, hours).drop("as_of"))
         write_snapshot(frames, folder, "inference_frames")
         return frames
 
@@ -107,7 +108,7 @@ def build_inference_frame(
         spark,
         [
             save_frames,
-            lambda: write_snapshot(grid, folder, "grid_feeds"),
+            lambda: write_snapshot(grid_columns(hours), folder, "grid_feeds"),
             lambda: write_table(skipped_responses(hours), folder, "skipped_responses"),
             lambda: write_table(run_health(feeds, hours), folder, "run_health"),
         ],
@@ -143,28 +144,24 @@ def grid_columns(hours: DataFrame) -> DataFrame:
 
     Nuclear output has no forecast, so its last value is carried on.
     """
-    ts, run = F.col("ts"), Window.partitionBy("run_id")
-
-    def spans_gap_before(name: str) -> Column:
-        own_hour = F.when(F.col(f"has_{name}"), ts)
-        return (F.min(own_hour).over(run) < ts) & (ts <= F.max(own_hour).over(run))
-
-    spanned = F.greatest(*map(spans_gap_before, GRID_MEASURES)).alias("spanned")
-    timed = hours.where(ts.isNotNull()).select("run_id", "ts", *GRID_MEASURES, spanned)
-    dense = add_empty_steps(timed, RUNS, bridged=F.col("spanned")).drop("spanned")
-    return forward_fill(dense, RUNS, [NUCLEAR])
+    ts, runs = F.col("ts"), _measured_runs(hours)
+    spanned = [(F.col(f"first_{n}") < ts) & (ts <= F.col(f"last_{n}")) for n in GRID_MEASURES]
+    timed = _with_feed_ranges(hours.where(ts.isNotNull()), runs, GRID_MEASURES).select(
+        "run_id", "ts", *GRID_MEASURES, F.greatest(*spanned).alias("spanned")
+    )
+    dense = add_empty_steps(timed, runs, bridged=F.col("spanned")).drop("spanned")
+    return forward_fill(dense, runs, [NUCLEAR])
 
 
-def weather_columns(forecasts: DataFrame) -> DataFrame:
-    """Dense hourly weather per run. Of several values for one instant, the first to arrive wins."""
+def weather_hours(forecasts: DataFrame) -> DataFrame:
+    """Each signal's mean per run and hour with a step. At one instant, the first value wins."""
     steps = forecasts.groupBy("run_id", "ts").agg(
         *[
             F.min_by(value, F.when(value.isNotNull(), F.col("seq"))).alias(name)
             for name, value in weather_signals().items()
         ]
     )
-    hours = hourly(steps, RUNS.keys, *[F.avg(name).alias(name) for name in WEATHER_MEASURES])
-    return interpolate(add_empty_steps(hours, RUNS), RUNS, WEATHER_MEASURES, fill_leading=False)
+    return hourly(steps, RUNS.keys, *[F.avg(name).alias(name) for name in WEATHER_MEASURES])
 
 
 def quoted_hours(runs: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -192,36 +189,39 @@ def quoted_hours(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def price_window(runs: DataFrame, quotes: DataFrame) -> DataFrame:
-    """``quoted_hours`` with the empty hours between them."""
-    return add_empty_steps(quoted_hours(runs, quotes), RUNS)
-
-
 def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFrame:
     """The nine measures per run and hour, beside the run's ``zone`` and ``as_of``.
 
     A frame covers the planned 264 hours, and before them the older prices that lags need. A run
-    without prices has no frame. ``grid`` takes the runs' ``grid_columns`` if they are at hand.
+    without prices has no frame. ``grid`` takes the runs' ``grid_hours`` if they are at hand.
+
+    The feeds meet the run's clock while still sparse and are filled there. That takes a single
+    shuffle, and a stray time adds one row instead of all the hours up to it.
     """
-    if grid is None:
-        grid = grid_columns(grid_hours(feeds.grid_responses))
-    planned = feeds.runs.select(
+    grid = grid_hours(feeds.grid_responses) if grid is None else grid
+    clock = feeds.runs.withColumn("history_start", run_bound("history_start")).select(
         "run_id",
-        F.explode(hour_range(run_bound("history_start"), run_bound("fetch_end"))).alias("ts"),
-        F.lit(True).alias("planned"),
-    )
-    prices = price_window(feeds.runs, feeds.price_quotes).withColumn("quoted", F.lit(True))
-    frames = (
-        align([planned, prices, weather_columns(feeds.weather_forecasts), grid], RUNS)
-        .where(F.col("planned") | F.col("quoted"))
-        .withColumn("priced", F.bool_or("quoted").over(Window.partitionBy("run_id")))
-        .where("priced")
-        .withColumns({name: F.when(F.col("planned"), F.col(name)) for name in INPUT_MEASURES})
+        "history_start",
+        F.explode(hour_range(run_bound("price_start"), run_bound("fetch_end"))).alias("ts"),
     )
+    sparse_feeds = [
+        quoted_hours(feeds.runs, feeds.price_quotes).withColumn("has_price", F.lit(True)),
+        weather_hours(feeds.weather_forecasts).withColumn("has_weather", F.lit(True)),
+        grid.dropna(subset=["ts"]).drop("skipped"),
+    ]
+    aligned = align([clock, *sparse_feeds], RUNS)
+    ranged = _with_feed_ranges(aligned, RUNS, ["price", "weather", *GRID_MEASURES])
+    hours = ranged.withColumns(_frame_extents())
+    filled = interpolate(hours, RUNS, WEATHER_MEASURES, fill_leading=False, by_time=True)
     return (
-        forward_fill(frames, RUNS, [NUCLEAR])
+        forward_fill(filled, RUNS, [NUCLEAR])
+        .where("framed")
         .join(feeds.runs, "run_id")
-        .select("run_id", "zone", "as_of", "ts", PRICE, *INPUT_MEASURES)
+        .selectExpr(
+            *("run_id", "zone", "as_of", "ts", PRICE),
+            *[f"IF(weather_applies, {name}, NULL) AS {name}" for name in WEATHER_MEASURES],
+            *[f"IF(grid_applies, {name}, NULL) AS {name}" for name in GRID_MEASURES],
+        )
     )
 
 
@@ -241,42 +241,29 @@ def scoring_rows(feeds: LiveFeeds, features: Sequence[str] = FEATURES) -> DataFr
     frames = live_features(feeds)
     unknown = [name for name in features if name not in frames.columns]
     optional = [name for name in features if name in (*INPUT_MEASURES, *unknown)]
-    absent = {name: F.col(f"_absent_{name}") for name in optional}
     run, ts, as_of = Window.partitionBy("run_id"), F.col("ts"), F.col("as_of")
+    absent = F.array(*[F.when(F.count(name).over(run) == 0, name) for name in optional])
+    zeros = {name: F.when(F.array_contains("absent", name), 0.0) for name in optional}
+    drivers = F.struct(*[F.col(feature).alias(name) for name, feature in MARKET_DRIVERS.items()])
     segments = (
         F.when(ts < as_of, F.lit(["history"]))
         .when(ts > as_of, F.lit(["forecast"]))
         .otherwise(F.lit(["history", "forecast"]))
     )
-    drivers = F.struct(*[F.col(feature).alias(name) for name, feature in MARKET_DRIVERS.items()])
-
-    once_per_run, tally = ts == run_bound("scoring_end"), Observation()
     rows = materialize(
         frames.withColumns({name: F.lit(None).cast("double") for name in unknown})
-        .withColumns({f"_absent_{name}": F.count(name).over(run) == 0 for name in optional})
+        .withColumns({"absent": absent.cast("array<string>"), "drivers": drivers})
         .where(ts.between(run_bound("history_start"), run_bound("scoring_end")))
-        .observe(
-            tally,
-            F.count_if(once_per_run).alias("_runs"),
-            *[F.count_if(absent[name] & once_per_run).alias(name) for name in optional],
-        )
-        .withColumns({"real_price": F.col(PRICE), "drivers": drivers})
-        .withColumns({name: F.when(absent[name], 0).otherwise(F.col(name)) for name in optional})
-        .select(
-            "run_id",
-            "zone",
-            "as_of",
-            F.explode(segments).alias("segment"),
-            "ts",
-            "real_price",
-            "drivers",
-            *[F.col(name).cast("double") for name in features],
+        .withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
+        .withColumn("segment", F.explode(segments))
+        .selectExpr(
+            *("run_id", "zone", "as_of", "segment", "ts", "absent", "drivers"),
+            f"{PRICE} AS real_price",
+            *[f"CAST(`{name}` AS DOUBLE)" for name in features],
         )
     )
-    runs = tally.get
-    for name in filter(runs.get, optional):
-        log.warning("%s is absent from %d of %d runs; using 0", name, runs[name], runs["_runs"])
-    return rows
+    _warn_of_absent_features(rows)
+    return rows.drop("absent")
 
 
 def run_health(feeds: LiveFeeds, hours: DataFrame) -> DataFrame:
@@ -322,3 +309,38 @@ def run_health(feeds: LiveFeeds, hours: DataFrame) -> DataFrame:
             status.alias("status"),
         )
     )
+
+
+def _measured_runs(hours: DataFrame) -> Series:
+    """The runs as they will be once dense: a stray time can stretch one over many years."""
+    return Series(RUNS.keys).measured(hours, dense_size())
+
+
+def _with_feed_ranges(hours: DataFrame, runs: Series, feeds: Sequence[str]) -> DataFrame:
+    """Add ``first_<feed>`` and ``last_<feed>``, the run's outermost hours with ``has_<feed>``."""
+    ranges = {
+        f"{edge}_{feed}": F.expr(f"{extreme}(IF(has_{feed}, ts, NULL))")
+        for feed in feeds
+        for edge, extreme in (("first", "min"), ("last", "max"))
+    }
+    return with_totals(hours, runs, **ranges)
+
+
+def _frame_extents() -> dict[str, Column]:
+    """Which aligned hours belong to the frame, and on which the weather and the grid apply."""
+    planned = "ts >= history_start"
+    # Old nuclear output is carried in only once some dataset has covered a planned hour.
+    covered = " OR ".join(f"first_{n} <= ts AND history_start <= last_{n}" for n in GRID_MEASURES)
+    extents = {
+        "framed": f"first_price IS NOT NULL AND {planned} OR ts BETWEEN first_price AND last_price",
+        "weather_applies": f"{planned} AND ts <= last_weather",
+        "grid_applies": f"{planned} AND ({covered})",
+    }
+    return {name: F.expr(condition) for name, condition in extents.items()}
+
+
+def _warn_of_absent_features(rows: DataFrame) -> None:
+    once_per_run = rows.where(F.col("ts") == run_bound("scoring_end"))
+    absent = once_per_run.select(F.explode("absent").alias("feature")).dropna()
+    for feature, runs in absent.groupBy("feature").count().collect():
+        log.warning("%s is absent from %d runs and is scored as 0", feature, runs)

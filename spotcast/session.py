@@ -29,6 +29,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site per column expression dominates planning time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One job's stages outnumber the default cache of generated classes.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }

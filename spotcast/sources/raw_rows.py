@@ -9,7 +9,7 @@ unreadable number is only a missing value, not a fault.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import parse_offset_time, parse_utc_time, time_from_parts
@@ -104,11 +104,8 @@ def aggregate_with_quarantine(
 
 def write_quarantine(rows: DataFrame, copies: Column, folder: str) -> None:
     """Replace the folder's ``quarantine`` table by the ``rejected`` rows, and log their number."""
-    total = Observation()
-    rejected = (
-        rows.where(F.col("rejected.verdict").isNotNull())
-        .select("rejected.source", "rejected.verdict", "rejected.raw.*", copies.alias("copies"))
-        .observe(total, F.sum("copies").alias("rows"))
+    rejected = rows.where(F.col("rejected").isNotNull()).select(
+        "rejected.source", "rejected.verdict", "rejected.raw.*", copies.alias("copies")
     )
-    write_table(rejected, folder, "quarantine")
-    log.info("Set aside %d rows in %s/quarantine", total.get["rows"] or 0, folder)
+    [total] = write_table(rejected, folder, "quarantine").agg(F.sum("copies")).first()
+    log.info("Set aside %d rows in %s/quarantine", total or 0, folder)

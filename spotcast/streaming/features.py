@@ -19,10 +19,10 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str) -
 def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
     """Store the features of hours later than any seen of their zone, and return the whole table.
 
-    Each load that finds such hours adds the partition ``features/load_number=<n>`` and never
-    touches earlier ones. It also keeps every zone's last 168 input rows as ``context``, all that
-    the next load's lags can reach. A load counts only once ``_last_load`` names it, so one that
-    stopped midway is simply done again.
+    The first load, and each that finds such hours, adds the partition ``features/load_number=<n>``
+    and never touches earlier ones. It also keeps every zone's last 168 input rows as ``context``,
+    all that the next load's lags can reach. A load counts only once ``_last_load`` names it, so
+    one that stopped midway is simply done again.
     """
     spark = hours.sparkSession
     marker = f"{output_dir}/_last_load"
@@ -36,7 +36,7 @@ def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
         .drop("seen_until")
     )
     recent = materialize(stack([context, arrived.withColumn("is_new", F.lit(True))]))
-    if not recent.where("is_new").isEmpty():
+    if not last_load or not recent.where("is_new").isEmpty():
         last_load += 1
         zones = ZONES.measured(recent)
         features = training_features(recent, zones).where("is_new").drop("is_new")

@@ -13,18 +13,11 @@ from spotcast.market import PRICE, WEATHER_SIGNALS
 from spotcast.operators.combine import keep_last
 from spotcast.operators.resample import hourly
 from spotcast.plans.prices import hourly_quotes, newest_quotes
-from spotcast.session import configure
 from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
 from spotcast.sources.raw_files import read_price_files
 from spotcast.sources.raw_rows import parse_grid, parse_prices
-from spotcast.streaming.upsert import (
-    Landing,
-    MergedTable,
-    by_month,
-    cached,
-    run_to_end,
-    write_batch_report,
-)
+from spotcast.storage import materialize
+from spotcast.streaming.upsert import Landing, MergedTable, by_month, run_to_end, write_batch_report
 
 
 def _add_up(rows: DataFrame, count: str) -> DataFrame:
@@ -89,10 +82,10 @@ def stream_grid_latest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ids = ["response_id", "run_id", "dataset_code"]
-        with cached(aggregate_grid_records(batch, ids, F.avg("value").alias("value"))) as hours:
-            updates = hours.dropna(subset=["ts", "value"]).join(runs, "run_id")
-            GRID_LATEST.upsert(updates, output_dir, batch_id)
-            write_batch_report(skipped_responses(hours), output_dir, "skipped_responses", batch_id)
+        hours = materialize(aggregate_grid_records(batch, ids, F.avg("value").alias("value")))
+        updates = hours.dropna(subset=["ts", "value"]).join(runs, "run_id")
+        GRID_LATEST.upsert(updates, output_dir, batch_id)
+        write_batch_report(skipped_responses(hours), output_dir, "skipped_responses", batch_id)
 
     run_to_end(landing.stream(spark, "grid_responses"), output_dir, process)
     return GRID_LATEST.read(spark, output_dir).drop("as_of")
@@ -145,11 +138,9 @@ def incremental_price_load(spark: SparkSession, landing: Landing, output_dir: st
         write_batch_report(batch, output_dir, "loaded_files", batch_id)
 
     arrivals = (
-        configure(spark)
-        .readStream.format("binaryFile")
+        landing.reader(spark)
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=landing.files_per_batch)
-        .load(landing.folder)
+        .load(landing.folder, "binaryFile", pathGlobFilter="*.csv")
         .select("_metadata.file_path", "length")
     )
     run_to_end(arrivals, output_dir, process)

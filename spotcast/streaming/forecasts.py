@@ -18,14 +18,7 @@ from spotcast.plans.reports import faulty_documents, past_entries, timelines
 from spotcast.sources.documents import PRICE_FIELDS, parse_documents
 from spotcast.sources.tables import LiveFeeds
 from spotcast.storage import materialize
-from spotcast.streaming.upsert import (
-    Landing,
-    MergedTable,
-    by_month,
-    cached,
-    run_to_end,
-    write_batch_report,
-)
+from spotcast.streaming.upsert import Landing, MergedTable, by_month, run_to_end, write_batch_report
 
 ZONE_BUCKETS = 16
 
@@ -104,9 +97,9 @@ def _follow_documents(
     """Merge arriving documents into a table, and list the unusable in ``faulty_documents``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_documents(batch)) as parsed:
-            table.upsert(updates_of(parsed), output_dir, batch_id)
-            write_batch_report(faulty_documents(parsed), output_dir, "faulty_documents", batch_id)
+        parsed = materialize(parse_documents(batch))
+        table.upsert(updates_of(parsed), output_dir, batch_id)
+        write_batch_report(faulty_documents(parsed), output_dir, "faulty_documents", batch_id)
 
     run_to_end(landing.stream(spark, "forecast_documents"), output_dir, process)
 

@@ -5,16 +5,16 @@ state store would grow without end. The stored table is the state instead: each
 with just the partitions that it touches.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spotcast.session import configure
 from spotcast.sources.tables import SCHEMAS
-from spotcast.storage import exists, read_if_present, replace_partitions, write_table
+from spotcast.storage import exists, materialize, read_if_present, replace_partitions, write_table
 
 FILES_PER_BATCH = 1000
 
@@ -28,9 +28,13 @@ class Landing:
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving Parquet files as a stream with the landed table's schema."""
-        reader = configure(spark).readStream.schema(SCHEMAS[table])
-        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(self.folder)
+        reader = self.reader(spark).schema(SCHEMAS[table])
+        return reader.parquet(self.folder, recursiveFileLookup=True)
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of the folder's files, however old; Spark's default skips those over a week."""
+        reader = configure(spark).readStream
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)
@@ -60,15 +64,17 @@ class MergedTable:
         path, pending = f"{folder}/{self.name}", f"_{self.name}_pending"
         batch_path = f"{folder}/{pending}/batch_id={batch_id}"
         if not (exists(spark, batch_path) and exists(spark, f"{folder}/{pending}/_SUCCESS")):
-            stored = self._read(spark, path)
-            with cached(updates.withColumn("part", self.partition()).select(stored.columns)) as new:
-                touched = [part for [part] in new.select("part").distinct().collect()]
-                rows = stored.where(F.col("part").isin(touched)).unionByName(new).drop("part")
-                merged = self.merge(rows).withColumn("batch_id", F.lit(batch_id))
-                write_table(merged, folder, pending, partition_by="batch_id")
+            merged = self._merged(self._read(spark, path), updates)
+            write_table(merged.withColumn("batch_id", F.lit(batch_id)), folder, pending, "batch_id")
         merged = read_if_present(spark, batch_path, self.schema)
         replace_partitions(merged.withColumn("part", self.partition()), path, "part")
 
+    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The new content of the partitions that the updates touch. No others are read."""
+        new = materialize(updates.withColumn("part", self.partition()).select(stored.columns))
+        touched = [part for [part] in new.select("part").distinct().collect()]
+        return self.merge(stored.where(F.col("part").isin(touched)).unionByName(new).drop("part"))
+
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         return read_if_present(spark, path, f"{self.schema}, part int")
 
@@ -89,16 +95,6 @@ def run_to_end(stream: DataFrame, folder: str, process: Callable[[DataFrame, int
     query.awaitTermination()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows at hand while it is processed. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def write_batch_report(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
     """Add a batch's rows to a report table. A repeated batch replaces its own rows."""
     write_table(rows, f"{folder}/{name}", f"batch_id={batch_id}")

@@ -14,7 +14,8 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        # Tests are many tiny jobs, which never repay the JVM's optimising compiler.
+        # Tests are many tiny jobs, so compiling code is most of their cost.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("spotcast tests", "local[*]", settings)

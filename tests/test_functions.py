@@ -124,6 +124,8 @@ def test_json_bodies_must_be_wholly_valid_but_records_fail_alone(spark):
         '{"data": [{"v": 1}]} trailing',
         '{"data": [{"v": 1}]}}',
         '{"data": [{"v": 1}]}{"data": []}',
+        '{"data": [{"v": 1}]}, {"data": []}',
+        '{"data": [{"v": 1}]}, "page": {}',
         '{"data": [{"v": NaN}]}',
         '{"data": [{"v": 1},]}',
         "{'data': []}",

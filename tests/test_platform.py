@@ -63,6 +63,12 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "ReadSchema: struct<zone:string,ts:timestamp,price:double>" in plan
 
 
+def test_filling_long_series_shuffles_their_rows_once(spark, sample_dir, huge_data, capsys):
+    filled = hourly_series.fill_hourly_gaps(spark, sample_dir)
+    filled.collect()
+    assert "ReusedExchange" in plan_of(filled, capsys)
+
+
 @pytest.mark.parametrize("query", [live_frames.serving_features, reports.market_snapshot])
 def test_no_filter_repeats_the_parsing_of_bodies(spark, sample_dir, capsys, query):
     conditions = re.findall("^Condition : .*", plan_of(query(spark, sample_dir), capsys), re.M)

@@ -4,6 +4,7 @@ The broken bodies are made up for the tests.
 """
 
 import json
+import os
 import uuid
 from datetime import date
 
@@ -115,12 +116,13 @@ def test_a_run_s_quotes_add_up_across_batches(spark, land, runs, out):
     assert rows_of(stored) == [("FI", NOON, 15, 2, NEW_TWIN)]
 
 
-def test_each_price_file_is_loaded_once(spark, tmp_path, out):
+def test_each_price_file_is_loaded_once_however_old(spark, tmp_path, out):
     folder = tmp_path / "prices"
     folder.mkdir()
     header = "MapCode\tDateTime(UTC)\tPrice[Currency/MWh]"
     for name, price in {"2025 10.csv": 10, "2025_11.csv": 30, "2025_11.csv.bak": 999}.items():
         (folder / name).write_text(f"{header}\nFI\t{NOON:%F %T}\t{price}\n")
+        os.utime(folder / name, (0, (NOON - price * 24 * HOUR).timestamp()))
         stored = feeds.incremental_price_load(spark, Landing(str(folder)), out)
     assert rows_of(stored) == [("FI", NOON, 20, 2)]
     assert spark.read.parquet(f"{out}/loaded_files").count() == 2
