@@ -46,8 +46,6 @@ class Series:
 
 ZONES = Series(("zone",))
 ZONE_FEEDS = Series(("zone", "feed"))
-# Once reduced to hours, a run is the few hundred that it fetched, whatever its number of records.
-RUNS = Series(("run_id",), short=True)
 
 
 def time_block() -> Column:

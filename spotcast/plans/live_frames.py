@@ -1,7 +1,7 @@
 """From the landed answers of daily runs to the rows that a model scores.
 
 Runs never share data. Each feed is first reduced to one row per run and hour, however many
-records the run received; from there on a run is a few hundred rows and fits one window.
+records the run received, and only then meets the others.
 """
 
 import logging
@@ -31,11 +31,11 @@ from spotcast.market import (
     RUN_BOUND_HOURS,
     WEATHER_MEASURES,
 )
-from spotcast.operators.combine import align, with_totals
+from spotcast.operators.combine import align, stack, with_totals
 from spotcast.operators.features import add_features
 from spotcast.operators.fill import forward_fill, interpolate
 from spotcast.operators.resample import add_empty_steps, dense_size, hourly
-from spotcast.operators.series import RUNS, Series
+from spotcast.operators.series import Series
 from spotcast.session import run_together
 from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
 from spotcast.sources.snapshots import write_snapshot
@@ -44,6 +44,10 @@ from spotcast.storage import job_folder, materialize, write_table
 
 log = logging.getLogger(__name__)
 
+RUNS = Series(("run_id",))
+# Cut to its own window, a run has 409 hours at most.
+WINDOWED_RUNS = Series(RUNS.keys, short=True)
+
 
 def run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's fetch, scoring and display bounds, with the times of its grid request as text."""
@@ -70,21 +74,22 @@ def flatten_grid_responses(
 def flatten_weather_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four weather signals of each run as interpolated hourly columns."""
     hours = materialize(weather_hours(read_table(spark, data_dir, "weather_forecasts")))
-    runs = _measured_runs(hours)
+    runs = RUNS.measured(hours, dense_size())
     return interpolate(add_empty_steps(hours, runs), runs, WEATHER_MEASURES, fill_leading=False)
 
 
 def price_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's dense hourly official prices over the 17 days up to its horizon end."""
     runs = read_table(spark, data_dir, "fetch_runs")
-    prices = add_empty_steps(quoted_hours(runs, read_table(spark, data_dir, "price_quotes")), RUNS)
+    hours = quoted_hours(runs, read_table(spark, data_dir, "price_quotes"))
+    prices = add_empty_steps(hours, WINDOWED_RUNS)
     return prices.join(runs, "run_id").select("run_id", "zone", "ts", PRICE)
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: which feeds arrived, how far official prices reach, and whether it can forecast."""
     feeds = read_live_feeds(spark, data_dir)
-    return run_health(feeds, materialize(grid_hours(feeds.grid_responses)))
+    return run_health(feeds, grid_hours(feeds.grid_responses))
 
 
 def build_inference_frame(
@@ -144,7 +149,7 @@ def grid_columns(hours: DataFrame) -> DataFrame:
 
     Nuclear output has no forecast, so its last value is carried on.
     """
-    ts, runs = F.col("ts"), _measured_runs(hours)
+    ts, runs = F.col("ts"), RUNS.measured(hours, dense_size())
     spanned = [(F.col(f"first_{n}") < ts) & (ts <= F.col(f"last_{n}")) for n in GRID_MEASURES]
     timed = _with_feed_ranges(hours.where(ts.isNotNull()), runs, GRID_MEASURES).select(
         "run_id", "ts", *GRID_MEASURES, F.greatest(*spanned).alias("spanned")
@@ -204,17 +209,16 @@ def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFra
         "history_start",
         F.explode(hour_range(run_bound("price_start"), run_bound("fetch_end"))).alias("ts"),
     )
-    sparse_feeds = [
-        quoted_hours(feeds.runs, feeds.price_quotes).withColumn("has_price", F.lit(True)),
-        weather_hours(feeds.weather_forecasts).withColumn("has_weather", F.lit(True)),
-        grid.dropna(subset=["ts"]).drop("skipped"),
-    ]
-    aligned = align([clock, *sparse_feeds], RUNS)
-    ranged = _with_feed_ranges(aligned, RUNS, ["price", "weather", *GRID_MEASURES])
+    prices = quoted_hours(feeds.runs, feeds.price_quotes).withColumn("has_price", F.lit(True))
+    weather = weather_hours(feeds.weather_forecasts).withColumn("has_weather", F.lit(True))
+    answers = materialize(stack([weather, grid.dropna(subset=["ts"]).drop("skipped")]))
+    runs = RUNS.measured(answers)
+    aligned = align([clock, prices, answers], runs)
+    ranged = _with_feed_ranges(aligned, runs, ["price", "weather", *GRID_MEASURES])
     hours = ranged.withColumns(_frame_extents())
-    filled = interpolate(hours, RUNS, WEATHER_MEASURES, fill_leading=False, by_time=True)
+    filled = interpolate(hours, runs, WEATHER_MEASURES, fill_leading=False, by_time=True)
     return (
-        forward_fill(filled, RUNS, [NUCLEAR])
+        forward_fill(filled, runs, [NUCLEAR])
         .where("framed")
         .join(feeds.runs, "run_id")
         .selectExpr(
@@ -227,7 +231,7 @@ def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFra
 
 def live_features(feeds: LiveFeeds) -> DataFrame:
     """The frames with their features. Unlike in training, nuclear output is not lagged."""
-    return add_features(inference_frames(feeds), RUNS)
+    return add_features(inference_frames(feeds), WINDOWED_RUNS)
 
 
 def scoring_rows(feeds: LiveFeeds, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -311,11 +315,6 @@ def run_health(feeds: LiveFeeds, hours: DataFrame) -> DataFrame:
     )
 
 
-def _measured_runs(hours: DataFrame) -> Series:
-    """The runs as they will be once dense: a stray time can stretch one over many years."""
-    return Series(RUNS.keys).measured(hours, dense_size())
-
-
 def _with_feed_ranges(hours: DataFrame, runs: Series, feeds: Sequence[str]) -> DataFrame:
     """Add ``first_<feed>`` and ``last_<feed>``, the run's outermost hours with ``has_<feed>``."""
     ranges = {
