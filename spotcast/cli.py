@@ -84,6 +84,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=int if parameter.annotation is int else str,
+                nargs="+" if parameter.annotation == Sequence[str] else None,
                 required=required,
                 default=parameter.default,
                 help=None if required else "default: %(default)s",

@@ -1,6 +1,8 @@
 """Numbers as the feeds deliver them. Inside the library a missing value is always null."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Values closer than this count as equal wherever a comparison decides a result.
@@ -16,11 +18,22 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def with_finite_values(rows: DataFrame) -> DataFrame:
+    """The rows with ``finite`` applied to every column of doubles."""
+    rule = "IF(abs(`{0}`) < double('inf'), `{0}`, NULL) AS `{0}`"
+    return rows.selectExpr([rule.format(c) if t == "double" else f"`{c}`" for c, t in rows.dtypes])
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal, optionally padded with spaces; null for any other text."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def as_array(expressions: Sequence[str]) -> Column:
+    """Columns or SQL expressions as one array of doubles."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)")
+
+
 def cents_per_kwh(eur_per_mwh: Column) -> Column:
     """A wholesale price in the unit that consumers read."""
     return eur_per_mwh / 10

@@ -12,6 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotcast.functions.numbers import as_array
 from spotcast.market import PRICE, SEED
 from spotcast.models.scaling import Scaling, fit_scaling
 from spotcast.models.splits import repeatable_layout
@@ -108,7 +109,7 @@ class Booster:
 
 
 def _feature_vector(scaling: Scaling) -> Column:
-    return array_to_vector(F.array(*scaling.imputed()))
+    return array_to_vector(as_array(scaling.imputed()))
 
 
 def _label_scale(scaling: Scaling) -> tuple[float, float]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotcast.functions.numbers import as_array
 from spotcast.market import PRICE, SEED
 from spotcast.models.scaling import PriceModel
 from spotcast.operators.series import number_rows
@@ -65,21 +66,17 @@ def permutation_importance(
     time taken from its donor. So rows are shuffled once per repeat, not once per feature.
     """
     features = list(model.scaling.features)
-    values = F.array(*model.scaling.imputed()).alias("values")
+    values = as_array(model.scaling.imputed()).alias("own")
     error = (F.col(PRICE) - F.col("pred_price")).alias("error")
     scored = materialize(model.predict(rows).select("zone", "ts", PRICE, error, values))
     count, variance = scored.agg(F.count("*"), F.var_pop(PRICE)).first()
 
     index = F.col("index")
+    swaps = [f"IF(index = {i}, swapped, own[{i}]) AS `{name}`" for i, name in enumerate(features)]
     variants = (
-        pair_at_random(scored, count, "values", repeats, seed)
-        .select(PRICE, "error", "values", F.posexplode("donated").alias("index", "swapped"))
-        .withColumns(
-            {
-                name: F.when(index == place, F.col("swapped")).otherwise(F.col("values")[place])
-                for place, name in enumerate(features)
-            }
-        )
+        pair_at_random(scored, count, "own", repeats, seed)
+        .select(PRICE, "error", "own", F.posexplode("donated").alias("index", "swapped"))
+        .selectExpr(PRICE, "error", "index", *swaps)
     )
     before, after = F.col("error"), F.col(PRICE) - F.col("pred_price")
     harms = (

@@ -25,8 +25,9 @@ class RidgeModel:
 
     def predict(self, rows: DataFrame, output: str = "pred_price") -> DataFrame:
         """Add the predicted price to every row."""
-        terms = zip(self.scaling.z_scores(), self.coefficients, strict=True)
-        return rows.withColumn(output, sum((z * c for z, c in terms), self.scaling.price_mean))
+        pairs = zip(self.scaling.z_scores(), self.coefficients, strict=True)
+        terms = " + ".join(f"{z_score} * double('{weight}')" for z_score, weight in pairs)
+        return rows.withColumn(output, F.expr(terms) + self.scaling.price_mean)
 
 
 def fit_ridge(
@@ -64,9 +65,8 @@ def fit_ridge_per_group(
 
 def group_prediction(features: Sequence[str] = FEATURES) -> Column:
     """The prediction for a feature row that is joined to its row of ``fit_ridge_per_group``."""
-
-    def term(index: int, name: str) -> Column:
-        z_score = F.try_divide(F.col(name) - F.col("means")[index], F.col("deviations")[index])
-        return F.coalesce(z_score * F.col("coefficients")[index], F.lit(0.0))
-
-    return sum((term(*feature) for feature in enumerate(features)), F.col("intercept"))
+    terms = [
+        f"coalesce(try_divide(`{name}` - means[{i}], deviations[{i}]) * coefficients[{i}], 0)"
+        for i, name in enumerate(features)
+    ]
+    return F.expr(" + ".join(["intercept", *terms]))

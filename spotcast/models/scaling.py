@@ -1,20 +1,43 @@
 """What every model keeps of its fitting rows: the feature order, and means and scales."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotcast.functions.numbers import as_array
 from spotcast.market import FEATURES, PRICE
 from spotcast.operators.correlation import population_deviation
+from spotcast.sources.tables import small_table
+
+log = logging.getLogger(__name__)
 
 
 class NoFittingRowsError(ValueError):
     """There are no rows to fit on."""
 
 
+def empty_without_fitting_rows(schema: str) -> Callable:
+    """Make a query give no rows of this schema, instead of failing, if it has nothing to fit on."""
+
+    def decorate(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(query)
+        def guarded(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return query(spark, *arguments, **options)
+            except NoFittingRowsError as error:
+                log.warning("%s gives no rows: %s", query.__name__, error)
+                return small_table(spark, [], schema)
+
+        return guarded
+
+    return decorate
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Means and population deviations of the features and the price over ``rows`` fitting rows."""
@@ -38,15 +61,15 @@ class Scaling:
         """The deviations, with 1 for a constant feature."""
         return [deviation or 1.0 for deviation in self.deviations]
 
-    def imputed(self) -> list[Column]:
-        """The features in training order, each null replaced by the feature's mean."""
+    def imputed(self) -> list[str]:
+        """SQL for the features in training order, each null replaced by the feature's mean."""
         pairs = zip(self.features, self.means, strict=True)
-        return [F.coalesce(name, F.lit(mean)) for name, mean in pairs]
+        return [f"coalesce(`{name}`, double('{mean}'))" for name, mean in pairs]
 
-    def z_scores(self) -> list[Column]:
-        """The imputed features, standardised."""
+    def z_scores(self) -> list[str]:
+        """SQL for the imputed features, standardised."""
         terms = zip(self.imputed(), self.means, self.scales, strict=True)
-        return [(value - mean) / scale for value, mean, scale in terms]
+        return [f"({value} - double('{mean}')) / double('{scale}')" for value, mean, scale in terms]
 
 
 class PriceModel(Protocol):
@@ -61,11 +84,10 @@ class PriceModel(Protocol):
 def fit_scaling(rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaling:
     """Measure the fitting rows in one pass."""
     # Long form keeps the aggregate narrow enough for generated code.
-    values = F.array(*features, PRICE).cast("array<double>")
     columns = sorted(
-        rows.select(F.posexplode(values).alias("index", "value"))
+        rows.select(F.posexplode(as_array([*features, PRICE])).alias("index", "value"))
         .groupBy("index")
-        .agg(F.count("*"), F.avg("value"), population_deviation(F.col("value")))
+        .agg(F.count("*"), F.avg("value"), population_deviation("value"))
         .collect()
     )
     if not columns:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotcast.functions.numbers import as_array
+
 
 def covariance_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group: ``n``, and the arrays ``means``, ``deviations`` and ``covariances``.
@@ -16,28 +18,25 @@ def covariance_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
     circle. That covers all pairs, and keeps the aggregate narrow enough for generated code.
     """
     size, half = len(columns), len(columns) // 2
-    value, index = F.col("_value"), F.col("_index")
-    partners = [F.col("_circle")[index + step] for step in range(half + 1)]
-    circle = F.array(*columns, *columns[:half]).cast("array<double>")
+    band = as_array([f"covar_pop(_value, _circle[_index + {step}])" for step in range(half + 1)])
+    circled = rows.withColumn("_circle", as_array([*columns, *columns[:half]]))
     bands = (
-        _one_row_per_column(rows.withColumn("_circle", circle), columns)
-        .groupBy(*keys, index)
+        _one_row_per_column(circled, columns)
+        .groupBy(*keys, "_index")
         .agg(
             F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            population_deviation(value).alias("deviation"),
-            F.array(*[F.covar_pop(value, partner) for partner in partners]).alias("band"),
+            F.avg("_value").alias("mean"),
+            population_deviation("_value").alias("deviation"),
+            band.alias("band"),
         )
     )
-
-    def covariance(a: Column, b: Column) -> Column:
-        band, low, high = F.col("moments.band"), F.least(a, b), F.greatest(a, b)
-        apart = high - low
-        return F.when(apart <= half, band[low][apart]).otherwise(band[high][size - apart])
-
-    places = F.sequence(F.lit(0), F.lit(size - 1))
-    matrix = F.transform(places, lambda a: F.transform(places, lambda b: covariance(a, b)))
-    in_order = F.sort_array(F.collect_list(F.struct(index, "mean", "deviation", "band")))
+    in_order = F.expr("sort_array(collect_list(struct(_index, mean, deviation, band)))")
+    matrix = F.expr(f"""
+        transform(sequence(0, {size - 1}), a -> transform(sequence(0, {size - 1}), b ->
+            IF(abs(a - b) <= {half},
+               moments[least(a, b)].band[abs(a - b)],
+               moments[greatest(a, b)].band[{size} - abs(a - b)])))
+    """)
     return (
         bands.groupBy(*keys)
         .agg(F.max("n").alias("n"), in_order.alias("moments"))
@@ -78,9 +77,8 @@ def correlations_with(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], target: str
 ) -> DataFrame:
     """Per group, the ``correlation`` of each ``column_name`` with ``target`` alone."""
-    value, other = F.col("_value"), F.col(target)
-    deviations = population_deviation(value), population_deviation(other)
-    correlation = _correlation(F.covar_pop(value, other), *deviations)
+    deviations = population_deviation("_value"), population_deviation(target)
+    correlation = _correlation(F.covar_pop("_value", target), *deviations)
     return (
         _one_row_per_column(rows, columns)
         .groupBy(*keys, "_index")
@@ -89,14 +87,13 @@ def correlations_with(
     )
 
 
-def population_deviation(value: Column) -> Column:
+def population_deviation(column: str) -> Column:
     """The standard deviation with divisor n: exactly 0 for a constant, free of rounding noise."""
-    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+    return F.expr(f"IF(min({column}) < max({column}), stddev_pop({column}), 0)")
 
 
 def _one_row_per_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = F.array(*columns).cast("array<double>")
-    return rows.select("*", F.posexplode(values).alias("_index", "_value"))
+    return rows.select("*", F.posexplode(as_array(columns)).alias("_index", "_value"))
 
 
 def _correlation(covariance: Column, deviation_a: Column, deviation_b: Column) -> Column:

@@ -1,21 +1,16 @@
 """Gap filling. A gap is a run of rows whose value is null."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import epoch_hour
 from spotcast.functions.numbers import percent
 from spotcast.operators.series import Series, join_blocks, time_block
 
-
-class _Neighbour(NamedTuple):
-    """The nearest known value on one side of a row, and its row number; both null if none."""
-
-    value: Column
-    row: Column
+# What a fill rule may use: the nearest known values around a row, and their row numbers.
+_NEIGHBOURS = ("before_value", "before_row", "after_value", "after_row")
 
 
 def interpolate(
@@ -32,26 +27,22 @@ def interpolate(
     value if ``fill_leading``, and otherwise stays. ``by_time`` fills an hourly series as if its
     absent hours were there.
     """
-    row = F.col("_row")
-
-    def rule(before: _Neighbour, after: _Neighbour) -> Column:
-        span = after.row - before.row
-        line = before.value + (after.value - before.value) * (row - before.row) / span
-        if max_gap is not None:
-            line = F.when(span <= max_gap + 1, line)
-        return F.coalesce(line, before.value, after.value if fill_leading else F.lit(None))
-
-    return _fill(rows, series, columns, rule, by_time)
+    span = "({after_row} - {before_row})"
+    line = "{before_value} + ({after_value} - {before_value}) * (_row - {before_row}) / " + span
+    if max_gap is not None:
+        line = f"IF({span} <= {max_gap + 1}, {line}, NULL)"
+    leading = "{after_value}" if fill_leading else "NULL"
+    return _fill(rows, series, columns, [line, "{before_value}", leading], by_time)
 
 
 def forward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Carry the last known value over every gap, however long."""
-    return _fill(rows, series, columns, lambda before, after: before.value)
+    return _fill(rows, series, columns, ["{before_value}"])
 
 
 def backward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Fill every gap with the next known value, however far ahead."""
-    return _fill(rows, series, columns, lambda before, after: after.value)
+    return _fill(rows, series, columns, ["{after_value}"])
 
 
 def count_missing(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -78,10 +69,10 @@ def _fill(
     rows: DataFrame,
     series: Series,
     columns: Sequence[str],
-    rule: Callable[[_Neighbour, _Neighbour], Column],
+    rules: Sequence[str],
     by_time: bool = False,
 ) -> DataFrame:
-    """Replace nulls by ``rule`` of their known neighbours. Spark prunes what the rule ignores.
+    """Replace each null by the first rule that gives a value. Spark prunes unused neighbours.
 
     In a long series a row looks within its block first, and else takes the block's own
     neighbours. Both come from one shuffle of the rows, which Spark reuses.
@@ -94,20 +85,20 @@ def _fill(
     numbered = placed.withColumn("_row", place)
     nearest = {}
     for name in columns:
-        for part, known in (("value", F.col(name)), ("row", _row_if_known(name))):
-            latest = F.last(known, ignorenulls=True)
+        for part, known in (("value", f"`{name}`"), ("row", _row_if_known(name))):
+            latest = F.expr(f"last({known}, true)")
             nearest |= {f"_{side}_{part}_{name}": latest.over(frames[side]) for side in frames}
     found = numbered.withColumns(nearest)
     if not short:
         outside = _block_neighbours(numbered, series.keys, columns, by_time)
         found = join_blocks(found, outside, series.keys)
-        found = found.withColumns({name: F.coalesce(name, f"_block{name}") for name in nearest})
 
-    def filled(name: str) -> Column:
-        sides = [_Neighbour(F.col(f"_{s}_value_{name}"), F.col(f"_{s}_row_{name}")) for s in frames]
-        return F.coalesce(name, rule(*sides))
+    def filled(name: str) -> str:
+        source = "`_{0}_{1}`" if short else "coalesce(`_{0}_{1}`, `_block_{0}_{1}`)"
+        neighbours = {part: source.format(part, name) for part in _NEIGHBOURS}
+        return f"coalesce(`{name}`, {', '.join(rules).format(**neighbours)}) AS `{name}`"
 
-    return found.select([filled(c).alias(c) if c in columns else c for c in rows.columns])
+    return found.selectExpr([filled(c) if c in columns else f"`{c}`" for c in rows.columns])
 
 
 def _frames(keys: Sequence[str], order: str, end: int) -> dict[str, WindowSpec]:
@@ -121,8 +112,8 @@ def _frames(keys: Sequence[str], order: str, end: int) -> dict[str, WindowSpec]:
     }
 
 
-def _row_if_known(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.col("_row"))
+def _row_if_known(name: str) -> str:
+    return f"IF(`{name}` IS NULL, NULL, _row)"
 
 
 def _block_neighbours(
@@ -133,11 +124,11 @@ def _block_neighbours(
     offset = F.lit(0) if by_time else F.col("_rows_before")
     edges, neighbours = {}, {}
     # Later blocks see a block's last known value, and earlier blocks its first.
-    for side, edge_row, edge_value in (("before", F.max, F.max_by), ("after", F.min, F.min_by)):
+    for side, extreme in (("before", "max"), ("after", "min")):
         for name in columns:
             row, value = f"_block_{side}_row_{name}", f"_block_{side}_value_{name}"
-            edges[row] = edge_row(_row_if_known(name))
-            edges[value] = edge_value(name, _row_if_known(name))
+            edges[row] = F.expr(f"{extreme}({_row_if_known(name)})")
+            edges[value] = F.expr(f"{extreme}_by(`{name}`, {_row_if_known(name)})")
             neighbours[row] = F.last(F.col(row) + offset, True).over(frames[side]) - offset
             neighbours[value] = F.last(value, True).over(frames[side])
     return (

@@ -30,7 +30,7 @@ def describe(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFra
         quartiles = _quartiles_by_sorting(ranks.values())
     else:
         quartiles = F.array(*map(_exact_quartiles, ranks.values()))
-    moments = F.array(*[_moments(F.col(name).cast("double")) for name in columns])
+    moments = F.array(*map(_moments, columns))
     return (
         rows.groupBy(*series.keys)
         .agg(moments.alias("moments"), quartiles.alias("quartiles"))
@@ -45,7 +45,7 @@ def describe_approximately(rows: DataFrame, keys: Sequence[str], column: str) ->
     quartiles = F.percentile_approx(column, list(QUARTILES.values()), SKETCH_ACCURACY)
     return (
         rows.groupBy(*keys)
-        .agg(_moments(F.col(column)).alias("moments"), quartiles.alias("quartiles"))
+        .agg(_moments(column).alias("moments"), quartiles.alias("quartiles"))
         .select(*keys, *_summary())
         .where(F.col("n") > 0)
     )
@@ -98,17 +98,17 @@ def _named_quartiles() -> list[Column]:
     return [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
 
 
-def _moments(value: Column) -> Column:
-    count, lowest, highest = F.count(value), F.min(value), F.max(value)
+def _moments(column: str) -> Column:
+    value = f"double(`{column}`)"
     # Merging partial deviations leaves rounding noise on a constant column.
-    deviation = F.when(lowest < highest, F.stddev_samp(value)).when(count > 1, 0.0)
-    return F.struct(
-        count.alias("n"),
-        F.avg(value).alias("mean"),
-        deviation.alias("std"),
-        lowest.alias("minimum"),
-        highest.alias("maximum"),
-    )
+    return F.expr(f"""struct(
+        count({value}) AS n,
+        avg({value}) AS mean,
+        CASE WHEN min({value}) < max({value}) THEN stddev_samp({value})
+             WHEN count({value}) > 1 THEN 0 END AS std,
+        min({value}) AS minimum,
+        max({value}) AS maximum
+    )""")
 
 
 def _summary() -> list[Column | str]:

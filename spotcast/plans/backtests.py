@@ -10,6 +10,7 @@ from spotcast.operators.resample import hourly
 from spotcast.operators.series import ZONES
 from spotcast.plans.history import history_features, zone_hours
 from spotcast.plans.live_frames import live_features
+from spotcast.session import run_together
 from spotcast.sources.raw_rows import parse_grid
 from spotcast.sources.tables import read_history, read_live_feeds, read_table
 from spotcast.storage import materialize
@@ -18,8 +19,13 @@ from spotcast.storage import materialize
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and feature, how far live runs' values differ from training's for the same hours."""
     values = F.array(*FEATURES).cast("array<double>")
-    training = history_features(zone_hours(read_history(spark, data_dir)))
-    serving = live_features(read_live_feeds(spark, data_dir))
+    training, serving = run_together(
+        spark,
+        [
+            lambda: history_features(zone_hours(read_history(spark, data_dir))),
+            lambda: live_features(read_live_feeds(spark, data_dir)),
+        ],
+    )
     served = F.col("served")
     trained = F.when(served.isNotNull(), F.col("training")[F.col("index")])
     return (

@@ -1,7 +1,4 @@
-"""The time split and the baselines that any tuned model has to beat.
-
-Without rows to fit on, these queries give no rows.
-"""
+"""The time split and the baselines that any tuned model has to beat."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +12,14 @@ from spotcast.models.ridge import (
     fit_ridge_per_group,
     group_prediction,
 )
-from spotcast.models.scaling import NoFittingRowsError, fit_scaling
+from spotcast.models.scaling import NoFittingRowsError, empty_without_fitting_rows, fit_scaling
 from spotcast.models.splits import Splits
 from spotcast.models.store import load_model, save_model
 from spotcast.models.tracking import log_test_errors
 from spotcast.operators.combine import join_summary, with_totals
 from spotcast.operators.features import training_features
 from spotcast.operators.series import ZONES
-from spotcast.sources.tables import read_features, read_hourly_series, small_table
+from spotcast.sources.tables import double_fields, read_features, read_hourly_series, small_table
 from spotcast.storage import job_folder, write_table
 
 BASELINES = ("mean", "persistence", "ridge")
@@ -32,6 +29,8 @@ BASELINE_PARAMS = {
     "ridge": {"alpha": RIDGE_ALPHA},
 }
 
+_TERMS = "term string, position int, coefficient double, mean double, scale double"
+
 
 def chronological_split(
     spark: SparkSession,
@@ -77,48 +76,44 @@ def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_fitting_rows(
+    f"zone string, ts timestamp, split string, {double_fields([PRICE, *FEATURES])}"
+)
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature rows as z-scores, by the pooled statistics of the fitting period alone."""
     splits = Splits(read_features(spark, data_dir))
-    rows = splits.labelled.select("zone", "ts", "split", PRICE, *FEATURES)
-    try:
-        z_scores = fit_scaling(splits.fitting).z_scores()
-    except NoFittingRowsError:
-        return rows.withColumns({name: F.col(name).cast("double") for name in FEATURES}).limit(0)
-    return rows.withColumns(dict(zip(FEATURES, z_scores, strict=True)))
+    z_scores = dict(zip(FEATURES, fit_scaling(splits.fitting).z_scores(), strict=True))
+    return splits.labelled.withColumns(z_scores).select("zone", "ts", "split", PRICE, *FEATURES)
 
 
+@empty_without_fitting_rows(_TERMS)
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled ridge baseline in full: intercept, and each feature's coefficient and scaling."""
-    schema = "term string, position int, coefficient double, mean double, scale double"
-    model = ridge_of_series(read_hourly_series(spark, data_dir))
-    if model is None:
-        return small_table(spark, [], schema)
+    model = ridge_baseline(read_hourly_series(spark, data_dir))
     scaling = model.scaling
     positions = range(1, len(scaling.features) + 1)
     columns = (scaling.features, positions, model.coefficients, scaling.means, scaling.scales)
     terms = [("intercept", 0, scaling.price_mean, None, None), *zip(*columns, strict=True)]
-    return small_table(spark, terms, schema)
+    return small_table(spark, terms, _TERMS)
 
 
+@empty_without_fitting_rows(
+    "zone string, ts timestamp, price double, pred_price double, residual double"
+)
 def ridge_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge baseline's predictions and residuals over the test period."""
-    features = read_features(spark, data_dir)
-    model = ridge_baseline(features)
-    if model is None:
-        schema = "zone string, ts timestamp, price double, pred_price double, residual double"
-        return small_table(spark, [], schema)
-    return residuals(model, Splits(features).test)
+    splits = Splits(read_features(spark, data_dir))
+    return residuals(fit_ridge(splits.fitting), splits.test)
 
 
+@empty_without_fitting_rows(
+    "zone string, fit_rows bigint, test_rows bigint, intercept double, "
+    "residual_demand_coefficient double, test_mae double, pooled_test_mae double"
+)
 def ridge_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate ridge model for every zone, with its test error beside the pooled model's."""
-    features = read_features(spark, data_dir)
-    splits, pooled = Splits(features), ridge_baseline(features)
-    if pooled is None:
-        test = splits.test.withColumn("pooled", F.lit(None).cast("double"))
-    else:
-        test = pooled.predict(splits.test, "pooled")
+    splits = Splits(read_features(spark, data_dir))
+    test = fit_ridge(splits.fitting).predict(splits.test, "pooled")
     demand_coefficient = F.col("coefficients")[FEATURES.index("residual_demand")]
     return (
         join_summary(test, fit_ridge_per_group(splits.fitting, ZONES.keys), ZONES.keys)
@@ -134,14 +129,13 @@ def ridge_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_fitting_rows(
+    "model string, test_rows bigint, test_mae double, improvement double, position int"
+)
 def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three baselines ranked by pooled test error, with their gain over the training mean."""
-    splits = Splits(read_features(spark, data_dir))
-    try:
-        return leaderboard(baseline_predictions(splits), BASELINES, baseline="mean")
-    except NoFittingRowsError:
-        schema = "model string, test_rows bigint, test_mae double, improvement double, position int"
-        return small_table(spark, [], schema)
+    predictions = baseline_predictions(Splits(read_features(spark, data_dir)))
+    return leaderboard(predictions, BASELINES, baseline="mean")
 
 
 def log_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,6 +145,9 @@ def log_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return logged.drop("logged_at")
 
 
+@empty_without_fitting_rows(
+    "zone string, ts timestamp, pred_before double, pred_after double, feature_list string"
+)
 def model_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -158,15 +155,12 @@ def model_round_trip(
 
     The reloaded model gets its columns in reverse, to show that it orders them by its own list.
     """
-    features = read_features(spark, data_dir)
-    fitted = ridge_baseline(features)
-    if fitted is None:
-        schema = "zone string, ts timestamp, pred_before double, pred_after double"
-        return small_table(spark, [], f"{schema}, feature_list string")
+    splits = Splits(read_features(spark, data_dir))
+    fitted = fit_ridge(splits.fitting)
     model_dir = f"{job_folder(spark, 'model_round_trip', output_dir)}/model"
     save_model(spark, fitted, model_dir)
     loaded = load_model(spark, model_dir)
-    before = fitted.predict(Splits(features).test, "pred_before")
+    before = fitted.predict(splits.test, "pred_before")
     return loaded.predict(before.select(*reversed(before.columns)), "pred_after").select(
         "zone",
         "ts",
@@ -176,17 +170,9 @@ def model_round_trip(
     )
 
 
-def ridge_baseline(features: DataFrame) -> RidgeModel | None:
-    """The ridge model of all rows before the test period, or None if there are none."""
-    try:
-        return fit_ridge(Splits(features).fitting)
-    except NoFittingRowsError:
-        return None
-
-
-def ridge_of_series(hours: DataFrame) -> RidgeModel | None:
-    """``ridge_baseline`` of hourly series. Features only look back, so test hours stay unread."""
-    return ridge_baseline(training_features(Splits(hours).fitting))
+def ridge_baseline(hours: DataFrame) -> RidgeModel:
+    """The ridge model of hourly series. Features only look back, so test hours stay unread."""
+    return fit_ridge(training_features(Splits(hours).fitting))
 
 
 def baseline_predictions(splits: Splits) -> DataFrame:

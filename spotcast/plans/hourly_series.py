@@ -10,6 +10,7 @@ from spotcast.market import MEASURES, PRICE
 from spotcast.operators.features import PRICE_LAGS, add_time_lags, training_features
 from spotcast.operators.fill import backward_fill, count_missing, forward_fill, interpolate
 from spotcast.operators.series import ZONES, look_back
+from spotcast.session import run_together
 from spotcast.sources.snapshots import read_snapshot, write_snapshot
 from spotcast.sources.tables import SCHEMAS, read_hourly_series, read_table
 from spotcast.storage import job_folder, write_table
@@ -24,7 +25,8 @@ def build_training_features(
     hours = read_hourly_series(spark, data_dir)
     folder = job_folder(spark, "build_training_features", output_dir)
     features = write_table(training_features(hours), folder, "feature_table")
-    log.info("%d of %d hourly rows have all features", features.count(), hours.count())
+    counts = run_together(spark, [features.count, hours.count])
+    log.info("%d of %d hourly rows have all features", *counts)
     return features
 
 

@@ -7,7 +7,7 @@ records the run received, and only then meets the others.
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import (
@@ -245,9 +245,10 @@ def scoring_rows(feeds: LiveFeeds, features: Sequence[str] = FEATURES) -> DataFr
     frames = live_features(feeds)
     unknown = [name for name in features if name not in frames.columns]
     optional = [name for name in features if name in (*INPUT_MEASURES, *unknown)]
-    run, ts, as_of = Window.partitionBy("run_id"), F.col("ts"), F.col("as_of")
-    absent = F.array(*[F.when(F.count(name).over(run) == 0, name) for name in optional])
-    zeros = {name: F.when(F.array_contains("absent", name), 0.0) for name in optional}
+    ts, as_of = F.col("ts"), F.col("as_of")
+    empty = [f"IF(count(`{c}`) OVER (PARTITION BY run_id) = 0, '{c}', NULL)" for c in optional]
+    absent = F.expr(f"CAST(array({', '.join(empty)}) AS array<string>)")
+    zeroed = {c: F.expr(f"IF(array_contains(absent, '{c}'), 0, `{c}`)") for c in optional}
     drivers = F.struct(*[F.col(feature).alias(name) for name, feature in MARKET_DRIVERS.items()])
     segments = (
         F.when(ts < as_of, F.lit(["history"]))
@@ -256,9 +257,9 @@ def scoring_rows(feeds: LiveFeeds, features: Sequence[str] = FEATURES) -> DataFr
     )
     rows = materialize(
         frames.withColumns({name: F.lit(None).cast("double") for name in unknown})
-        .withColumns({"absent": absent.cast("array<string>"), "drivers": drivers})
+        .withColumns({"absent": absent, "drivers": drivers})
         .where(ts.between(run_bound("history_start"), run_bound("scoring_end")))
-        .withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
+        .withColumns(zeroed)
         .withColumn("segment", F.explode(segments))
         .selectExpr(
             *("run_id", "zone", "as_of", "segment", "ts", "absent", "drivers"),

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spotcast.functions.numbers import finite
+from spotcast.functions.numbers import with_finite_values
 from spotcast.market import MEASURES
 from spotcast.operators.combine import fits_broadcast
 from spotcast.operators.features import training_features
 from spotcast.session import configure
 from spotcast.storage import materialize
 
+
+def double_fields(names: Iterable[str]) -> str:
+    """The part of a schema that declares these columns as doubles."""
+    return ", ".join(f"{name} double" for name in names)
+
+
 SCHEMAS = {
     "grid_readings": "zone string, feed string, start_time string, end_time string, reading string",
     "weather_observations": (
@@ -26,7 +32,7 @@ SCHEMAS = {
         "line_id bigint, file_name string, map_code string, datetime_utc string, "
         "resolution_code string, price double"
     ),
-    "hourly_snapshots": "zone string, ts timestamp, " + ", ".join(f"{m} double" for m in MEASURES),
+    "hourly_snapshots": f"zone string, ts timestamp, {double_fields(MEASURES)}",
     "fetch_runs": "run_id bigint, zone string, as_of timestamp",
     "grid_responses": (
         "response_id bigint, run_id bigint, dataset_code int, http_status int, body string"
@@ -47,8 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved hourly series, with NaN and infinite measures turned to null."""
-    rows = read_table(spark, data_dir, "hourly_snapshots")
-    return rows.withColumns({name: finite(name) for name in MEASURES})
+    return with_finite_values(read_table(spark, data_dir, "hourly_snapshots"))
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, kind: str = "par
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored Parquet table, or no rows if it has not been written yet."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).parquet()
+    paths = [path] if exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,6 +83,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder; none if it is absent."""
+    file_system, located = hadoop_path(spark, folder)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a manifest or a progress marker."""
     file_system, located = hadoop_path(spark, path)

@@ -8,7 +8,7 @@ from spotcast.operators.features import FEATURE_TABLE, PRICE_LAGS, training_feat
 from spotcast.operators.series import ZONES, latest_rows
 from spotcast.session import run_together
 from spotcast.sources.tables import read_hourly_series
-from spotcast.storage import materialize, read_if_present, read_text, write_table, write_text
+from spotcast.storage import list_names, materialize, read_if_present, write_table, write_text
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -21,13 +21,13 @@ def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
 
     The first load, and each that finds such hours, adds the partition ``features/load_number=<n>``
     and never touches earlier ones. It also keeps every zone's last 168 input rows as ``context``,
-    all that the next load's lags can reach. A load counts only once ``_last_load`` names it, so
+    all that the next load's lags can reach. A load counts only once ``_loads`` lists it, so
     one that stopped midway is simply done again.
     """
     spark = hours.sparkSession
-    marker = f"{output_dir}/_last_load"
-    last_load = int(read_text(spark, marker) or 0)
-    context = read_if_present(spark, f"{output_dir}/context/{last_load}", hours.schema)
+    last_load = max(map(int, list_names(spark, f"{output_dir}/_loads")), default=0)
+    # Loads take turns on two contexts, so a load never overwrites the one that it started from.
+    context = read_if_present(spark, f"{output_dir}/context/{last_load % 2}", hours.schema)
 
     seen = context.groupBy("zone").agg(F.max("ts").alias("seen_until"))
     arrived = (
@@ -45,9 +45,9 @@ def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
             spark,
             [
                 lambda: write_table(features, f"{output_dir}/features", f"load_number={last_load}"),
-                lambda: write_table(tails, f"{output_dir}/context", str(last_load)),
+                lambda: write_table(tails, f"{output_dir}/context", str(last_load % 2)),
             ],
         )
-        write_text(spark, marker, str(last_load))
+        write_text(spark, f"{output_dir}/_loads/{last_load}", "")
 
     return read_if_present(spark, f"{output_dir}/features", f"{FEATURE_TABLE}, load_number int")

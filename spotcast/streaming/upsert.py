@@ -14,7 +14,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spotcast.session import configure
 from spotcast.sources.tables import SCHEMAS
-from spotcast.storage import exists, materialize, read_if_present, replace_partitions, write_table
+from spotcast.storage import (
+    exists,
+    materialize,
+    read_if_present,
+    replace_partitions,
+    write_table,
+    write_text,
+)
 
 FILES_PER_BATCH = 1000
 
@@ -57,16 +64,16 @@ class MergedTable:
     def upsert(self, updates: DataFrame, folder: str, batch_id: int) -> None:
         """Merge one batch in. Repeating the latest batch, after a stop at any point, is harmless.
 
-        The merged partitions are first written aside under the batch's id and only then copied
-        over the table's. A repeat that finds them complete copies them again and merges nothing.
+        The merged partitions are first written aside, marked with the batch's id, and only then
+        copied over the table's. A repeat that finds its mark copies again and merges nothing.
         """
         spark = updates.sparkSession
-        path, pending = f"{folder}/{self.name}", f"_{self.name}_pending"
-        batch_path = f"{folder}/{pending}/batch_id={batch_id}"
-        if not (exists(spark, batch_path) and exists(spark, f"{folder}/{pending}/_SUCCESS")):
-            merged = self._merged(self._read(spark, path), updates)
-            write_table(merged.withColumn("batch_id", F.lit(batch_id)), folder, pending, "batch_id")
-        merged = read_if_present(spark, batch_path, self.schema)
+        path, pending = f"{folder}/{self.name}", f"{self.name}_pending"
+        marker = f"{folder}/{pending}/_batch_{batch_id}"
+        if not exists(spark, marker):
+            write_table(self._merged(self._read(spark, path), updates), folder, pending)
+            write_text(spark, marker, "")
+        merged = spark.read.schema(self.schema).parquet(f"{folder}/{pending}")
         replace_partitions(merged.withColumn("part", self.partition()), path, "part")
 
     def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:

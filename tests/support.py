@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -47,6 +49,15 @@ def land_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def run_ahead[K](keys: Iterable[K], job: Callable[[K], DataFrame]) -> dict[K, Future[pa.Table]]:
+    """Run a job per key side by side, since small jobs mostly wait, and return when all are done.
+
+    A job's error is raised only in the test that asks for its ``result()``.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(lambda key: job(key).toArrow(), key) for key in keys}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:

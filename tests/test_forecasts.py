@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from spotcast.market import MARKET_DRIVERS
 from spotcast.models.store import ModelNotFoundError, save_model
 from spotcast.plans import forecasts, live_frames, reports
-from spotcast.plans.baselines import ridge_of_series
+from spotcast.plans.baselines import ridge_baseline
 from spotcast.plans.history_sql import HISTORY_FEATURES
 from spotcast.plans.live_frames_sql import SERVING_FEATURES
 from spotcast.sources.tables import read_hourly_series, read_live_feeds
@@ -31,7 +32,7 @@ def expected(odd_dir):
 @pytest.fixture(scope="module")
 def ridge(spark, odd_dir):
     """The ridge baseline."""
-    return ridge_of_series(read_hourly_series(spark, odd_dir))
+    return ridge_baseline(read_hourly_series(spark, odd_dir))
 
 
 def published(folder: Path) -> dict[int, dict]:
@@ -108,6 +109,13 @@ def test_a_rerun_replaces_documents_except_those_of_failed_runs(spark, odd_dir,
     assert [run for run in after if after[run] == before[run]] == [RUN]
 
 
+def test_the_daily_job_can_take_one_date_s_runs(spark, odd_dir, expected, ridge, tmp_path):
+    save_model(spark, ridge, str(tmp_path))
+    found = forecasts.daily_forecast(spark, odd_dir, model_dir=str(tmp_path), run_date="2025-10-26")
+    found = found.drop(*MARKET_DRIVERS)
+    assert_same_rows(found, expected.loc[expected.run_date == date(2025, 10, 26), found.columns])
+
+
 def test_the_daily_job_follows_official_prices(spark):
     folder = data_dir("sf0.01")
     found = as_pandas(forecasts.daily_forecast(spark, folder))

@@ -18,7 +18,7 @@ from spotcast.models.evaluation import mean_absolute_error, pair_at_random, perm
 from spotcast.models.kernel import KernelParams, fit_kernels
 from spotcast.models.ridge import fit_ridge
 from spotcast.models.store import ModelNotFoundError, load_model, save_model
-from spotcast.models.tuning import best_rounds, judge_trials, search_trees
+from spotcast.models.tuning import best_rounds, cut_trials, search_trees
 from spotcast.storage import materialize, read_text, write_text
 from tests.support import as_pandas, assert_same_rows
 
@@ -156,7 +156,7 @@ def test_best_rounds_prefer_the_earliest():
 def test_trials_stall_or_fall_behind_the_median_of_complete_ones():
     startup = [[9, 8, 7, 6], [9, 9, 9, 1], [9, 7, 6, 5], [9, 6, 5, 4], [9, 5, 4, 3]]
     curves = [*startup, [10, 1, 1, 1], [9, 7, 8, 1], [1, 1.5, 0.5, 20], [1]]
-    trials = judge_trials([replace(PARAMS, rounds=4)] * 9, curves, patience=2, prune=True)
+    trials = cut_trials([replace(PARAMS, rounds=4)] * 9, curves, patience=2, prune=True)
     assert [len(trial.curve) for trial in trials] == [4, 3, 4, 4, 4, 1, 3, 4, 1]
     assert [trial.state for trial in trials[5:]] == ["pruned", "pruned", "complete", "running"]
     assert (trials[4].medians, trials[7].medians) == ([None] * 4, [9, 7, 6, 4.5])
@@ -172,4 +172,4 @@ def test_growing_horizons_give_the_outcome_of_full_fits(spark, seed, prune):
     booster = SimpleNamespace(
         spark=spark, learning_curve=lambda params: curves[params.min_leaf_rows][: params.rounds]
     )
-    assert search_trees(booster, candidates, 3, prune) == judge_trials(candidates, curves, 3, prune)
+    assert search_trees(booster, candidates, 3, prune) == cut_trials(candidates, curves, 3, prune)

@@ -23,7 +23,7 @@ from spotcast.plans import (
 )
 from spotcast.session import run_together
 from spotcast.sources.tables import read_hourly_series
-from tests.support import land_tables
+from tests.support import land_tables, run_ahead
 
 
 def plan_of(rows, capsys) -> str:
@@ -91,30 +91,37 @@ def test_a_dominant_zone_is_spread_over_the_tasks(spark, sample_dir, operator):
     assert placed.task.value_counts(normalize=True).max() < 0.3
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        audits.stage_row_counts,
-        audits.validate_raw_files,
-        hourly_series.snapshot_round_trip,
-        exploration.price_exploration_report,
-        baselines.standardize_features,
-        baselines.ridge_coefficients,
-        baselines.ridge_test_predictions,
-        baselines.ridge_per_zone,
-        baselines.log_run_metrics,
-        baselines.model_round_trip,
-        live_frames.build_inference_frame,
-        live_frames.scoring_input,
-        forecasts.forecast_backfill,
-        forecasts.publish_forecast_documents,
-        forecasts.raw_files_to_forecast,
-        reports.forecast_report,
-        reports.residual_density,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, land_tables(tmp_path)).count() == 0
+FITTING_OR_WRITING = [
+    audits.stage_row_counts,
+    audits.validate_raw_files,
+    hourly_series.snapshot_round_trip,
+    exploration.price_exploration_report,
+    baselines.standardize_features,
+    baselines.ridge_coefficients,
+    baselines.ridge_test_predictions,
+    baselines.ridge_per_zone,
+    baselines.log_run_metrics,
+    baselines.model_round_trip,
+    live_frames.build_inference_frame,
+    live_frames.scoring_input,
+    forecasts.forecast_backfill,
+    forecasts.publish_forecast_documents,
+    forecasts.raw_files_to_forecast,
+    reports.forecast_report,
+    reports.residual_density,
+]
+
+
+@pytest.fixture(scope="module")
+def from_empty_tables(spark, tmp_path_factory):
+    """The results of queries that fit or write something, when all tables are empty."""
+    folder = land_tables(tmp_path_factory.mktemp("empty"))
+    return run_ahead(FITTING_OR_WRITING, lambda query: query(spark, folder))
+
+
+@pytest.mark.parametrize("query", FITTING_OR_WRITING)
+def test_empty_tables_give_no_rows(from_empty_tables, query):
+    assert from_empty_tables[query].result().num_rows == 0
 
 
 def test_a_cluster_must_name_its_shared_folder():
