@@ -82,8 +82,9 @@ def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature rows as z-scores, by the pooled statistics of the fitting period alone."""
     splits = Splits(read_features(spark, data_dir))
-    z_scores = dict(zip(FEATURES, fit_scaling(splits.fitting).z_scores(), strict=True))
-    return splits.labelled.withColumns(z_scores).select("zone", "ts", "split", PRICE, *FEATURES)
+    z_scores = zip(FEATURES, fit_scaling(splits.fitting).z_scores(), strict=True)
+    standardised = [f"{z_score} AS {name}" for name, z_score in z_scores]
+    return splits.labelled.selectExpr("zone", "ts", "split", PRICE, *standardised)
 
 
 @empty_without_fitting_rows(_TERMS)
