@@ -59,8 +59,9 @@ def replace_partitions(rows: DataFrame, path: str, column: str, kind: str = "par
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored Parquet table, or no rows if it has not been written yet."""
-    paths = [path] if exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths)
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

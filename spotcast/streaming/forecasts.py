@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spotcast.functions.clock import local_date
 from spotcast.models.store import load_model
-from spotcast.operators.combine import keep_last
+from spotcast.operators.combine import keep_last, stack
 from spotcast.plans.forecasts import score_runs
 from spotcast.plans.live_frames import quoted_hours
 from spotcast.plans.reports import faulty_documents, past_entries, timelines
@@ -65,9 +65,9 @@ def stream_daily_forecast(
     model = load_model(spark, model_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        quoted = quoted_hours(batch, feeds.for_runs(batch).price_quotes)
-        newest = keep_last(batch.join(quoted, "run_id", "left_semi"), ["zone"], ["as_of", "run_id"])
-        scored = score_runs(feeds.for_runs(materialize(newest)), model)
+        stored = CURRENT_FORECASTS.read(spark, output_dir)
+        newer = materialize(_new_current_runs(feeds.for_runs(batch), stored))
+        scored = stored.limit(0) if newer.isEmpty() else score_runs(feeds.for_runs(newer), model)
         CURRENT_FORECASTS.upsert(scored, output_dir, batch_id)
 
     run_to_end(landing.stream(spark, "fetch_runs"), output_dir, process)
@@ -87,6 +87,15 @@ def stream_accuracy_monitor(spark: SparkSession, landing: Landing, output_dir: s
     return stored.selectExpr("zone", "day", "documents", "entries", "total_error / entries AS mae")
 
 
+def _new_current_runs(arriving: LiveFeeds, stored: DataFrame) -> DataFrame:
+    """Per zone, the newest arriving run that has prices, unless the stored run is as new."""
+    quoted = quoted_hours(arriving.runs, arriving.price_quotes)
+    priced = arriving.runs.join(quoted, "run_id", "left_semi")
+    current = stored.select(*priced.columns, F.lit(True).alias("is_stored")).distinct()
+    newest = keep_last(stack([priced, current]), ["zone"], ["as_of", "run_id", "is_stored"])
+    return newest.where(F.col("is_stored").isNull())
+
+
 def _follow_documents(
     spark: SparkSession,
     landing: Landing,
