@@ -90,13 +90,8 @@ def join_summary(
     adaptive execution splits whatever is still skewed.
     """
     summary = materialize(summary)
-    if fits_broadcast(summary):
+    if summary.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(summary), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a table of narrow rows, and tell whether every executor can hold it."""
-    return rows.count() <= MAX_BROADCAST_ROWS

@@ -5,17 +5,17 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spotcast.functions.numbers import with_finite_values
 from spotcast.market import MEASURES
-from spotcast.operators.combine import fits_broadcast
 from spotcast.operators.features import training_features
 from spotcast.session import configure
 from spotcast.storage import materialize
 
+MAX_LISTED_RUNS = 1000
+
 
 def double_fields(names: Iterable[str]) -> str:
     """The part of a schema that declares these columns as doubles."""
@@ -93,15 +93,18 @@ class LiveFeeds:
     price_quotes: DataFrame
 
     def for_runs(self, runs: DataFrame) -> "LiveFeeds":
-        """Only the given runs. Other runs' answers are dropped before anything is parsed."""
+        """Only the given runs. Other runs' answers are dropped before anything is parsed.
+
+        A few runs become a filter that lets the scan skip files; many are matched by a join.
+        """
         ids = runs.select("run_id")
-        if fits_broadcast(ids):
-            ids = F.broadcast(ids)
         answers = (self.grid_responses, self.weather_forecasts, self.price_quotes)
-        return LiveFeeds(
-            runs.select("run_id", "zone", "as_of"),
-            *[rows.join(ids, "run_id", "left_semi") for rows in answers],
-        )
+        listed = [str(run_id) for [run_id] in ids.take(MAX_LISTED_RUNS + 1)]
+        if len(listed) <= MAX_LISTED_RUNS:
+            own = [rows.where(f"run_id IN ({', '.join(listed) or 'NULL'})") for rows in answers]
+        else:
+            own = [rows.join(ids, "run_id", "left_semi") for rows in answers]
+        return LiveFeeds(runs.select("run_id", "zone", "as_of"), *own)
 
 
 def read_live_feeds(spark: SparkSession, data_dir: str) -> LiveFeeds:

@@ -4,6 +4,7 @@ import pytest
 
 from spotcast.operators import combine, quantiles, series
 from spotcast.session import build_session
+from spotcast.sources import tables
 from tests.odd_tables import land_odd_tables
 from tests.support import data_dir
 
@@ -41,6 +42,7 @@ def huge_data(monkeypatch):
     monkeypatch.setattr(series, "MAX_SHORT_ROWS", 0)
     monkeypatch.setattr(series, "CHUNK_ROWS", 200)
     monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(tables, "MAX_LISTED_RUNS", 0)
     monkeypatch.setattr(quantiles, "MAX_EXACT_VALUES", 100)
 
 

@@ -22,8 +22,8 @@ from spotcast.plans import (
     searches,
 )
 from spotcast.session import run_together
-from spotcast.sources.tables import read_hourly_series
-from tests.support import land_tables, run_ahead
+from spotcast.sources.tables import read_hourly_series, read_live_feeds
+from tests.support import assert_same_rows, land_tables, run_ahead
 
 
 def plan_of(rows, capsys) -> str:
@@ -63,6 +63,18 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "ReadSchema: struct<zone:string,ts:timestamp,price:double>" in plan
 
 
+def test_choosing_runs_keeps_exactly_their_answers(spark, sample_dir, either_size):
+    feeds = read_live_feeds(spark, sample_dir)
+    for chosen in (F.col("run_id") % 2 == 1, F.lit(False)):
+        quotes = feeds.for_runs(feeds.runs.where(chosen)).price_quotes
+        assert_same_rows(quotes.drop("price"), feeds.price_quotes.where(chosen).drop("price"))
+
+
+def test_a_few_chosen_runs_reach_the_scan(spark, sample_dir, capsys):
+    feeds = read_live_feeds(spark, sample_dir)
+    assert "In(run_id," in plan_of(feeds.for_runs(feeds.runs).grid_responses, capsys)
+
+
 def test_filling_long_series_shuffles_their_rows_once(spark, sample_dir, huge_data, capsys):
     filled = hourly_series.fill_hourly_gaps(spark, sample_dir)
     filled.collect()
