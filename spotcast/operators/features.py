@@ -68,4 +68,8 @@ def add_time_lags(rows: DataFrame, series: Series, column: str, hours: Sequence[
         frames = {n: window.rangeBetween(-n * HOUR_MICROS, -n * HOUR_MICROS) for n in hours}
         return {f"{column}_lag_{n}h": F.first(column).over(frame) for n, frame in frames.items()}
 
-    return look_back_in_time(rows, series, max(hours), lags)
+    series = series.measured(rows)
+    # Rows at different offsets from the full hour never meet, which splits a dense series further.
+    phased = rows.withColumn("_phase", F.pmod(F.unix_micros("ts"), F.lit(HOUR_MICROS)))
+    parts = series if series.short else series.split_by("_phase")
+    return look_back_in_time(phased, parts, max(hours), lags).drop("_phase")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spotcast.functions.clock import epoch_hour
 from spotcast.functions.numbers import percent
-from spotcast.operators.series import Series, join_blocks, time_block
+from spotcast.operators.series import Series, join_blocks
 
 # What a fill rule may use: the nearest known values around a row, and their row numbers.
 _NEIGHBOURS = ("before_value", "before_row", "after_value", "after_row")
@@ -77,10 +77,11 @@ def _fill(
     In a long series a row looks within its block first, and else takes the block's own
     neighbours. Both come from one shuffle of the rows, which Spark reuses.
     """
-    short = series.measured(rows).short
+    series = series.measured(rows)
+    short = series.short
     pieces = series.keys if short else (*series.keys, "_block")
     frames = _frames(pieces, "ts", Window.currentRow)
-    placed = rows if short else rows.withColumn("_block", time_block())
+    placed = rows if short else rows.withColumn("_block", series.block())
     place = epoch_hour("ts") if by_time else F.row_number().over(frames["before"])
     numbered = placed.withColumn("_row", place)
     nearest = {}

@@ -1,18 +1,19 @@
 """Order-dependent work on time series, without ever sending a long series to one task.
 
-Operators first measure the longest series. If all are short, each is one window and the work is
-a single shuffle. Otherwise series are cut into week-long blocks that stay spread over many tasks,
-and only one summary row per block, 53 a year however dense the data, is ordered per series. Both
+Operators first measure the series. If all are short, each is one window and the work is a single
+shuffle. Otherwise series are cut into blocks of a week, or less where a series is very dense. The
+blocks stay spread over many tasks, and only one summary row per block is ordered per series. Both
 ways give the same rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotcast.functions.clock import epoch_hour
+from spotcast.functions.clock import HOUR_MICROS, epoch_hour
 
 # Almost six years of hours.
 MAX_SHORT_ROWS = 50_000
@@ -31,13 +32,32 @@ class Series:
 
     keys: tuple[str, ...]
     short: bool | None = None
+    block_micros: int = BLOCK_HOURS * HOUR_MICROS
 
     def measured(self, rows: DataFrame, size: Column | None = None) -> "Series":
         """These series with ``short`` settled, by their row counts or the aggregate ``size``."""
         if self.short is not None:
             return self
-        sizes = rows.groupBy(*self.keys).agg((F.count("*") if size is None else size).alias("size"))
-        return replace(self, short=sizes.where(F.col("size") > MAX_SHORT_ROWS).isEmpty())
+        size = F.count("*") if size is None else size
+        span = F.expr("unix_micros(max(ts)) - unix_micros(min(ts)) + 1 AS span")
+        densest = (
+            rows.groupBy(*self.keys)
+            .agg(size.alias("size"), span)
+            .where(f"size > {MAX_SHORT_ROWS}")
+            .selectExpr("span / size AS micros_per_row")
+            .orderBy("micros_per_row")
+            .first()
+        )
+        if densest is None:
+            return replace(self, short=True)
+        # Even in the densest series, a block should hold no more than a chunk.
+        length = math.ceil(densest.micros_per_row * CHUNK_ROWS)
+        return replace(self, short=False, block_micros=min(self.block_micros, length))
+
+    def block(self) -> Column:
+        """The number of the block that holds a row's ``ts``."""
+        # Were it nullable, a join on it would filter one side only, and defeat shuffle reuse.
+        return F.expr(f"coalesce(unix_micros(ts) div {self.block_micros}, 0)")
 
     def split_by(self, *columns: str) -> "Series":
         """The parts of these series that agree in further columns."""
@@ -48,12 +68,6 @@ ZONES = Series(("zone",))
 ZONE_FEEDS = Series(("zone", "feed"))
 
 
-def time_block() -> Column:
-    """The number of the block that holds a row's ``ts``."""
-    # Were it nullable, a join on it would filter one side only, and defeat shuffle reuse.
-    return F.coalesce(F.floor(epoch_hour("ts") / BLOCK_HOURS), F.lit(0))
-
-
 def join_blocks(blocked: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach to each row the summary of its ``_block``. Only summaries are held in memory."""
     return blocked.join(summary.hint("shuffle_hash"), [*keys, "_block"])
@@ -68,7 +82,8 @@ def look_back(
     are packed into chunks of even size, and each chunk borrows the blocks that hold the ``reach``
     rows before it.
     """
-    if series.measured(rows).short:
+    series = series.measured(rows)
+    if series.short:
         return rows.withColumns(derive(Window.partitionBy(*series.keys).orderBy("ts")))
 
     def chunk_of(position: Column) -> Column:
@@ -76,7 +91,7 @@ def look_back(
 
     start, end = F.col("_rows_before"), F.col("_rows_before") + F.col("_rows")
     own_and_borrowers = F.array(chunk_of(start), chunk_of(end), chunk_of(end + reach - 1))
-    blocked = rows.withColumn("_block", time_block())
+    blocked = rows.withColumn("_block", series.block())
     routes = _block_offsets(blocked, series.keys).select(
         *series.keys,
         "_block",
@@ -139,11 +154,12 @@ def number_rows(
 
 def latest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """The last ``count`` rows of each series, with ``recency`` 1 for the latest."""
-    if series.measured(rows).short:
+    series = series.measured(rows)
+    if series.short:
         newest_first = Window.partitionBy(*series.keys).orderBy(F.desc("ts"))
         numbered = rows.withColumn("recency", F.row_number().over(newest_first))
         return numbered.where(F.col("recency") <= count)
-    latest = number_rows(rows, series.keys, -time_block(), [F.desc("ts")], "recency", count)
+    latest = number_rows(rows, series.keys, -series.block(), [F.desc("ts")], "recency", count)
     return latest.withColumn("recency", F.col("recency").cast("int"))
 
 

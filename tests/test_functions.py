@@ -1,5 +1,8 @@
 """Times, numbers and JSON. The malformed text in these cases is made up for the tests."""
 
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from spotcast.functions import clock, numbers
@@ -145,3 +148,30 @@ def test_json_bodies_must_be_wholly_valid_but_records_fail_alone(spark):
         *[(body, False, None) for body in unreadable],
         *[(body, True, values) for body, values in readable.items()],
     ]
+
+
+def test_damaged_json_is_read_as_python_reads_it(spark):
+    def expected(body):
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return False, None
+        if not isinstance(document, dict) or not isinstance(document.get("data"), list):
+            return isinstance(document, dict), None
+        values = [item.get("v") if isinstance(item, dict) else None for item in document["data"]]
+        return True, [value if type(value) in (int, float) else None for value in values]
+
+    sound = '{"data": [{"t": "a", "v": 1.5}, {"v": -20, "w": [1, {}]}, {"v": null}], "n": {"k": 3}}'
+    draw, bodies = random.Random(1), {sound[:end] for end in range(len(sound) + 1)}
+    while len(bodies) < 5000:
+        body = sound
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(body))
+            piece = draw.choice(["", *'{}[]",:0.e- \\\n', "true", "[]", '"x"'])
+            body = body[:place] + piece + body[place + draw.choice([0, 1, 1, 3, 9]) :]
+        bodies.add(body)
+
+    rows = small_table(spark, [[body] for body in bodies], "body string").repartition(4)
+    decoded = with_record_arrays(rows, F.col("body"), ["data"], "t: string, v: double")
+    found = rows_of(decoded.select("body", "readable", "data.v"))
+    assert [row for row in found if row[1:] != expected(row[0])] == []

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotcast import cli, storage
-from spotcast.operators.features import training_features
+from spotcast.operators.features import add_time_lags, training_features
 from spotcast.operators.fill import interpolate
 from spotcast.operators.series import ZONES
 from spotcast.plans import (
@@ -87,16 +87,22 @@ def test_no_filter_repeats_the_parsing_of_bodies(spark, sample_dir, capsys, quer
     assert not [text for text in conditions if "from_json" in text or "RLIKE" in text]
 
 
+@pytest.mark.parametrize("seconds_apart", [600, 0.5])
 @pytest.mark.parametrize(
-    "operator", [training_features, lambda hours: interpolate(hours, ZONES, ["price"])]
+    "operator",
+    [
+        training_features,
+        lambda hours: interpolate(hours, ZONES, ["price"]),
+        lambda hours: add_time_lags(hours, ZONES, "price", [24]),
+    ],
 )
-def test_a_dominant_zone_is_spread_over_the_tasks(spark, sample_dir, operator):
+def test_a_dominant_zone_is_spread_over_the_tasks(spark, sample_dir, operator, seconds_apart):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     measures = read_hourly_series(session, sample_dir).columns[2:]
     hours = session.range(120_000).select(
         F.lit("hot").alias("zone"),
-        F.timestamp_seconds(F.col("id") * 600).alias("ts"),
+        F.timestamp_seconds(F.col("id") * seconds_apart).alias("ts"),
         *[F.when(F.col("id") % 999 > 0, F.sin("id")).alias(name) for name in measures],
     )
     placed = operator(hours).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
