@@ -34,6 +34,8 @@ _JOB_MODULES = (
     *(feeds, forecast_streams, features),
 )
 
+_OPTION_KINDS = {int: {"type": int}, bool: {"action": "store_true"}, Sequence[str]: {"nargs": "+"}}
+
 # Parameters that are tables are given on the command line as the folder that holds them.
 _FROM_FOLDER = {
     "landing": lambda spark, folder: Landing(folder),
@@ -83,8 +85,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
             required = parameter.default is inspect.Parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=int if parameter.annotation is int else str,
-                nargs="+" if parameter.annotation == Sequence[str] else None,
+                **_OPTION_KINDS.get(parameter.annotation, {}),
                 required=required,
                 default=parameter.default,
                 help=None if required else "default: %(default)s",

@@ -73,6 +73,22 @@ def test_backfill_redoes_only_unfinished_dates(
     assert_same_rows(found, expected[found.columns])
 
 
+def test_backfill_repeats_a_date_that_stopped_before_it_was_listed(
+    spark, odd_dir, expected, ridge, tmp_path, monkeypatch
+):
+    def stop(runs, scored):
+        raise InterruptedError
+
+    feeds = read_live_feeds(spark, odd_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(forecasts, "_run_statuses", stop)
+        forecasts.backfill_runs(feeds, ridge, str(tmp_path), dates_per_step=1)
+    assert len(list(tmp_path.glob("forecasts/run_date=*"))) == 1
+    two_steps = expected.run_date.nunique() - 1
+    found = forecasts.backfill_runs(feeds, ridge, str(tmp_path), dates_per_step=two_steps)
+    assert_same_rows(found, expected[found.columns])
+
+
 def test_documents_are_ordered_by_instant_and_keep_nulls(spark, odd_dir, expected, tmp_path):
     found = forecasts.publish_forecast_documents(spark, odd_dir, str(tmp_path))
     served = as_pandas(run_sql(SERVING_FEATURES, odd_dir)).assign(segment="forecast")
