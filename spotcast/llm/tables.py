@@ -1,6 +1,7 @@
 """The corpus tables and their schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotcast.session import configure
 
@@ -16,3 +17,9 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, read with its declared schema."""
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def document_key() -> Column:
+    """What identifies and orders documents even where ids repeat; null ids sort last."""
+    nameless = F.col("doc_id").isNull().alias("nameless")
+    return F.struct(nameless, "doc_id", F.xxhash64("text").alias("text_hash"))
