@@ -79,7 +79,7 @@ def fit_line_model(
     sample = docs.select("doc_id", "text").join(
         F.broadcast(draw(agreed, sample_documents, "doc_id")), "doc_id"
     )
-    label = F.when(F.col("quality") == 1, CONTENT).otherwise(BOILERPLATE)
+    label = F.when(F.col("quality") == 1, CONTENT).otherwise(BOILERPLATE).alias("label")
     runs = map_slices(sample.select("text", label), _runs, "label int, features array<double>")
     drawn = draw(runs.distinct(), 2 * sample_documents, "label", "features").toArrow()
 

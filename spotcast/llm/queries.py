@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcast.llm import bpe
+from spotcast.llm.chat import parse_turns, with_loss_text
 from spotcast.llm.decontamination import mark_contamination
+from spotcast.llm.html_extraction import extract_main_text
+from spotcast.llm.jaccard_join import near_duplicate_classes
 from spotcast.llm.licenses import fit_license_model, scan_licenses
+from spotcast.llm.line_dedup import remove_duplicate_lines
 from spotcast.llm.quality import assess_quality, fit_line_model
 from spotcast.llm.tables import read_corpus_table
 from spotcast.llm.token_records import read_token_records, write_token_records
 from spotcast.llm.vocabulary import word_vocabulary
+from spotcast.llm.warc import scan_archives, write_archives
 from spotcast.storage import job_folder
 
 END_OF_DOCUMENT = 1
@@ -42,6 +47,20 @@ def token_record_round_trip(
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it links with."""
+    return near_duplicate_classes(_texts(spark, data_dir))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and describe each as read back. A damaged range would give its own row."""
+    folder = job_folder(spark, "warc", output_dir)
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    return scan_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "gap_reason"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     vocabulary = word_vocabulary()
@@ -54,6 +73,27 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Counts and digests of the turns and the masked text that formatted conversations hold."""
+    turns = F.col("turns")
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    parsed = with_loss_text(conversations).withColumn("turns", parse_turns(F.col("formatted")))
+    return parsed.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -67,6 +107,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
+    return remove_duplicate_lines(_texts(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, with the line labeller fitted on ``labels``."""
     docs = _texts(spark, data_dir)
