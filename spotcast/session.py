@@ -4,17 +4,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 10
 
-# The feeds compress some twentyfold. So even a small file is worth splitting, and file sizes prove
-# nothing about what is safe to broadcast: only sizes measured at run time may decide that.
-_DEFAULT_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -32,6 +26,11 @@ def build_session(
             # One job's stages outnumber the default cache of generated classes.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The feeds compress some twentyfold. So even a small file is worth splitting, and only
+            # sizes measured at run time show what is safe to broadcast.
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
             **(settings or {}),
         }
     )
@@ -43,19 +42,23 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare any session for the library; every reader calls this.
 
-    The clock functions need a UTC session. The other settings are only defaults, and give way to
-    whatever the session already sets.
+    The clock functions need a UTC session. A local session that sets no number of shuffle
+    partitions gets one per core. Nothing else is changed.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(_DEFAULT_SETTINGS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks before a step that multiplies them.
+
+    The number is stated, since adaptive execution would merge partitions that still look small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS)), *keys)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -101,6 +101,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file aside and rename it into place, so that it is never half written."""
+    write_text(spark, f"{path}.next", text)
+    hadoop, gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    file_system, target = hadoop_path(spark, path)
+    target = file_system.makeQualified(target)
+    options = gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(target.suffix(".next"), target, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if it is absent."""
     file_system, located = hadoop_path(spark, path)
