@@ -10,6 +10,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+# Group 1 is a string that is a member's value or name, group 2 the quote of any other string.
+_STRINGS = rf'(:\s*+"{_STRING_REST}|"{_STRING_REST}(?=\s*+:))|("){_STRING_REST}'
 
 
 def with_record_arrays(
@@ -25,13 +28,12 @@ def with_record_arrays(
     way, on which each element is decoded by itself.
     """
     record = f"struct<{record_fields}>"
-    fields = ", ".join(f"{name}: array<{record}>" for name in arrays)
-    schema = f"content array<struct<{fields}>>, sealed boolean, fault string"
+    fields = [f"{name}: array<{record}>" for name in arrays]
     typed = F.col("_typed")
-    content = F.get(typed["content"], 0)
-    fits = _is_one_value(typed) & content.isNotNull()
+    content, fits = F.get(typed["content"], 1), _is_one_object(typed)
     return (
-        rows.withColumn("_typed", F.from_json(_seal(text), schema, _STRICT))
+        rows.withColumn("_seal", F.md5(text))
+        .withColumn("_typed", _parse_sealed(text, fields))
         .withColumn("readable", F.coalesce(fits | _is_object(text), F.lit(False)))
         .withColumns(
             {
@@ -41,24 +43,34 @@ def with_record_arrays(
                 for name in arrays
             }
         )
-        .drop("_typed")
+        .drop("_typed", "_seal")
     )
 
 
-def _seal(text: Column) -> Column:
-    """Wrap the text in more JSON. Spark's parsers would otherwise ignore trailing rubbish."""
-    return F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}'))
+def _parse_sealed(text: Column, fields: Sequence[str]) -> Column:
+    """Parse the text as the middle of an array. Spark would otherwise ignore trailing rubbish.
+
+    Its two neighbours hold the text's own digest, which the text cannot contain. So one that
+    closes the array, or opens another, is never found between them.
+    """
+    seal = F.concat(F.lit('{"_seal":"'), "_seal", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"content":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    element = ", ".join(["_seal: string", *fields])
+    return F.from_json(wrapped, f"content array<struct<{element}>>, fault string", _STRICT)
 
 
-def _is_one_value(parsed: Column) -> Column:
-    return parsed["fault"].isNull() & parsed["sealed"] & (F.size(parsed["content"]) == 1)
+def _is_one_object(parsed: Column) -> Column:
+    first, middle, last = (F.get(parsed["content"], index) for index in range(3))
+    sealed = (first["_seal"] == F.col("_seal")) & (last["_seal"] == F.col("_seal"))
+    return parsed["fault"].isNull() & sealed & middle.isNotNull()
 
 
 def _is_object(text: Column) -> Column:
-    schema = "content array<string>, sealed boolean, fault string"
-    return text.rlike(r"\A\s*\{") & _is_one_value(F.from_json(_seal(text), schema, _STRICT))
+    return text.rlike(r"\A\s*\{") & F.exists(F.array(_parse_sealed(text, [])), _is_one_object)
 
 
 def _decode_each(text: Column, name: str, record: str) -> Column:
-    elements = F.from_json(text, f"{name} array<string>", _STRICT)[name]
+    # Strings in arrays are emptied first, or one that holds JSON would pass for an object.
+    plain = F.regexp_replace(text, _STRINGS, "$1$2$2")
+    elements = F.from_json(plain, f"{name} array<string>", _STRICT)[name]
     return F.transform(elements, lambda element: F.from_json(element, record, _STRICT))

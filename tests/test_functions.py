@@ -132,11 +132,17 @@ def test_json_bodies_must_be_wholly_valid_but_records_fail_alone(spark):
         '{"data": [{"v": NaN}]}',
         '{"data": [{"v": 1},]}',
         "{'data': []}",
+        '{"data": [{"v": 1}]}],"x":[1',
+        '{"data": [{"v": 1}]}],"sealed":true} junk',
+        '{"data": [{"v": 1}]}],"content":[{},{"data": [{"v": 1}]}',
+        '{"data": [{"v": 1}]},{"_seal":"0"}]} junk',
     ]
     readable = {
         ' {"x": {"data": 1},\n "data": [{"v": 1, "w": []}, {"v": null}, {}]} ': [1.0, None, None],
         '{"data": [{"v": "2"}, {"v": true}, {"v": {"v": 1}}, {"v": 3}]}': [None, None, None, 3.0],
         '{"data": [7, null, "text", [{"v": 1}], {"v": 4}]}': [None, None, None, None, 4.0],
+        r'{"data": ["{\"v\": 1}", " \u007b\"v\": 2}", {"t" : "{", "v": 5}]}': [None, None, 5.0],
+        '{"_seal": [], "data": [{"v": 6}]}': [6.0],
         '{"data": []}': [],
         '{"data": {"v": 1}}': None,
         '{"data": null}': None,
