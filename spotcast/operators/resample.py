@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spotcast.functions.clock import add_hours, hour_range, hour_start, hours_spanned, local_date
 from spotcast.operators.series import Series, look_back
+from spotcast.session import spread
 
 # A stray date can open a gap of centuries, so gaps are unrolled in strides of this many steps.
 _STRIDE_STEPS = 10_000
@@ -37,17 +38,17 @@ def add_empty_steps(
     stride_end = F.least(add_hours("_stride", (_STRIDE_STEPS - 1) * step_hours), "ts")
     own_row = F.col("_step") == F.col("ts")
     values = [name for name in rows.columns if name not in (*series.keys, "ts")]
-    return (
-        look_back(rows, series, 1, lambda window: {"_previous": F.lag("ts").over(window)})
-        .withColumn(
-            "_stride", F.explode(hour_range(first_step, F.col("ts"), _STRIDE_STEPS * step_hours))
-        )
-        .withColumn("_step", F.explode(hour_range(F.col("_stride"), stride_end, step_hours)))
-        .select(
-            *series.keys,
-            F.col("_step").alias("ts"),
-            *[F.when(own_row, F.col(name)).alias(name) for name in values],
-        )
+    gaps = look_back(rows, series, 1, lambda window: {"_previous": F.lag("ts").over(window)})
+    strides = gaps.withColumn(
+        "_stride", F.explode(hour_range(first_step, F.col("ts"), _STRIDE_STEPS * step_hours))
+    )
+    if not series.short:
+        strides = spread(strides, *series.keys, "_stride")
+    steps = F.explode(hour_range(F.col("_stride"), stride_end, step_hours))
+    return strides.withColumn("_step", steps).select(
+        *series.keys,
+        F.col("_step").alias("ts"),
+        *[F.when(own_row, F.col(name)).alias(name) for name in values],
     )
 
 

@@ -1,12 +1,11 @@
 """Order-dependent work on time series, without ever sending a long series to one task.
 
 Operators first measure the series. If all are short, each is one window and the work is a single
-shuffle. Otherwise series are cut into blocks of a week, or less where a series is very dense. The
-blocks stay spread over many tasks, and only one summary row per block is ordered per series. Both
-ways give the same rows.
+shuffle. Otherwise series are cut into blocks of a week, and a block that is counted and found
+crowded is cut again. The blocks stay spread over many tasks, and only one summary row per block is
+ordered per series. Both ways give the same rows.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import HOUR_MICROS, epoch_hour
+from spotcast.storage import materialize
 
 # Almost six years of hours.
 MAX_SHORT_ROWS = 50_000
 BLOCK_HOURS = 168
 # With its overlap an hourly chunk stays below the 4,096 rows that a window buffers in memory.
 CHUNK_ROWS = 20 * BLOCK_HOURS
+MAX_BROADCAST_CUTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -27,42 +28,56 @@ class Series:
     """Names the series in a table whose rows are unique by non-null ``keys`` and ``ts``.
 
     ``short`` tells whether every series fits one task. While it is None, each operator measures
-    its input; measure once yourself to share the answer along a chain of operators.
+    its input; measure once yourself to share the answer along a chain of operators. Each table of
+    ``cuts`` gives some crowded blocks the ``_length`` of their parts.
     """
 
     keys: tuple[str, ...]
     short: bool | None = None
-    block_micros: int = BLOCK_HOURS * HOUR_MICROS
+    cuts: tuple[DataFrame, ...] = ()
 
     def measured(self, rows: DataFrame, size: Column | None = None) -> "Series":
         """These series with ``short`` settled, by their row counts or the aggregate ``size``."""
         if self.short is not None:
             return self
         size = F.count("*") if size is None else size
-        span = F.expr("unix_micros(max(ts)) - unix_micros(min(ts)) + 1 AS span")
-        densest = (
-            rows.groupBy(*self.keys)
-            .agg(size.alias("size"), span)
-            .where(f"size > {MAX_SHORT_ROWS}")
-            .selectExpr("span / size AS micros_per_row")
-            .orderBy("micros_per_row")
-            .first()
-        )
-        if densest is None:
+        sizes = rows.groupBy(*self.keys).agg(size.alias("size"))
+        if sizes.where(f"size > {MAX_SHORT_ROWS}").isEmpty():
             return replace(self, short=True)
-        # Even in the densest series, a block should hold no more than a chunk.
-        length = math.ceil(densest.micros_per_row * CHUNK_ROWS)
-        return replace(self, short=False, block_micros=min(self.block_micros, length))
-
-    def block(self) -> Column:
-        """The number of the block that holds a row's ``ts``."""
+        series = replace(self, short=False)
+        while count := (crowded := materialize(series._crowded_blocks(rows))).count():
+            cut = F.broadcast(crowded) if count <= MAX_BROADCAST_CUTS else crowded
+            series = replace(series, cuts=(*series.cuts, cut))
+        return series
+
+    def blocked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``, the microsecond at which a row's block starts."""
         # Were it nullable, a join on it would filter one side only, and defeat shuffle reuse.
-        return F.expr(f"coalesce(unix_micros(ts) div {self.block_micros}, 0)")
+        start = "coalesce(unix_micros(ts) - pmod(unix_micros(ts) - {0}, {1}), {0})"
+        rows = rows.withColumn("_block", F.expr(start.format(0, BLOCK_HOURS * HOUR_MICROS)))
+        for cut in self.cuts:
+            rows = (
+                rows.join(cut, cut.drop("_length").columns, "left")
+                .withColumn("_block", F.expr(start.format("_block", "_length")))
+                .select(rows.columns)
+            )
+        return rows
 
     def split_by(self, *columns: str) -> "Series":
         """The parts of these series that agree in further columns."""
         return replace(self, keys=(*self.keys, *columns))
 
+    def _crowded_blocks(self, rows: DataFrame) -> DataFrame:
+        """The blocks of over two chunks, with the length that gives even rows a chunk per part."""
+        span = F.expr("unix_micros(max(ts)) - unix_micros(min(ts))")
+        return (
+            self.blocked(rows)
+            .groupBy(*self.keys, "_block")
+            .agg(F.count("*").alias("_rows"), span.alias("_span"))
+            .where(f"_rows > {2 * CHUNK_ROWS} AND _span > 0")
+            .selectExpr(*self.keys, "_block", f"ceil(_span / _rows * {CHUNK_ROWS}) AS _length")
+        )
+
 
 ZONES = Series(("zone",))
 ZONE_FEEDS = Series(("zone", "feed"))
@@ -91,7 +106,7 @@ def look_back(
 
     start, end = F.col("_rows_before"), F.col("_rows_before") + F.col("_rows")
     own_and_borrowers = F.array(chunk_of(start), chunk_of(end), chunk_of(end + reach - 1))
-    blocked = rows.withColumn("_block", series.block())
+    blocked = series.blocked(rows)
     routes = _block_offsets(blocked, series.keys).select(
         *series.keys,
         "_block",
@@ -159,7 +174,8 @@ def latest_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
         newest_first = Window.partitionBy(*series.keys).orderBy(F.desc("ts"))
         numbered = rows.withColumn("recency", F.row_number().over(newest_first))
         return numbered.where(F.col("recency") <= count)
-    latest = number_rows(rows, series.keys, -series.block(), [F.desc("ts")], "recency", count)
+    blocked, latest_first = series.blocked(rows), -F.col("_block")
+    latest = number_rows(blocked, series.keys, latest_first, [F.desc("ts")], "recency", count)
     return latest.withColumn("recency", F.col("recency").cast("int"))
 
 

@@ -36,7 +36,7 @@ from spotcast.operators.features import add_features
 from spotcast.operators.fill import forward_fill, interpolate
 from spotcast.operators.resample import add_empty_steps, dense_size, hourly
 from spotcast.operators.series import Series
-from spotcast.session import run_together
+from spotcast.session import run_together, spread
 from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
 from spotcast.sources.snapshots import write_snapshot
 from spotcast.sources.tables import LiveFeeds, read_live_feeds, read_table
@@ -194,6 +194,15 @@ def quoted_hours(runs: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def run_clocks(runs: DataFrame) -> DataFrame:
+    """Every hour from each run's first price to the end of its horizon."""
+    return spread(runs, "run_id").select(
+        "run_id",
+        run_bound("history_start").alias("history_start"),
+        F.explode(hour_range(run_bound("price_start"), run_bound("fetch_end"))).alias("ts"),
+    )
+
+
 def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFrame:
     """The nine measures per run and hour, beside the run's ``zone`` and ``as_of``.
 
@@ -204,16 +213,11 @@ def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFra
     shuffle, and a stray time adds one row instead of all the hours up to it.
     """
     grid = grid_hours(feeds.grid_responses) if grid is None else grid
-    clock = feeds.runs.withColumn("history_start", run_bound("history_start")).select(
-        "run_id",
-        "history_start",
-        F.explode(hour_range(run_bound("price_start"), run_bound("fetch_end"))).alias("ts"),
-    )
     prices = quoted_hours(feeds.runs, feeds.price_quotes).withColumn("has_price", F.lit(True))
     weather = weather_hours(feeds.weather_forecasts).withColumn("has_weather", F.lit(True))
     answers = materialize(stack([weather, grid.dropna(subset=["ts"]).drop("skipped")]))
     runs = RUNS.measured(answers)
-    aligned = align([clock, prices, answers], runs)
+    aligned = align([run_clocks(feeds.runs), prices, answers], runs)
     ranged = _with_feed_ranges(aligned, runs, ["price", "weather", *GRID_MEASURES])
     hours = ranged.withColumns(_frame_extents())
     filled = interpolate(hours, runs, WEATHER_MEASURES, fill_leading=False, by_time=True)

@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,12 @@ def rows_of(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def land_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write hand-built rows as landed tables, the unnamed ones empty, and return their folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -7,7 +7,8 @@ import pytest
 
 from spotcast.market import GRID_DATASETS, WEATHER_SIGNALS
 from spotcast.plans import live_frames, live_frames_sql
-from tests.support import HOUR, assert_same_rows, at, land_tables, run_sql
+from spotcast.sources.tables import read_table
+from tests.support import HOUR, assert_same_rows, at, land_tables, largest_task_share, run_sql
 
 DAY_START = at("2025-10-27 00:00+02:00")
 # Hours from the day's start: at and around every bound of a run, and far outside them.
@@ -61,3 +62,8 @@ def test_frames_equal_the_join_of_the_dense_feeds(spark, random_dir, tmp_path):
     health = spark.read.parquet(f"{tmp_path}/run_health")
     assert_same_rows(health, run_sql(live_frames_sql.RUN_HEALTH, random_dir))
     assert spark.read.csv(f"{tmp_path}/inference_frames", header=True).count() == frames.count()
+
+
+def test_the_clocks_of_one_file_of_runs_are_built_by_many_tasks(spark, random_dir):
+    clocks = live_frames.run_clocks(read_table(spark, random_dir, "fetch_runs"))
+    assert largest_task_share(clocks) < 0.25
