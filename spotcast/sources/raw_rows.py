@@ -38,13 +38,13 @@ def parse_grid(readings: DataFrame) -> DataFrame:
 
 def parse_weather(observations: DataFrame) -> DataFrame:
     """Station observations, timed by their split UTC date and time fields."""
-    parts = [F.col(name) for name in ("obs_year", "obs_month", "obs_day", "time_utc")]
+    parts = [F.col(name).try_cast("int") for name in ("obs_year", "obs_month", "obs_day")]
     return _parsed(
         observations,
         source=F.lit("weather"),
         zone=F.col("zone"),
         series=F.col("station"),
-        ts=time_from_parts(*parts),
+        ts=time_from_parts(*parts, F.col("time_utc")),
         wind=parse_number(F.col("wind_speed")),
         temp=parse_number(F.col("avg_temperature")),
     )
@@ -52,6 +52,7 @@ def parse_weather(observations: DataFrame) -> DataFrame:
 
 def parse_prices(lines: DataFrame) -> DataFrame:
     """Price lines. Only lines of ``.csv`` files that name a zone count."""
+    as_text = dict(lines.dtypes)["price"] == "string"
     return _parsed(
         lines,
         F.when(~F.col("file_name").endswith(".csv"), "ignored_file").when(
@@ -61,7 +62,7 @@ def parse_prices(lines: DataFrame) -> DataFrame:
         zone=F.col("map_code"),
         series=F.lit("price"),
         ts=parse_utc_time(F.col("datetime_utc")),
-        value=finite("price"),
+        value=parse_number(F.col("price")) if as_text else finite("price"),
     )
 
 
@@ -93,19 +94,20 @@ def aggregate_with_quarantine(
 ) -> DataFrame:
     """Aggregate parsed rows and quarantine the rejected ones, in a single pass over the input.
 
-    Rejected rows travel through the aggregation as groups of their own. The materialized result
-    holds all groups, each with its ``row_count``; ``rejected`` is null on the sound ones.
+    Each rejected row travels through the aggregation as a group of its own. The materialized
+    result holds all groups, each with its ``row_count``; ``rejected`` is null on the sound ones.
     """
-    grouped = parsed.groupBy(*groups, rejected_row())
-    result = materialize(grouped.agg(F.count("*").alias("row_count"), *aggregates))
-    write_quarantine(result, F.col("row_count"), folder)
+    serial = F.when(F.col("fault").isin(*REJECTIONS), F.monotonically_increasing_id())
+    grouped = parsed.withColumn("_serial", serial).groupBy(*groups, rejected_row(), "_serial")
+    result = materialize(grouped.agg(F.count("*").alias("row_count"), *aggregates).drop("_serial"))
+    write_quarantine(result, folder)
     return result
 
 
-def write_quarantine(rows: DataFrame, copies: Column, folder: str) -> None:
+def write_quarantine(rows: DataFrame, folder: str) -> None:
     """Replace the folder's ``quarantine`` table by the ``rejected`` rows, and log their number."""
     rejected = rows.where(F.col("rejected").isNotNull()).select(
-        "rejected.source", "rejected.verdict", "rejected.raw.*", copies.alias("copies")
+        "rejected.source", "rejected.verdict", "rejected.raw.*"
     )
-    [total] = write_table(rejected, folder, "quarantine").agg(F.sum("copies")).first()
-    log.info("Set aside %d rows in %s/quarantine", total or 0, folder)
+    total = write_table(rejected, folder, "quarantine").count()
+    log.info("Set aside %d rows in %s/quarantine", total, folder)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from spotcast.plans import audits, history, hourly_series
-from spotcast.sources.raw_files import read_price_files
+from spotcast.sources.raw_files import MissingColumnError, read_price_files
 from tests.support import HOUR, at, land_tables, rows_of
 
 START = at("2025-01-01 00:00")
@@ -35,7 +35,7 @@ def raw_dir(tmp_path):
     return str(raw)
 
 
-def test_grid_files_are_read_by_position_and_rejects_kept(spark, tmp_path):
+def test_grid_values_are_read_by_position_and_rejects_kept(spark, tmp_path):
     write_lines(
         tmp_path / "grid/zone=007/feed=wind/a.csv",
         "startTime;endTime;Wind power, 15 min;remark",
@@ -51,9 +51,24 @@ def test_grid_files_are_read_by_position_and_rejects_kept(spark, tmp_path):
         ("007", "wind", START + HOUR, None, 0),
         ("007", "wind", START + 2 * HOUR, None, 0),
     ]
-    assert rows_of(spark.read.parquet(f"{out}/quarantine")) == [
-        ("grid", "bad_time", "007", "wind", "2025-01-01T09:00:00", None, "1", 2)
-    ]
+    rejected = ("grid", "bad_time", "007", "wind", "2025-01-01T09:00:00", None, "1")
+    assert rows_of(spark.read.parquet(f"{out}/quarantine")) == [rejected, rejected]
+
+
+def test_grid_times_are_found_by_name(spark, tmp_path):
+    folder, start, end = tmp_path / "grid/zone=FI", START.isoformat(), (START + HOUR).isoformat()
+    write_lines(folder / "feed=wind/a.csv", "endTime;startTime;v", f"{end};{start};1")
+    write_lines(folder / "feed=wind/b.csv", "startTime;note;v", f"{start};{end};3")
+    write_lines(folder / "feed=wind/empty.csv")
+    found = history.ingest_grid_files(spark, f"{tmp_path}/grid", f"{tmp_path}/out")
+    assert rows_of(found) == [("FI", "wind", START, 2, 2)]
+
+
+def test_a_file_with_a_renamed_header_stops_the_job(spark, raw_dir, tmp_path):
+    renamed = WEATHER_HEADER.replace("Average temperature", "Temperature")
+    write_lines(Path(raw_dir, "weather/zone=FI/station=pori/b.csv"), renamed, "2025,1,1,4:00,1,2")
+    with pytest.raises(MissingColumnError, match="b.csv has no column for avg_temperature"):
+        history.build_hourly_table(spark, raw_dir, f"{tmp_path}/out")
 
 
 def test_weather_files_are_read_by_each_file_s_own_header(spark, tmp_path):
@@ -72,10 +87,10 @@ def test_weather_files_are_read_by_each_file_s_own_header(spark, tmp_path):
     ]
 
 
-def test_only_csv_files_with_the_price_columns_are_read(spark, tmp_path, caplog):
+def test_only_csv_files_of_prices_are_read(spark, tmp_path):
     folder = tmp_path / "prices"
     line = "FI\t2025-01-01 00:00:00\t{}".format
-    write_lines(folder / "2025 01.csv", PRICE_HEADER, line(10), "\t2025-01-01 00:00:00\t1")
+    write_lines(folder / "2025 01.csv", PRICE_HEADER, line(10), "\t2025-01-01 00:00:00\t1,5")
     write_lines(
         folder / "2025_02.csv",
         "Price[Currency/MWh]\tArea\tDateTime(UTC)\tMapCode",
@@ -83,13 +98,11 @@ def test_only_csv_files_with_the_price_columns_are_read(spark, tmp_path, caplog)
         "99\tx\t2025-01-01 00:00:00\tFI ",
     )
     write_lines(folder / "2025_01.csv.bak", PRICE_HEADER, line(1000))
-    write_lines(folder / "notes.csv", "a\tb\tc", line(1000))
 
     found = history.ingest_price_files(spark, str(folder), f"{tmp_path}/out")
     assert rows_of(found, "zone") == [("FI", START, 20, 2), ("FI ", START, 99, 1)]
-    assert "Skipped 1 files" in caplog.text
     [rejected] = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
-    assert rejected.verdict == "no_zone"
+    assert (rejected.verdict, rejected.price) == ("no_zone", "1,5")
 
 
 def test_an_empty_price_folder_has_no_lines(spark, tmp_path):
