@@ -1,14 +1,25 @@
-"""Extending a stored feature table without rebuilding its history."""
+"""Extending a stored feature table without rebuilding its history.
+
+Each load that finds new hours adds a partition ``load_number=<n>`` to ``hours`` and ``features``,
+and never touches earlier ones. It also keeps every zone's last 168 hours as ``context``, all that
+the lags of later hours can reach. A load counts only once ``_loads`` lists it, so one that stopped
+midway is simply done again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotcast.functions.numbers import with_finite_values
 from spotcast.operators.combine import join_summary, stack
 from spotcast.operators.features import FEATURE_TABLE, PRICE_LAGS, training_features
 from spotcast.operators.series import ZONES, latest_rows
 from spotcast.session import run_together
-from spotcast.sources.tables import read_hourly_series
+from spotcast.sources.tables import SCHEMAS, read_hourly_series
 from spotcast.storage import list_names, materialize, read_if_present, write_table, write_text
+from spotcast.streaming.upsert import Landing, run_to_end
+
+_HOURS = SCHEMAS["hourly_snapshots"]
+_HOUR_KEY = ["zone", "ts"]
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -16,38 +27,75 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str) -
     return refresh_features(read_hourly_series(spark, data_dir), output_dir)
 
 
+def stream_feature_table(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
+    """Extend a stored feature table from the files of hours that landed since the last call."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        refresh_features(with_finite_values(batch).dropDuplicates(_HOUR_KEY), output_dir)
+
+    run_to_end(landing.stream(spark, "hourly_snapshots"), output_dir, process)
+    return _stored(spark, output_dir, "features", FEATURE_TABLE)
+
+
 def refresh_features(hours: DataFrame, output_dir: str) -> DataFrame:
-    """Store the features of hours later than any seen of their zone, and return the whole table.
+    """Store the features of the hours not seen before, however late, and return the whole table.
 
-    The first load, and each that finds such hours, adds the partition ``features/load_number=<n>``
-    and never touches earlier ones. It also keeps every zone's last 168 input rows as ``context``,
-    all that the next load's lags can reach. A load counts only once ``_loads`` lists it, so
-    one that stopped midway is simply done again.
+    Stored rows stay as they are, even if a late hour now lies within the reach of their lags. An
+    hour that a late one makes complete is added.
     """
     spark = hours.sparkSession
-    last_load = max(map(int, list_names(spark, f"{output_dir}/_loads")), default=0)
+    load = _last_load(spark, output_dir) + 1
+    seen = _stored(spark, output_dir, "hours", _HOURS).drop("load_number")
+    stored = _stored(spark, output_dir, "features", FEATURE_TABLE)
+    new = materialize(_not_among(hours, seen).select(seen.columns))
+    if new.isEmpty():
+        return stored
+
     # Loads take turns on two contexts, so a load never overwrites the one that it started from.
-    context = read_if_present(spark, f"{output_dir}/context/{last_load % 2}", hours.schema)
+    context = read_if_present(spark, f"{output_dir}/context/{(load - 1) % 2}", _HOURS)
+    features = _not_among(_features_from(new, context, seen), stored, since=new)
+    tails = latest_rows(stack([context, new]), ZONES, max(PRICE_LAGS)).drop("recency")
+    writes = [
+        lambda: write_table(new, f"{output_dir}/hours", f"load_number={load}"),
+        lambda: write_table(features, f"{output_dir}/features", f"load_number={load}"),
+        lambda: write_table(tails, f"{output_dir}/context", str(load % 2)),
+    ]
+    run_together(spark, writes)
+    write_text(spark, f"{output_dir}/_loads/{load}", "")
+    return _stored(spark, output_dir, "features", FEATURE_TABLE)
+
 
-    seen = context.groupBy("zone").agg(F.max("ts").alias("seen_until"))
-    arrived = (
-        join_summary(hours, seen, ZONES.keys, how="left")
-        .where(F.col("seen_until").isNull() | (F.col("ts") > F.col("seen_until")))
-        .drop("seen_until")
+def _features_from(new: DataFrame, context: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each zone's features from its first new hour on. Only late hours make it read ``seen``."""
+    starts = materialize(
+        new.groupBy("zone")
+        .agg(F.min("ts").alias("first_new"))
+        .join(context.groupBy("zone").agg(F.max("ts").alias("seen_until")), "zone", "left")
+        .selectExpr("zone", "first_new", "coalesce(first_new < seen_until, false) AS late")
     )
-    recent = materialize(stack([context, arrived.withColumn("is_new", F.lit(True))]))
-    if not last_load or not recent.where("is_new").isEmpty():
-        last_load += 1
-        zones = ZONES.measured(recent)
-        features = training_features(recent, zones).where("is_new").drop("is_new")
-        tails = latest_rows(recent, zones, max(PRICE_LAGS)).select(*hours.columns)
-        run_together(
-            spark,
-            [
-                lambda: write_table(features, f"{output_dir}/features", f"load_number={last_load}"),
-                lambda: write_table(tails, f"{output_dir}/context", str(last_load % 2)),
-            ],
-        )
-        write_text(spark, f"{output_dir}/_loads/{last_load}", "")
-
-    return read_if_present(spark, f"{output_dir}/features", f"{FEATURE_TABLE}, load_number int")
+
+    def with_starts(rows: DataFrame) -> DataFrame:
+        return join_summary(rows, starts, ZONES.keys)
+
+    inputs = [with_starts(new), with_starts(context).where("NOT late")]
+    if not starts.where("late").isEmpty():
+        history = materialize(with_starts(seen).where("late"))
+        earlier = latest_rows(history.where("ts < first_new"), ZONES, max(PRICE_LAGS))
+        inputs += [earlier.drop("recency"), history.where("ts > first_new")]
+    return training_features(stack(inputs)).where("ts >= first_new").drop("first_new", "late")
+
+
+def _not_among(rows: DataFrame, stored: DataFrame, since: DataFrame | None = None) -> DataFrame:
+    """The rows whose hour is not stored. Files before the first hour of ``since`` are skipped."""
+    [first] = (rows if since is None else since).agg(F.unix_micros(F.min("ts"))).first()
+    recent = stored.where(F.col("ts") >= F.timestamp_micros(F.lit(first).cast("long")))
+    return rows.join(recent, _HOUR_KEY, "anti")
+
+
+def _last_load(spark: SparkSession, output_dir: str) -> int:
+    return max(map(int, list_names(spark, f"{output_dir}/_loads")), default=0)
+
+
+def _stored(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+    rows = read_if_present(spark, f"{output_dir}/{name}", f"{schema}, load_number int")
+    return rows.where(F.col("load_number") <= _last_load(spark, output_dir))

@@ -14,7 +14,7 @@ from spotcast.operators.combine import keep_last
 from spotcast.operators.resample import hourly
 from spotcast.plans.prices import hourly_quotes, newest_quotes
 from spotcast.sources.live_answers import aggregate_grid_records, skipped_responses, weather_signals
-from spotcast.sources.raw_files import read_price_files
+from spotcast.sources.raw_files import FILE_LISTING, read_price_files
 from spotcast.sources.raw_rows import parse_grid, parse_prices
 from spotcast.storage import materialize
 from spotcast.streaming.upsert import Landing, MergedTable, by_month, run_to_end, write_batch_report
@@ -127,7 +127,8 @@ def incremental_price_load(spark: SparkSession, landing: Landing, output_dir: st
     """Average the monthly price files that are new since the last call into the stored hours.
 
     The stream carries only file names; its checkpoint ensures that none is loaded twice, and
-    ``loaded_files`` lists them.
+    ``loaded_files`` lists them. A file that lacks a column stops the load before anything of its
+    batch is stored or listed, and the next call tries that batch again.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -139,7 +140,7 @@ def incremental_price_load(spark: SparkSession, landing: Landing, output_dir: st
 
     arrivals = (
         landing.reader(spark)
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(FILE_LISTING)
         .load(landing.folder, "binaryFile", pathGlobFilter="*.csv")
         .select("_metadata.file_path", "length")
     )

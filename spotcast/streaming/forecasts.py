@@ -20,8 +20,6 @@ from spotcast.sources.tables import LiveFeeds
 from spotcast.storage import materialize
 from spotcast.streaming.upsert import Landing, MergedTable, by_month, run_to_end, write_batch_report
 
-ZONE_BUCKETS = 16
-
 
 def _newest_run_per_zone(rows: DataFrame) -> DataFrame:
     """A zone has the hours of two runs here at most: the stored one and the batch's newest."""
@@ -34,7 +32,7 @@ CURRENT_FORECASTS = MergedTable(
     "current_forecasts",
     "zone string, segment string, ts timestamp, run_id bigint, real_price double, "
     "pred_price double, as_of timestamp",
-    lambda: F.pmod(F.hash("zone"), F.lit(ZONE_BUCKETS)),
+    lambda: F.lit(0),
     _newest_run_per_zone,
 )
 TIMELINE = MergedTable(

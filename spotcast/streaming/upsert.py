@@ -3,27 +3,28 @@
 Late and revised data may concern any past hour, so no watermark could ever close one and Spark's
 state store would grow without end. The stored table is the state instead: each batch is merged
 with just the partitions that it touches.
+
+Each partition has two folders, and ``_manifest.json`` names the current one. A batch writes to the
+other and then replaces the manifest, so it writes once and takes effect all at once.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from spotcast.session import configure
 from spotcast.sources.tables import SCHEMAS
-from spotcast.storage import (
-    exists,
-    materialize,
-    read_if_present,
-    replace_partitions,
-    write_table,
-    write_text,
-)
+from spotcast.storage import materialize, read_text, replace_partitions, replace_text, write_table
 
 FILES_PER_BATCH = 1000
+# A new table cuts each period into this many buckets of zones, and keeps that number for good.
+ZONE_BUCKETS = 8
+ZONE_BUCKETS_SETTING = "spark.spotcast.zoneBuckets"
 
 
 @dataclass(frozen=True)
@@ -49,45 +50,52 @@ class MergedTable:
     """A stored table, and the rule by which it takes in new rows.
 
     ``merge`` reduces stored and new rows, stacked, to the rows to keep. It must not depend on the
-    order in which rows arrive. Rows that it compares must share a ``partition``, an integer.
+    order in which rows arrive. Rows that it compares must share their ``zone`` and ``period``, an
+    integer; a partition is one period of one bucket of zones.
     """
 
     name: str
     schema: str
-    partition: Callable[[], Column]
+    period: Callable[[], Column]
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table as stored in a folder."""
-        return self._read(spark, f"{folder}/{self.name}").drop("part")
+        """The table as last committed in a folder."""
+        return self._read(spark, folder, self._manifest(spark, folder)["parts"].values())
 
     def upsert(self, updates: DataFrame, folder: str, batch_id: int) -> None:
-        """Merge one batch in. Repeating the latest batch, after a stop at any point, is harmless.
-
-        The merged partitions are first written aside, marked with the batch's id, and only then
-        copied over the table's. A repeat that finds its mark copies again and merges nothing.
-        """
-        spark = updates.sparkSession
-        path, pending = f"{folder}/{self.name}", f"{self.name}_pending"
-        marker = f"{folder}/{pending}/_batch_{batch_id}"
-        if not exists(spark, marker):
-            write_table(self._merged(self._read(spark, path), updates), folder, pending)
-            write_text(spark, marker, "")
-        merged = spark.read.schema(self.schema).parquet(f"{folder}/{pending}")
-        replace_partitions(merged.withColumn("part", self.partition()), path, "part")
-
-    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The new content of the partitions that the updates touch. No others are read."""
-        new = materialize(updates.withColumn("part", self.partition()).select(stored.columns))
-        touched = [part for [part] in new.select("part").distinct().collect()]
-        return self.merge(stored.where(F.col("part").isin(touched)).unionByName(new).drop("part"))
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        return read_if_present(spark, path, f"{self.schema}, part int")
+        """Merge one batch in. Repeating the latest batch, after a stop at any point, is harmless."""
+        spark, path = updates.sparkSession, f"{folder}/{self.name}"
+        manifest = self._manifest(spark, folder)
+        if manifest["batch_id"] == batch_id:
+            return
+        current = manifest["parts"]
+        key = F.concat_ws("-", self.period(), F.pmod(F.hash("zone"), F.lit(manifest["buckets"])))
+        new = materialize(updates.select(StructType.fromDDL(self.schema).names))
+        touched = [part for [part] in new.select(key).distinct().collect()]
+
+        stored = self._read(spark, folder, [current[part] for part in touched if part in current])
+        to_b = [part for part in touched if current.get(part) == f"{part}a"]
+        spare = F.concat(key, F.when(key.isin(to_b), "b").otherwise("a"))
+        merged = self.merge(stored.unionByName(new))
+        replace_partitions(merged.withColumn("part", spare), path, "part")
+
+        current |= {part: f"{part}a" for part in touched} | {part: f"{part}b" for part in to_b}
+        replace_text(spark, f"{path}/_manifest.json", json.dumps(manifest | {"batch_id": batch_id}))
+
+    def _manifest(self, spark: SparkSession, folder: str) -> dict:
+        if text := read_text(spark, f"{folder}/{self.name}/_manifest.json"):
+            return json.loads(text)
+        buckets = int(spark.conf.get(ZONE_BUCKETS_SETTING, str(ZONE_BUCKETS)))
+        return {"batch_id": None, "buckets": buckets, "parts": {}}
+
+    def _read(self, spark: SparkSession, folder: str, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{folder}/{self.name}/part={part}" for part in parts]
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 def by_month(column: str = "ts") -> Column:
-    """A partition per calendar month, like 202510. Fresh data touches only the latest ones."""
+    """The calendar month as a period, like 202510. Fresh data touches only the latest ones."""
     return F.year(column) * 100 + F.month(column)
 
 

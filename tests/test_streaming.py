@@ -7,6 +7,7 @@ import json
 import os
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,7 +68,7 @@ def test_late_readings_update_their_hour(spark, land, out):
     assert rows_of(stored, "ts") == [("FI", "wind", NOON, 20, 3), ("FI", "wind", future, 1, 1)]
 
 
-@pytest.mark.parametrize("step", ["write_table", "replace_partitions"])
+@pytest.mark.parametrize("step", ["replace_partitions", "replace_text"])
 def test_a_batch_that_stopped_after_a_write_counts_once(spark, land, out, monkeypatch, step):
     feeds.stream_grid_hourly(spark, land("grid_readings", [reading(NOON, "10")]), out)
     landing, write = land("grid_readings", [reading(NOON, "30")]), getattr(upsert, step)
@@ -82,6 +83,17 @@ def test_a_batch_that_stopped_after_a_write_counts_once(spark, land, out, monkey
     assert rows_of(feeds.stream_grid_hourly(spark, landing, out)) == [("FI", "wind", NOON, 20, 2)]
 
 
+def test_one_late_row_rewrites_one_small_partition_once(spark, land, out):
+    hours = [reading(NOON + n * 800 * HOUR, "1")[1:] for n in range(2)]
+    rows = [(zone, *hour) for zone in ["FI", *map(str, range(39))] for hour in hours]
+    feeds.stream_grid_hourly(spark, land("grid_readings", rows), out)
+    before = set(Path(out).rglob("*.parquet"))
+    stored = feeds.stream_grid_hourly(spark, land("grid_readings", [reading(NOON, "3")]), out)
+    [written] = set(Path(out).rglob("*.parquet")) ^ before
+    assert spark.read.parquet(str(written)).count() <= 10
+    assert sorted(row[3] for row in rows_of(stored)) == [1] * 79 + [2]
+
+
 def test_the_newest_response_with_a_value_wins(spark, land, runs, out):
     def body(*values):
         times = [(NOON + n * HOUR).isoformat() for n in range(len(values))]
@@ -128,6 +140,18 @@ def test_each_price_file_is_loaded_once_however_old(spark, tmp_path, out):
     assert spark.read.parquet(f"{out}/loaded_files").count() == 2
 
 
+def test_a_price_file_without_its_columns_is_loaded_once_mended(spark, tmp_path, out):
+    file = tmp_path / "prices/2025_10.csv"
+    file.parent.mkdir()
+    file.write_text(f"MapCode\tDateTime(UTC)\tPrice\nFI\t{NOON:%F %T}\t7\n")
+    with pytest.raises(StreamingQueryException, match="2025_10.csv has no column for price"):
+        feeds.incremental_price_load(spark, Landing(str(file.parent)), out)
+    assert not Path(out, "loaded_files").exists()
+    file.write_text(file.read_text().replace("Price", "Price[Currency/MWh]"))
+    stored = feeds.incremental_price_load(spark, Landing(str(file.parent)), out)
+    assert rows_of(stored) == [("FI", NOON, 7, 1)]
+
+
 def test_a_newer_run_replaces_its_zone_s_forecast_whole(spark, land, tmp_path, out):
     failed, other_zone = (3, "FI", NOON + 24 * HOUR), (4, "SE", NOON)
     quotes = [(run, NOON, 5.0) for run in (OLD, NEW, NEW_TWIN, other_zone[0])]
@@ -182,3 +206,18 @@ def test_feature_loads_add_up_to_the_full_table(spark, odd_dir, out, monkeypatch
     expected = as_pandas(run_sql(TRAINING_FEATURES, odd_dir))
     expected["load_number"] = 1 + (expected.ts >= cut)
     assert_same_rows(features.refresh_feature_table(spark, odd_dir, out), expected)
+
+
+def test_late_hours_reach_the_feature_table_and_change_no_stored_row(spark, land, out):
+    def hours(zone, numbers):
+        return [(zone, NOON + n * HOUR, float(n), *[1.0] * 8) for n in numbers]
+
+    first = hours("FI", [n for n in range(172) if n not in (5, 170)]) + hours("SE", range(169))
+    features.stream_feature_table(spark, land("hourly_snapshots", first), out)
+    second = hours("FI", [5, 170, 171, 172]) + hours("SE", [169])
+    stored = features.stream_feature_table(spark, land("hourly_snapshots", second), out)
+    found = stored.select("zone", "price", "price_lag_168", "load_number")
+    assert rows_of(found, "zone", "price") == [
+        *[("FI", 168, 0, 2), ("FI", 169, 0, 1), ("FI", 170, 2, 2)],
+        *[("FI", 171, 1, 1), ("FI", 172, 4, 2), ("SE", 168, 0, 1), ("SE", 169, 1, 2)],
+    ]
