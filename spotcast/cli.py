@@ -19,6 +19,7 @@ from spotcast.plans import (
     prices,
     reports,
     searches,
+    selection,
     training,
 )
 from spotcast.session import build_session
@@ -29,7 +30,7 @@ from spotcast.streaming.upsert import Landing
 
 _JOB_MODULES = (
     *(history, prices, audits, hourly_series, exploration),
-    *(baselines, searches, training),
+    *(baselines, searches, training, selection),
     *(live_frames, forecasts, backtests, reports),
     *(feeds, forecast_streams, features),
 )

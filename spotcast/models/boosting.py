@@ -19,6 +19,9 @@ from spotcast.models.splits import repeatable_layout
 from spotcast.storage import materialize
 
 MAX_ROUNDS = 3000
+# The default of every job's ``rounds``: the length of a plain fit, and the budget of a trial. It is
+# four times the patience of early stopping. Each level of each tree is one Spark job.
+ROUNDS = 200
 _MIN_ROWS_PER_TASK = 20_000
 
 
@@ -40,10 +43,10 @@ class TreeParams:
 
 
 PRODUCTION_PARAMS = TreeParams(
-    rounds=30, learning_rate=0.1, max_depth=4, row_fraction=0.8, min_leaf_rows=5
+    ROUNDS, learning_rate=0.1, max_depth=4, row_fraction=0.8, min_leaf_rows=5
 )
 LEAF_LIMITED_PARAMS = TreeParams(
-    rounds=20, learning_rate=0.1, max_depth=6, row_fraction=0.8, feature_fraction=0.8, num_leaves=60
+    ROUNDS, learning_rate=0.05, max_depth=6, row_fraction=0.8, feature_fraction=0.8, num_leaves=60
 )
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ log = logging.getLogger(__name__)
 
 SPLIT_NAMES = ("train", "val", "test")
 _MAX_ROWS_PER_TASK = 1_000_000
+_SMALL_FIT_TASKS = 8
 
 
 def split_of(validation_start: str = VALIDATION_START, test_start: str = TEST_START) -> Column:
@@ -42,12 +44,12 @@ class Splits:
         self.fitting = rows.where(before_test)
         self.test = rows.where(~before_test)
 
-    def checked_sizes(self) -> dict[str, int]:
-        """The number of rows in each split. Raises ``ValueError`` if one has none."""
+    def checked_sizes(self, needed: Sequence[str] = SPLIT_NAMES) -> dict[str, int]:
+        """The number of rows in each split. Raises ``ValueError`` if a needed one has none."""
         counts = dict(self.labelled.groupBy("split").count().collect())
         sizes = {name: counts.get(name, 0) for name in SPLIT_NAMES}
         log.info("Rows per split: %s", sizes)
-        if empty := [name for name, size in sizes.items() if not size]:
+        if empty := [name for name in needed if not sizes[name]]:
             raise ValueError(f"No feature rows in split {', '.join(empty)}; check the split dates")
         return sizes
 
@@ -55,9 +57,10 @@ class Splits:
 def repeatable_layout(rows: DataFrame, count: int, min_rows_per_task: int) -> DataFrame:
     """Partition and order ``count`` fitting rows by their identity alone.
 
-    A fit then never depends on how the input happened to be stored. Iterative fits pay for every
-    task on every pass, so small inputs get few partitions.
+    Spark seeds its row sampling per partition, so a fit then depends neither on how the input was
+    stored nor on the size of the cluster. Iterative fits pay for every task on every pass, so
+    small inputs get few partitions.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count // min_rows_per_task, cores), math.ceil(count / _MAX_ROWS_PER_TASK), 1)
+    few = min(count // min_rows_per_task, _SMALL_FIT_TASKS)
+    tasks = max(few, math.ceil(count / _MAX_ROWS_PER_TASK), 1)
     return rows.repartition(tasks, "zone", "ts").sortWithinPartitions("zone", "ts")

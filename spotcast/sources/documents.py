@@ -12,13 +12,15 @@ from spotcast.functions.json_text import with_record_arrays
 from spotcast.functions.numbers import finite
 from spotcast.market import MARKET_DRIVERS
 from spotcast.session import configure
-from spotcast.storage import exists, replace_partitions
+from spotcast.storage import exists, read_text, replace_partitions, replace_text, write_table
 
 SEGMENTS = ("history", "forecast")
 PRICE_FIELDS = ("real_price", "pred_price")
 VALUE_FIELDS = (*PRICE_FIELDS, *MARKET_DRIVERS)
 SEGMENT_FIELDS = {"history": PRICE_FIELDS, "forecast": VALUE_FIELDS}
 
+_ASIDE, _PROGRESS = "documents_pending", "_publishing"
+
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Replace each ``body`` by ``readable`` and the typed arrays ``history`` and ``forecast``.
@@ -61,23 +63,35 @@ def write_documents(scored: DataFrame, folder: str) -> None:
     Documents are JSON Lines, in one folder per ``run_date``, so that a large fleet of zones does
     not turn into millions of small files. A run's earlier document is replaced; the documents of
     runs that are not in ``scored`` stay as they are.
+
+    Dates that may hold such documents are first written aside. If a stop interrupts their
+    replacement, the next call completes it before doing anything else.
     """
     spark = scored.sparkSession
+    _finish_publishing(spark, folder)
     body = F.to_json(F.struct("run_id", "zone", *SEGMENTS), {"ignoreNullFields": "false"})
     documents = (
         scored.groupBy("run_id", "zone", local_date("as_of").alias("run_date"))
         .agg(*[_ordered_entries(segment).alias(segment) for segment in SEGMENTS])
         .select("run_date", body.alias("body"))
     )
-    if exists(spark, f"{folder}/documents"):
-        runs = scored.select("run_id", local_date("as_of").alias("run_date")).distinct()
-        neighbours = (
-            read_documents(spark, folder)
-            .join(runs.select("run_date").distinct(), "run_date", "left_semi")
-            .join(runs, "run_id", "left_anti")
-        )
-        documents = documents.unionByName(neighbours.select("run_date", "body"))
-    replace_partitions(documents, f"{folder}/documents", "run_date", kind="text")
+    if not exists(spark, f"{folder}/documents"):
+        replace_partitions(documents, f"{folder}/documents", "run_date", kind="text")
+        return
+    runs = scored.select("run_id", local_date("as_of").alias("run_date")).distinct()
+    dates = [day for [day] in runs.select("run_date").distinct().collect()]
+    stored = read_documents(spark, folder).where(F.col("run_date").isin(dates))
+    neighbours = stored.join(runs, "run_id", "left_anti").select("run_date", "body")
+    write_table(documents.unionByName(neighbours), folder, _ASIDE)
+    replace_text(spark, f"{folder}/{_PROGRESS}", _ASIDE)
+    _finish_publishing(spark, folder)
+
+
+def _finish_publishing(spark: SparkSession, folder: str) -> None:
+    if read_text(spark, f"{folder}/{_PROGRESS}") == _ASIDE:
+        aside = spark.read.parquet(f"{folder}/{_ASIDE}")
+        replace_partitions(aside, f"{folder}/documents", "run_date", kind="text")
+        replace_text(spark, f"{folder}/{_PROGRESS}", "finished")
 
 
 def _ordered_entries(segment: str) -> Column:

@@ -1,10 +1,11 @@
 """The landed Parquet tables and their schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,9 +13,12 @@ from spotcast.functions.numbers import with_finite_values
 from spotcast.market import MEASURES
 from spotcast.operators.features import training_features
 from spotcast.session import configure
-from spotcast.storage import materialize
+from spotcast.storage import materialize, write_table
 
 MAX_LISTED_RUNS = 1000
+MAX_BROADCAST_RUNS = 5_000_000
+
+_ANSWER_TABLES = ("grid_responses", "weather_forecasts", "price_quotes")
 
 
 def double_fields(names: Iterable[str]) -> str:
@@ -92,22 +96,52 @@ class LiveFeeds:
     weather_forecasts: DataFrame
     price_quotes: DataFrame
 
+    @property
+    def answers(self) -> tuple[DataFrame, ...]:
+        """The tables of what the runs received."""
+        return self.grid_responses, self.weather_forecasts, self.price_quotes
+
     def for_runs(self, runs: DataFrame) -> "LiveFeeds":
         """Only the given runs. Other runs' answers are dropped before anything is parsed.
 
-        A few runs become a filter that lets the scan skip files; many are matched by a join.
+        A few runs become a filter that lets the scan skip files. More are counted and broadcast,
+        so that no answer is shuffled only to be dropped. Beyond that bound, what is broadcast is
+        a Bloom filter with one hash: the occupied ones among a fixed number of slots.
         """
         ids = runs.select("run_id")
-        answers = (self.grid_responses, self.weather_forecasts, self.price_quotes)
         listed = [str(run_id) for [run_id] in ids.take(MAX_LISTED_RUNS + 1)]
         if len(listed) <= MAX_LISTED_RUNS:
-            own = [rows.where(f"run_id IN ({', '.join(listed) or 'NULL'})") for rows in answers]
+            chosen = f"run_id IN ({', '.join(listed) or 'NULL'})"
+            own = [rows.where(chosen) for rows in self.answers]
+        elif ids.count() <= MAX_BROADCAST_RUNS:
+            own = [rows.join(F.broadcast(ids), "run_id", "semi") for rows in self.answers]
         else:
-            own = [rows.join(ids, "run_id", "left_semi") for rows in answers]
+            slot = F.pmod(F.xxhash64("run_id"), F.lit(4 * MAX_BROADCAST_RUNS))
+            slots = F.broadcast(ids.select(slot.alias("slot")).distinct())
+            likely = [rows.join(slots, slot == F.col("slot"), "semi") for rows in self.answers]
+            own = [rows.join(ids, "run_id", "semi") for rows in likely]
         return LiveFeeds(runs.select("run_id", "zone", "as_of"), *own)
 
+    def split(self, runs: DataFrame, parts: int, folder: str) -> Iterator["LiveFeeds"]:
+        """The feeds of each ``part`` of ``runs``, a column that counts from 0.
+
+        For several parts, the answers are first laid out by part in ``folder``. They are thus
+        scanned once, and each part then reads only its own files.
+        """
+        if parts == 1:
+            yield self.for_runs(runs)
+            return
+        routes = runs.select("run_id", "part")
+        routes = F.broadcast(routes) if routes.count() <= MAX_BROADCAST_RUNS else routes
+        laid_out = [
+            write_table(rows.join(routes, "run_id"), folder, name, partition_by="part")
+            for name, rows in zip(_ANSWER_TABLES, self.answers, strict=True)
+        ]
+        for part in range(parts):
+            yield LiveFeeds(*[t.where(f"part = {part}").drop("part") for t in (runs, *laid_out)])
+
 
 def read_live_feeds(spark: SparkSession, data_dir: str) -> LiveFeeds:
     """The runs and their answers as landed in tables."""
-    names = ("fetch_runs", "grid_responses", "weather_forecasts", "price_quotes")
+    names = ("fetch_runs", *_ANSWER_TABLES)
     return LiveFeeds(*[read_table(spark, data_dir, name) for name in names])

@@ -39,11 +39,11 @@ def odd_dir(spark, sample_dir, tmp_path_factory):
 @pytest.fixture
 def huge_data(monkeypatch):
     """Lower every size limit, so that small inputs take the ways meant for very large ones."""
-    # A single row must stay short: it would count as endlessly dense, and give one-row blocks.
     monkeypatch.setattr(series, "MAX_SHORT_ROWS", 1)
     monkeypatch.setattr(series, "CHUNK_ROWS", 200)
     monkeypatch.setattr(combine, "MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr(tables, "MAX_LISTED_RUNS", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_RUNS", 1)
     monkeypatch.setattr(quantiles, "MAX_EXACT_VALUES", 100)
 
 

@@ -17,7 +17,9 @@ from spotcast.plans import forecasts, live_frames, reports
 from spotcast.plans.baselines import ridge_baseline
 from spotcast.plans.history_sql import HISTORY_FEATURES
 from spotcast.plans.live_frames_sql import SERVING_FEATURES
+from spotcast.sources import documents
 from spotcast.sources.tables import read_hourly_series, read_live_feeds
+from spotcast.storage import replace_partitions
 from tests.brute_force import Ridge, local, ridge_forecasts
 from tests.odd_tables import RUN, RUN_WITHOUT_PRICES
 from tests.support import as_pandas, assert_same_rows, at, data_dir, rows_of, run_sql
@@ -38,9 +40,9 @@ def ridge(spark, odd_dir):
 def published(folder: Path) -> dict[int, dict]:
     """The documents in a job's folder, by run."""
     files = folder.glob("documents/*/part-*")
-    documents = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
-    by_run = {document["run_id"]: document for document in documents}
-    assert len(by_run) == len(documents)
+    found = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    by_run = {document["run_id"]: document for document in found}
+    assert len(by_run) == len(found)
     return by_run
 
 
@@ -125,6 +127,25 @@ def test_a_rerun_replaces_documents_except_those_of_failed_runs(spark, odd_dir,
     assert [run for run in after if after[run] == before[run]] == [RUN]
 
 
+def test_a_stop_while_a_date_is_replaced_loses_no_document(spark, tmp_path, monkeypatch):
+    def publish(run_id):
+        values = [f"1D AS {name}" for name in documents.VALUE_FIELDS]
+        times = [f"timestamp'2025-10-01' AS {name}" for name in ("as_of", "ts")]
+        keys = (f"{run_id}L AS run_id", "'FI' AS zone", "'history' AS segment")
+        documents.write_documents(spark.range(1).selectExpr(*keys, *times, *values), str(tmp_path))
+
+    def lose_neighbours_and_stop(rows, *arguments, **options):
+        replace_partitions(rows.where(F.col("body").contains('"run_id":2')), *arguments, **options)
+        raise InterruptedError
+
+    publish(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(documents, "replace_partitions", lose_neighbours_and_stop)
+        publish(2)
+    publish(3)
+    assert published(tmp_path).keys() == {1, 2, 3}
+
+
 def test_the_daily_job_can_take_one_date_s_runs(spark, odd_dir, expected, ridge, tmp_path):
     save_model(spark, ridge, str(tmp_path))
     found = forecasts.daily_forecast(spark, odd_dir, model_dir=str(tmp_path), run_date="2025-10-26")
@@ -134,7 +155,7 @@ def test_the_daily_job_can_take_one_date_s_runs(spark, odd_dir, expected, ridge,
 
 def test_the_daily_job_follows_official_prices(spark):
     folder = data_dir("sf0.01")
-    found = as_pandas(forecasts.daily_forecast(spark, folder))
+    found = as_pandas(forecasts.fit_and_forecast(spark, folder, rounds=30))
     columns = ["run_id", "zone", "segment", "ts", "real_price"]
     assert_same_rows(found[columns], ridge_forecasts(folder)[columns])
     assert np.isfinite(found.pred_price).all()

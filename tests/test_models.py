@@ -9,16 +9,18 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from spotcast.market import FEATURES
-from spotcast.models import kernel
+from spotcast.models import boosting, kernel, store
 from spotcast.models.boosting import Booster, TreeParams
 from spotcast.models.evaluation import mean_absolute_error, pair_at_random, permutation_importance
-from spotcast.models.kernel import KernelParams, fit_kernels
+from spotcast.models.kernel import KernelParams, NotConvergedError, fit_kernels
 from spotcast.models.ridge import fit_ridge
+from spotcast.models.splits import repeatable_layout
 from spotcast.models.store import ModelNotFoundError, load_model, save_model
-from spotcast.models.tuning import best_rounds, cut_trials, search_trees
+from spotcast.models.tuning import best_rounds, best_trial, cut_trials, search_trees
 from spotcast.storage import materialize, read_text, write_text
 from tests.support import as_pandas, assert_same_rows
 
@@ -87,6 +89,17 @@ def test_incomplete_models_are_refused(spark, models, tmp_path):
             load_model(spark, folder)
 
 
+def test_a_stop_while_saving_leaves_the_earlier_model(spark, booster, models, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    save_model(spark, models["boosted"], str(tmp_path))
+    monkeypatch.setattr(store, "replace_text", stop)
+    with pytest.raises(InterruptedError):
+        save_model(spark, booster.fit(replace(PARAMS, rounds=1)), str(tmp_path))
+    assert load_model(spark, str(tmp_path)).trees.getNumTrees == PARAMS.rounds
+
+
 def test_a_constant_feature_has_scale_one_and_no_weight(models):
     place = FEATURES.index("month")
     assert (models["ridge"].scaling.scales[place], models["ridge"].coefficients[place]) == (1, 0)
@@ -104,6 +117,22 @@ def test_boosting_ignores_how_its_input_is_stored(planted, models):
     assert_same_rows(refitted.predict(planted[1]), models["boosted"].predict(planted[1]))
 
 
+def test_the_cluster_s_size_changes_neither_layout_nor_trees(planted, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 300)
+    outcomes = set()
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        trees = Booster(planted[0]).fit(replace(PARAMS, rounds=2)).trees
+        tasks = repeatable_layout(planted[0], 1200, 300).rdd.getNumPartitions()
+        outcomes.add((tasks, trees.toDebugString.split("\n", 1)[1]))
+    assert [tasks for tasks, _ in outcomes] == [4]
+
+
+def test_an_unconverged_kernel_fit_raises(planted):
+    with pytest.raises(NotConvergedError, match="more than 1 passes"):
+        fit_kernels(planted[0], [KernelParams(cost=50, epsilon=0.5)], landmarks=20, max_passes=1)
+
+
 def test_trees_keep_within_their_leaves_and_depth(booster):
     trees = booster.fit(replace(PARAMS, rounds=2, max_depth=9, num_leaves=20)).trees.trees
     assert all(4 < (tree.numNodes + 1) / 2 <= 20 and tree.depth <= 9 for tree in trees)
@@ -160,7 +189,25 @@ def test_trials_stall_or_fall_behind_the_median_of_complete_ones():
     assert [len(trial.curve) for trial in trials] == [4, 3, 4, 4, 4, 1, 3, 4, 1]
     assert [trial.state for trial in trials[5:]] == ["pruned", "pruned", "complete", "running"]
     assert (trials[4].medians, trials[7].medians) == ([None] * 4, [9, 7, 6, 4.5])
-    assert (trials[1].refit_params(30).rounds, trials[0].refit_params(30).rounds) == (1, 30)
+    assert [trial.refit_params().rounds for trial in trials[:2]] == [4, 1]
+    assert [trials[n].ending for n in (0, 1, 5)] == ["budget", "stalled", "pruned"]
+
+
+def test_a_pruned_trial_never_wins():
+    complete, behind = cut_trials([replace(PARAMS, rounds=1)] * 2, [[5], [1]], 2, prune=False)
+    assert best_trial([replace(behind, state="pruned"), complete]) is complete
+
+
+def test_a_trial_stalls_after_fifty_rounds_and_beats_ridge_on_a_bend(planted, caplog):
+    noise = 5 * F.sin(F.unix_seconds("ts") ** 2)
+    fitting, held_out = (rows.withColumn("price", F.col("price") + noise) for rows in planted)
+    booster, quick = Booster(fitting, held_out), replace(PARAMS, learning_rate=0.3)
+    stalled, cut = search_trees(booster, [replace(quick, rounds=3000), replace(quick, rounds=2)])
+    assert (stalled.ending, len(stalled.curve) - stalled.best_round) == ("stalled", 50)
+    assert cut.ending == "budget" and "Trials [2] used up their rounds" in caplog.text
+    refitted = error_of(booster.fit(stalled.refit_params()), held_out)
+    assert refitted == pytest.approx(stalled.val_mae)
+    assert refitted < 0.8 * error_of(fit_ridge(fitting), held_out)
 
 
 @settings(max_examples=25, deadline=None, database=None)

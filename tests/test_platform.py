@@ -75,6 +75,23 @@ def test_a_few_chosen_runs_reach_the_scan(spark, sample_dir, capsys):
     assert "In(run_id," in plan_of(feeds.for_runs(feeds.runs).grid_responses, capsys)
 
 
+def test_thousands_of_chosen_runs_shuffle_no_answers(spark, sample_dir, capsys):
+    feeds = read_live_feeds(spark, sample_dir)
+    others = spark.range(-1500, 0).selectExpr("id AS run_id", "'FI' AS zone", "now() AS as_of")
+    odd = F.col("run_id") % 2 == 1
+    chosen = feeds.for_runs(feeds.runs.where(odd).union(others))
+    assert [shuffles(plan_of(rows, capsys)) for rows in chosen.answers] == [0, 0, 0]
+    assert chosen.price_quotes.count() == feeds.price_quotes.where(odd).count()
+
+
+def test_each_part_of_split_feeds_reads_only_its_own_files(spark, sample_dir, tmp_path, capsys):
+    feeds, parity = read_live_feeds(spark, sample_dir), F.pmod("run_id", F.lit(2)).cast("int")
+    parts = list(feeds.split(feeds.runs.withColumn("part", parity), 2, str(tmp_path)))
+    for number, part in enumerate(parts):
+        assert re.search(rf"PartitionFilters: .* = {number}\)", plan_of(part.price_quotes, capsys))
+        assert_same_rows(part.grid_responses, feeds.grid_responses.where(parity == number))
+
+
 def test_filling_long_series_shuffles_their_rows_once(spark, sample_dir, huge_data, capsys):
     filled = hourly_series.fill_hourly_gaps(spark, sample_dir)
     filled.collect()
