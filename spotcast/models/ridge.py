@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from spotcast.market import FEATURES, PRICE
 from spotcast.models.algebra import solve_ridge
 from spotcast.models.scaling import NoFittingRowsError, Scaling
 from spotcast.operators.correlation import covariance_matrix
+from spotcast.sources.tables import small_table
 
 RIDGE_ALPHA = 1.0
 
@@ -63,6 +65,33 @@ def fit_ridge_per_group(
     return moments.mapInPandas(solve, schema).withColumn("intercept", F.element_at("means", -1))
 
 
+def fit_ridge_before_each(
+    rows: DataFrame, period: str, alpha: float = RIDGE_ALPHA, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """For each calendar ``period`` but the first, the model of all earlier rows, as a row.
+
+    The columns are those of ``fit_ridge_per_group``. One pass gives every period's moments, and
+    those of longer spans follow from them (Chan, Golub and LeVeque, 1983).
+    """
+    models, count, means, scatter = [], 0, 0.0, 0.0
+    for moments in sorted(covariance_matrix(rows, [period], [*features, PRICE]).collect()):
+        if count:
+            deviations = np.sqrt(np.diag(scatter) / count)
+            # A constant column keeps no more spread than the rounding of its means.
+            deviations[deviations <= 1e-12 * np.abs(means)] = 0
+            coefficients = solve_ridge(count, deviations, scatter / count, alpha)
+            models.append((moments[period], count, means, deviations, coefficients, means[-1]))
+        shift, share = np.array(moments.means) - means, moments.n / (count + moments.n)
+        scatter += moments.n * np.array(moments.covariances) + count * share * np.outer(shift, shift)
+        count, means = count + moments.n, means + share * shift
+    return small_table(
+        rows.sparkSession,
+        models,
+        f"{rows.select(period).schema.toDDL()}, n bigint, means array<double>, "
+        "deviations array<double>, coefficients array<double>, intercept double",
+    )
+
+
 def group_prediction(features: Sequence[str] = FEATURES) -> Column:
     """The prediction for a feature row that is joined to its row of ``fit_ridge_per_group``."""
     terms = [

@@ -1,6 +1,10 @@
-"""Covariances and Pearson correlations of columns without nulls, each in a single pass."""
+"""Covariances and Pearson correlations, each in a single pass.
+
+Only ``pairwise_correlations`` takes columns with nulls.
+"""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +77,32 @@ def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
 
 
+def pairwise_correlations(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Like ``correlation_matrix``, but each pair uses the ``n`` rows in which both are known."""
+    pairs = list(combinations_with_replacement(columns, 2))
+    # Adding zero times the partner makes a value null wherever its partner is.
+    own, other = (as_array([f"{p[i]} + 0 * {p[1 - i]}" for p in pairs]) for i in (0, 1))
+    deviations = population_deviation("_a"), population_deviation("_b")
+    names = F.lit([list(pair) for pair in pairs])[F.col("_index")]
+    a, b = F.col("_names")[0], F.col("_names")[1]
+    return (
+        rows.select(*keys, F.posexplode(F.arrays_zip(own.alias("_a"), other.alias("_b"))))
+        .select(*keys, F.col("pos").alias("_index"), "col.*")
+        .groupBy(*keys, "_index")
+        .agg(F.count("_a").alias("n"), _correlation(F.covar_pop("_a", "_b"), *deviations).alias("r"))
+        .withColumn("_names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
+        .select(
+            *keys,
+            a.alias("column_a"),
+            b.alias("column_b"),
+            "n",
+            F.when(a == b, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
+        )
+    )
+
+
 def correlations_with(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], target: str
 ) -> DataFrame:

@@ -1,18 +1,20 @@
-"""Checks of what live runs assume against what the history files later recorded."""
+"""Checks of what live runs and retraining assume against what history later recorded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotcast.functions.clock import add_hours, hour_range, hour_start, run_bound
+from spotcast.functions.clock import add_hours, hour_range, hour_start, local_date, run_bound
 from spotcast.market import FEATURES
-from spotcast.operators.combine import latest_known
+from spotcast.models.evaluation import mean_absolute_error
+from spotcast.models.ridge import fit_ridge_before_each, group_prediction
+from spotcast.operators.combine import join_summary, latest_known
 from spotcast.operators.resample import hourly
 from spotcast.operators.series import ZONES
 from spotcast.plans.history import history_features, zone_hours
 from spotcast.plans.live_frames import live_features
 from spotcast.session import run_together
 from spotcast.sources.raw_rows import parse_grid
-from spotcast.sources.tables import read_history, read_live_feeds, read_table
+from spotcast.sources.tables import read_features, read_history, read_live_feeds, read_table
 from spotcast.storage import materialize
 
 
@@ -67,3 +69,22 @@ def nuclear_persistence_backtest(spark: SparkSession, data_dir: str) -> DataFram
             F.avg(F.abs(F.col("mw") - F.col("persisted_mw"))).alias("mae_mw"),
         )
     )
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and local month, the errors of ridge refitted on all earlier months of all zones.
+
+    Beside them stand the errors of those months' mean price and of the price 24 rows earlier.
+    """
+    rows = read_features(spark, data_dir).withColumn("month_start", F.trunc(local_date("ts"), "MM"))
+    return (
+        join_summary(rows, fit_ridge_before_each(rows, "month_start"), ["month_start"])
+        .groupBy("zone", "month_start", F.col("n").alias("fit_rows"))
+        .agg(
+            F.count("*").alias("test_rows"),
+            mean_absolute_error(group_prediction()).alias("mae_ridge"),
+            mean_absolute_error("intercept").alias("mae_mean"),
+            mean_absolute_error("price_lag_24").alias("mae_persistence"),
+        )
+        .withColumn("improvement", 1 - F.try_divide("mae_ridge", "mae_mean"))
+    )

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from spotcast.functions.clock import calendar_fields, day_name, month_name
 from spotcast.functions.numbers import TOLERANCE
-from spotcast.market import FEATURES, PRICE
+from spotcast.market import FEATURES, MEASURES, PRICE
 from spotcast.operators.combine import keep_first, stack
-from spotcast.operators.correlation import correlation_matrix, correlations_with
+from spotcast.operators.correlation import (
+    correlation_matrix,
+    correlations_with,
+    pairwise_correlations,
+)
 from spotcast.operators.features import training_features
 from spotcast.operators.fill import interpolate
 from spotcast.operators.quantiles import box_statistics, describe, describe_approximately
@@ -38,6 +42,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(features, ZONES.keys, PROFILED_COLUMNS)
 
 
+def pairwise_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's correlations of its unfilled measures, over all hours in which both are known."""
+    return pairwise_correlations(read_hourly_series(spark, data_dir), ZONES.keys, MEASURES)
+
+
 def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's features ranked by their signed correlation with price."""
     return _price_ranking(training_features(read_hourly_series(spark, data_dir)))

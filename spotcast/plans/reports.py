@@ -4,14 +4,17 @@ A document is one row and holds a few hundred entries, so everything that concer
 document is done on its arrays and needs no shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotcast.functions.clock import local_clock, local_date, local_text, run_bound
 from spotcast.functions.numbers import cents_per_kwh, two_decimals
-from spotcast.market import MARKET_DRIVERS
-from spotcast.operators.combine import keep_last
+from spotcast.market import MARKET_DRIVERS, MARKET_TIME_ZONE
+from spotcast.operators.combine import keep_last, latest_known
 from spotcast.operators.distribution import density, histogram
+from spotcast.operators.series import ZONES
 from spotcast.sources.documents import (
     PRICE_FIELDS,
     SEGMENTS,
@@ -24,6 +27,10 @@ from spotcast.sources.documents import (
 from spotcast.sources.tables import read_table
 from spotcast.storage import job_folder, materialize, write_table, write_tables
 
+VIEWING_TIMES = ("09:00", "18:00")
+# A document forecasts its own day and the next two, and is looked at for as long.
+VIEWING_DAYS = 3
+
 _DOCUMENT = ("document_id", "zone", "as_of")
 
 
@@ -80,6 +87,57 @@ def write_report(bodies: DataFrame, folder: str) -> DataFrame:
     return tables["timeline"]
 
 
+def dashboard_at_viewing_time(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    viewing_times: Sequence[str] = VIEWING_TIMES,
+) -> DataFrame:
+    """Replay each zone's dashboard at these local times of the days that its documents cover."""
+    bodies = read_table(spark, data_dir, "forecast_documents")
+    published = local_date("as_of")
+    days = F.explode(F.sequence(published, F.date_add(published, VIEWING_DAYS - 1)))
+    local = F.to_timestamp(F.concat_ws(" ", "day", "time"))
+    views = (
+        bodies.select("zone", days.alias("day"))
+        .withColumn("time", F.explode(F.lit(list(viewing_times))))
+        .select("zone", F.to_utc_timestamp(local, MARKET_TIME_ZONE).alias("ts"))
+    )
+    return write_views(bodies, views, job_folder(spark, "dashboard_at_viewing_time", output_dir))
+
+
+def write_views(bodies: DataFrame, views: DataFrame, folder: str) -> DataFrame:
+    """What a visitor sees at each ``zone`` and ``ts`` of ``views``: the newest document by then.
+
+    Writes ``price_outlook`` and ``accuracy_view`` as cut at that moment, and returns their sizes
+    with the market snapshot of the viewing day. An unreportable document leaves all these null.
+    """
+    arrivals = bodies.selectExpr("zone", "as_of AS ts", "document_id")
+    newest = latest_known(views, arrivals, ZONES).selectExpr("document_id", "ts AS as_of")
+    shown = materialize(parse_documents(bodies.drop("as_of")).join(newest, "document_id"))
+    hours, named = timelines(shown), {"as_of": "viewed_at"}
+    tables = write_tables(
+        bodies.sparkSession,
+        folder,
+        price_outlook=lambda: _outlook(hours, "as_of").withColumnsRenamed(named),
+        accuracy_view=lambda: past_entries(shown).withColumnsRenamed(named),
+    )
+    keys = ["zone", "viewed_at", "document_id"]
+    summary = (
+        shown.select(*_DOCUMENT, _reportable().alias("is_reportable"))
+        .join(_snapshot(hours, "as_of").drop("day"), list(_DOCUMENT), "left")
+        .withColumnsRenamed(named)
+    )
+    for name, rows in zip(("outlook_rows", "accuracy_rows"), tables.values(), strict=True):
+        summary = summary.join(rows.groupBy(*keys).agg(F.count("*").alias(name)), keys, "left")
+    counts = [
+        F.when(F.col("is_reportable"), F.coalesce(name, F.lit(0))).alias(name)
+        for name in ("outlook_rows", "accuracy_rows", "hours")
+    ]
+    prices = ("avg_price", "min_price", "min_time", "max_price", "max_time")
+    return summary.select(*keys, "is_reportable", *counts, *prices)
+
+
 def price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Official and predicted prices from noon of the publishing day onward, in c/kWh."""
     return _outlook(timelines(_documents(spark, data_dir)))
@@ -200,9 +258,9 @@ def _segment_entries(documents: DataFrame, segment: str) -> DataFrame:
     return _in_consumer_units(documents.select(*_DOCUMENT, entries))
 
 
-def _outlook(hours: DataFrame) -> DataFrame:
+def _outlook(hours: DataFrame, *keys: str) -> DataFrame:
     ahead = hours.where(F.col("ts") >= run_bound("outlook_start"))
-    return ahead.select("document_id", "zone", "ts", *PRICE_FIELDS)
+    return ahead.select("document_id", "zone", *keys, "ts", *PRICE_FIELDS)
 
 
 def _market_drivers(documents: DataFrame) -> DataFrame:
@@ -214,7 +272,7 @@ def _market_drivers(documents: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot(hours: DataFrame) -> DataFrame:
+def _snapshot(hours: DataFrame, *keys: str) -> DataFrame:
     price = F.col("real_price")
 
     def clock_time_of_lowest(value: Column) -> Column:
@@ -223,7 +281,7 @@ def _snapshot(hours: DataFrame) -> DataFrame:
 
     return (
         hours.where(price.isNotNull() & (local_date("ts") == local_date("as_of")))
-        .groupBy("document_id", "zone", local_date("as_of").alias("day"))
+        .groupBy("document_id", "zone", *keys, local_date("as_of").alias("day"))
         .agg(
             F.count("*").alias("hours"),
             F.avg(price).alias("avg_price"),

@@ -7,8 +7,8 @@ import pytest
 
 from spotcast.market import FEATURES
 from spotcast.models.tracking import read_run_metrics
-from spotcast.plans import baselines
-from tests.brute_force import Ridge, split_rows
+from spotcast.plans import backtests, baselines
+from tests.brute_force import Ridge, local, split_rows
 from tests.support import as_pandas, assert_same_rows
 
 
@@ -97,3 +97,17 @@ def test_metrics_are_appended_under_a_parent_run(spark, sample_dir, errors, tmp_
 def test_each_split_can_be_read_alone(spark, sample_dir, rows, tmp_path):
     baselines.chronological_split(spark, sample_dir, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/splits/split=val").count() == (rows.split == "val").sum()
+
+
+def test_each_month_is_scored_by_a_fit_on_all_earlier_rows(spark, odd_dir):
+    rows = split_rows(odd_dir)
+    rows["month_start"] = local(rows.ts).dt.date.map(lambda day: day.replace(day=1))
+    folds = []
+    for month in sorted(set(rows.month_start))[1:]:
+        earlier, own = rows[rows.month_start < month], rows[rows.month_start == month]
+        forecasts = (Ridge(earlier).predict(own), earlier.price.mean(), own.price_lag_24)
+        for zone, prices in own.price.groupby(own.zone):
+            errors = [(own.price - each)[prices.index].abs().mean() for each in forecasts]
+            folds.append((zone, month, len(earlier), len(prices), *errors, 1 - errors[0] / errors[1]))
+    found = backtests.walk_forward_backtest(spark, odd_dir)
+    assert_same_rows(found, pd.DataFrame(folds, columns=found.columns), tolerance=1e-6)
