@@ -5,13 +5,12 @@ repeated attempt can therefore leave only files that no manifest lists, and noth
 """
 
 import uuid
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from spotcast.sources.headers import locate
 from spotcast.storage import hadoop_path
 
 MANIFEST = "manifest"
@@ -33,18 +32,11 @@ def new_file_name(number: int, extension: str) -> str:
 
 def create_file(uri: str) -> pa.NativeFile:
     """Open a new file for plain bytes."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reads at any position."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    # Arrow knows Hadoop's S3 connector under the plain scheme, and takes only ASCII addresses.
-    scheme = "s3" if scheme == "s3a" else scheme
-    return FileSystem.from_uri(f"{scheme}:{quote(unquote(rest), safe='/:@')}")

@@ -1,9 +1,10 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from contextlib import closing
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from spotcast.storage import hadoop_path, job_folder
 SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "spotcast-tasks.zip"
+_SHIPPING = threading.Lock()
 
 type Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
@@ -101,18 +103,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in every task, once per application."""
     context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    file_system, path = hadoop_path(spark, f"{job_folder(spark, 'library')}/{_ARCHIVE}")
-    stream = file_system.create(path, False)
-    try:
-        stream.write(_library_archive())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(path).toUri().toString())
-
-
-@cache
+    with _SHIPPING:
+        if any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        file_system, path = hadoop_path(spark, f"{job_folder(spark, 'library')}/{_ARCHIVE}")
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(_library_archive())
+        context.addPyFile(file_system.makeQualified(path).toUri().toString())
+
+
 def _library_archive() -> bytes:
     package = Path(__file__).parent.parent
     if package.parent.is_file():
