@@ -21,7 +21,6 @@ TARGET_PRECISION = 0.98
 # N-grams of these words alone occur in any long paragraph, and are not features.
 _FUNCTION_WORDS = "a an and are as at be by for from in is it of on or that the this to was with"
 _COPYRIGHT_LINE = "Copyright (c) 2020 The Authors."
-_EXAMPLES_PER_WORDING = 24
 _PENALTY = 0.05
 
 
@@ -118,27 +117,29 @@ def catalogue() -> Catalogue:
     """The features and templates of the licences that the library knows."""
     templates = [*_templates(known.NAMES), *_templates(known.WORDINGS)]
     texts = [template.text for template in templates]
-    ngrams = Ngrams.of([*texts, *(text for text, _ in _plain_examples()), _COPYRIGHT_LINE])
+    ngrams = Ngrams.of([*texts, *(text for text, *_ in _plain_examples()), _COPYRIGHT_LINE])
     return Catalogue(ngrams, templates, ngrams.matrix(texts).astype(bool))
 
 
 def fit_on_examples(prose: Sequence[Sequence[int]] = ()) -> LicenseModel:
     """Fit on varied notices, against look-alikes and the features of ordinary paragraphs.
 
-    A fifth of the examples is held out. It sets the temperature of the probabilities (Guo et al.,
-    2017) and the confidence below which a notice is ``unknown``.
+    A first fit goes without some wordings altogether. How it fares on them sets the temperature of
+    the probabilities (Guo et al., 2017) and the confidence below which a notice is ``unknown``.
+    The weights are then fitted on everything.
     """
-    texts, names = zip(*_varied_examples(random.Random(SEED)), strict=True)
+    texts, names, unseen = zip(*_varied_examples(random.Random(SEED)), strict=True)
     rows = catalogue().ngrams.matrix([*texts, *[""] * len(prose)])
     for row, features in zip(rows[len(texts) :], prose, strict=True):
         row[list(features)] = 1
     rows = np.column_stack([rows, np.ones(len(rows))])
     classes = np.array([CLASSES.index(name) for name in [*names, *[NONE] * len(prose)]])
-    held_out = np.random.default_rng(SEED).random(len(rows)) < 0.2
+    held_out = np.append(unseen, np.arange(len(prose)) % 5 == 0)
 
-    weights = _fit_weights(rows[~held_out], classes[~held_out])
-    weights /= _temperature(rows[held_out] @ weights, classes[held_out])
-    needed = _confidence_needed(rows[held_out] @ weights, classes[held_out])
+    scores = rows[held_out] @ _fit_weights(rows[~held_out], classes[~held_out])
+    temperature = _temperature(scores, classes[held_out])
+    needed = _confidence_needed(scores / temperature, classes[held_out])
+    weights = _fit_weights(rows, classes) / temperature
     return LicenseModel(catalogue(), weights[:-1], weights[-1], needed)
 
 
@@ -170,19 +171,22 @@ def _confidence_needed(scores: np.ndarray, classes: np.ndarray) -> float:
     return float(needed)
 
 
-def _plain_examples() -> Iterator[tuple[str, str]]:
+def _plain_examples() -> Iterator[tuple[str, str, bool]]:
+    """Each example's text and class, and whether its wording is one of those held out."""
+    unseen = {*known.NOTICES[2::4], *known.OTHER_NAMES[2::4], *known.LOOKALIKES[2::4]}
     names = [(template.text, template.family) for template in _templates(known.NAMES)]
     for name, family in [*names, *[(name, UNKNOWN) for name in known.OTHER_NAMES]]:
-        yield from ((notice.format(name), family) for notice in known.NOTICES)
+        for notice in known.NOTICES:
+            yield notice.format(name), family, notice in unseen or name in unseen
     wordings = [(template.text, template.family) for template in _templates(known.WORDINGS)]
-    lookalikes = [(text, NONE) for text in (*known.LOOKALIKES, "")]
-    yield from [*wordings, *lookalikes] * (_EXAMPLES_PER_WORDING // 2)
+    for text, name in [*wordings, *[(text, NONE) for text in (*known.LOOKALIKES, "")]]:
+        yield from [(text, name, text in unseen)] * len(known.NOTICES)
 
 
-def _varied_examples(draw: random.Random) -> Iterator[tuple[str, str]]:
-    """Every example as it is, and once with a word lost or with other sentences around it."""
-    for text, name in _plain_examples():
-        yield text, name
+def _varied_examples(draw: random.Random) -> Iterator[tuple[str, str, bool]]:
+    """Every example as it is, and once after another sentence, perhaps with a word lost."""
+    for text, name, unseen in _plain_examples():
+        yield text, name, unseen
         words = text.split()
         if len(words) > 5 and draw.random() < 0.3:
             del words[draw.randrange(len(words))]
@@ -190,7 +194,7 @@ def _varied_examples(draw: random.Random) -> Iterator[tuple[str, str]]:
         reserved = "" if name == NONE else "All rights reserved."
         context = [_COPYRIGHT_LINE, f"{_COPYRIGHT_LINE} {reserved}", *known.LOOKALIKES]
         weights = [5, 3, *[1] * len(known.LOOKALIKES)]
-        yield " ".join([*draw.choices(context, weights), *words]), name
+        yield " ".join([*draw.choices(context, weights), *words]), name, unseen
 
 
 def _templates(texts: Mapping[str, Mapping[str, Sequence[str]]]) -> Iterator[Template]:
