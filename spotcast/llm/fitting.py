@@ -21,6 +21,12 @@ def draw(rows: DataFrame, count: int, *identity: str) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(SEED), *identity)).limit(count)
 
 
+def draw_ids(rows: DataFrame, count: int) -> DataFrame:
+    """Like ``draw`` by ``doc_id``, for a table so large that not every task may offer its best."""
+    lot = F.xxhash64(F.lit(SEED), "doc_id") / 2.0**64 + 0.5
+    return draw(rows.where(lot <= 10 * count / max(rows.count(), 1)), count, "doc_id")
+
+
 def minimise(objective: Objective, start: np.ndarray) -> np.ndarray:
     """The minimum of a convex function that returns its value and gradient, by L-BFGS.
 

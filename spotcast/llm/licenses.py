@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotcast.llm.fitting import draw
+from spotcast.llm.fitting import draw, draw_ids
 from spotcast.llm.license_model import (
     CLASSES,
     NONE,
@@ -42,7 +42,7 @@ def fit_license_model(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPH
 
     An empty corpus leaves only the built-in look-alikes to learn against.
     """
-    ids = draw(docs.select("doc_id"), sample_paragraphs, "doc_id")
+    ids = draw_ids(docs.select("doc_id"), sample_paragraphs)
     paragraphs = (
         docs.select("doc_id", "text")
         .join(F.broadcast(ids), "doc_id", "semi")

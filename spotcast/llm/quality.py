@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotcast.llm.crf import ChainModel
-from spotcast.llm.fitting import draw
+from spotcast.llm.fitting import draw, draw_ids
 from spotcast.llm.line_profile import LineProfile
 from spotcast.llm.tasks import Columns, map_slices, unused_name, with_computed
 from spotcast.llm.words import as_lists, bounds_of
@@ -77,7 +77,7 @@ def fit_line_model(
         .where("quality = highest")
     )
     sample = docs.select("doc_id", "text").join(
-        F.broadcast(draw(agreed, sample_documents, "doc_id")), "doc_id"
+        F.broadcast(draw_ids(agreed, sample_documents)), "doc_id"
     )
     label = F.when(F.col("quality") == 1, CONTENT).otherwise(BOILERPLATE).alias("label")
     runs = map_slices(sample.select("text", label), _runs, "label int, features array<double>")
@@ -141,9 +141,10 @@ def _runs(texts: pa.Array, labels: pa.Array) -> Columns:
     """Each text's lines in runs, with the text's label and the lines' features end to end."""
     lines = LineProfile(texts)
     features = _feature_matrix(lines)
-    starts = np.flatnonzero((np.arange(len(features)) - lines.bounds[lines.texts]) % _RUN_LINES == 0)
-    bounds = np.append(starts, len(features)) * features.shape[1]
-    return {"label": labels.take(lines.texts[starts]), "features": as_lists(features.ravel(), bounds)}
+    within_text = np.arange(len(features)) - lines.bounds[lines.texts]
+    starts = np.flatnonzero(within_text % _RUN_LINES == 0)
+    runs = as_lists(features.ravel(), np.append(starts, len(features)) * features.shape[1])
+    return {"label": labels.take(lines.texts[starts]), "features": runs}
 
 
 def _feature_matrix(lines: LineProfile) -> np.ndarray:
