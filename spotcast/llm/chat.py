@@ -65,7 +65,7 @@ def with_loss_text(conversations: DataFrame) -> DataFrame:
 def _loss_texts(*columns: pa.Array) -> Columns:
     # Spark finds a code point by scanning from the start, which is quadratic over many spans.
     rows = zip(*[column.to_pylist() for column in columns], strict=True)
-    masked = ["".join(text[span] for span in map(slice, starts, ends)) for text, starts, ends in rows]
+    masked = ["".join(text[span] for span in map(slice, *bounds)) for text, *bounds in rows]
     return {"loss_text": [re.sub(_ESCAPED, r"\1", text) for text in masked]}
 
 

@@ -33,7 +33,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the lowest of them."""
     moving = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest(edges), "node").select(moving, "lowest").toDF("node", "root").distinct()
+    moved = edges.join(_lowest(edges), "node").select(moving, "lowest")
+    return moved.toDF("node", "root").distinct()
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

@@ -56,14 +56,18 @@ def mark_contamination(
     return marked.withColumns({name: F.col(found)[name] for name in names}).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows, unchanged, in which no benchmark window occurs."""
     found = unused_name(docs, "found")
     marked = _with_findings(docs, found, benchmark, window, BLOCK_CHARS)
     return marked.where(F.size(F.col(found)["hit_words"]) == 0).drop(found)
 
 
-def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def cut_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """Every row, with each run of hit words cut from ``text``. Other texts stay as they are."""
     found = unused_name(docs, "found")
     marked = _with_findings(docs, found, benchmark, window, BLOCK_CHARS)

@@ -137,7 +137,7 @@ def _group_members(sets: DataFrame, percent: int, staging: Staging) -> DataFrame
     ).select("shingle", "set_id", (F.col("position") <= F.col("spare")).alias("leading"))
     shared = staging.step(
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min(F.expr("if(leading, set_id, NULL)")).alias("group"))
+        .agg(F.count("*").alias("holders"), F.expr("min(if(leading, set_id, NULL)) AS group"))
         .where("holders > 1")
         .select("shingle", "group")
     )

@@ -43,9 +43,11 @@ class Staging:
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free a write's shuffle files when it ends; later steps read the table instead."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, "false")

@@ -27,7 +27,9 @@ ARCHIVE_BYTES = 256 << 20
 MIN_REVISIT_BYTES = 100
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length: *([0-9]{1,18})\s*$")
 _ROW_BYTES = 500
 _SCANNED = {
@@ -198,7 +200,7 @@ def _as_columns(rows: list[dict]) -> Columns:
 def _describe(uri: str, found: Record | Gap) -> dict:
     place = {"file": uri, "offset": found.start, "length": found.end - found.start}
     if isinstance(found, Gap):
-        log.warning("Quarantined bytes %d to %d of %s: %s", found.start, found.end, uri, found.reason)
+        log.warning("Quarantined %s in %s", found, uri)
         return place | {"gap_reason": found.reason}
     return place | {
         "record_type": found.fields["warc-type"],

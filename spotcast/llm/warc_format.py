@@ -51,8 +51,8 @@ def pack_record(fields: Mapping[str, object], block: bytes, compress: bool = Tru
     """A record, as a gzip member of its own if ``compress``. Fields that are None are left out."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
     fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items() if value is not None]]
-    record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, 3, _GZIP_WINDOW) if compress else record
 
 
