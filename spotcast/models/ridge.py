@@ -82,7 +82,8 @@ def fit_ridge_before_each(
             coefficients = solve_ridge(count, deviations, scatter / count, alpha)
             models.append((moments[period], count, means, deviations, coefficients, means[-1]))
         shift, share = np.array(moments.means) - means, moments.n / (count + moments.n)
-        scatter += moments.n * np.array(moments.covariances) + count * share * np.outer(shift, shift)
+        scatter += moments.n * np.array(moments.covariances)
+        scatter += count * share * np.outer(shift, shift)
         count, means = count + moments.n, means + share * shift
     return small_table(
         rows.sparkSession,

@@ -85,13 +85,14 @@ def pairwise_correlations(
     # Adding zero times the partner makes a value null wherever its partner is.
     own, other = (as_array([f"{p[i]} + 0 * {p[1 - i]}" for p in pairs]) for i in (0, 1))
     deviations = population_deviation("_a"), population_deviation("_b")
+    correlation = _correlation(F.covar_pop("_a", "_b"), *deviations)
     names = F.lit([list(pair) for pair in pairs])[F.col("_index")]
     a, b = F.col("_names")[0], F.col("_names")[1]
     return (
         rows.select(*keys, F.posexplode(F.arrays_zip(own.alias("_a"), other.alias("_b"))))
         .select(*keys, F.col("pos").alias("_index"), "col.*")
         .groupBy(*keys, "_index")
-        .agg(F.count("_a").alias("n"), _correlation(F.covar_pop("_a", "_b"), *deviations).alias("r"))
+        .agg(F.count("_a").alias("n"), correlation.alias("r"))
         .withColumn("_names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
         .select(
             *keys,

@@ -133,9 +133,10 @@ class LiveFeeds:
             return
         routes = runs.select("run_id", "part")
         routes = F.broadcast(routes) if routes.count() <= MAX_BROADCAST_RUNS else routes
+        routed = [t.join(routes, "run_id").select(*t.columns, "part") for t in self.answers]
         laid_out = [
-            write_table(rows.join(routes, "run_id"), folder, name, partition_by="part")
-            for name, rows in zip(_ANSWER_TABLES, self.answers, strict=True)
+            write_table(rows, folder, name, partition_by="part")
+            for name, rows in zip(_ANSWER_TABLES, routed, strict=True)
         ]
         for part in range(parts):
             yield LiveFeeds(*[t.where(f"part = {part}").drop("part") for t in (runs, *laid_out)])

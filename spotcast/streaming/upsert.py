@@ -64,7 +64,7 @@ class MergedTable:
         return self._read(spark, folder, self._manifest(spark, folder)["parts"].values())
 
     def upsert(self, updates: DataFrame, folder: str, batch_id: int) -> None:
-        """Merge one batch in. Repeating the latest batch, after a stop at any point, is harmless."""
+        """Merge one batch in. Repeating the latest one, after a stop at any point, is harmless."""
         spark, path = updates.sparkSession, f"{folder}/{self.name}"
         manifest = self._manifest(spark, folder)
         if manifest["batch_id"] == batch_id:

@@ -108,6 +108,7 @@ def test_each_month_is_scored_by_a_fit_on_all_earlier_rows(spark, odd_dir):
         forecasts = (Ridge(earlier).predict(own), earlier.price.mean(), own.price_lag_24)
         for zone, prices in own.price.groupby(own.zone):
             errors = [(own.price - each)[prices.index].abs().mean() for each in forecasts]
-            folds.append((zone, month, len(earlier), len(prices), *errors, 1 - errors[0] / errors[1]))
+            gain = 1 - errors[0] / errors[1]
+            folds.append((zone, month, len(earlier), len(prices), *errors, gain))
     found = backtests.walk_forward_backtest(spark, odd_dir)
     assert_same_rows(found, pd.DataFrame(folds, columns=found.columns), tolerance=1e-6)

@@ -89,7 +89,7 @@ def test_incomplete_models_are_refused(spark, models, tmp_path):
             load_model(spark, folder)
 
 
-def test_a_stop_while_saving_leaves_the_earlier_model(spark, booster, models, tmp_path, monkeypatch):
+def test_a_stopped_save_leaves_the_earlier_model(spark, booster, models, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
 

@@ -25,7 +25,8 @@ def spring(offset):
 
 def grid_body(*records):
     """A grid answer with these hours and values."""
-    return json.dumps({"data": [{"startTime": hour(n).isoformat(), "value": v} for n, v in records]})
+    data = [{"startTime": hour(n).isoformat(), "value": value} for n, value in records]
+    return json.dumps({"data": data})
 
 
 def wind_at_pori(seq, offset, value):
@@ -222,7 +223,8 @@ def test_live_prices_fill_only_the_gaps_of_the_files(rows):
 
 
 def test_persistence_is_scored_on_filled_prices(rows):
-    assert rows(prices.persistence_error_from_files) == [("SE", "test", 146, 0), ("fi", "test", 2, 47)]
+    expected = [("SE", "test", 146, 0), ("fi", "test", 2, 47)]
+    assert rows(prices.persistence_error_from_files) == expected
 
 
 def test_coverage_counts_accepted_rows_and_hours_with_a_value(rows):
