@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from spotcast.plans import audits, history, hourly_series
-from spotcast.sources.raw_files import MissingColumnError, read_price_files
+from spotcast.sources.raw_files import MissingColumnError, read_grid_files, read_price_files
 from tests.support import HOUR, at, land_tables, rows_of
 
 START = at("2025-01-01 00:00")
@@ -105,8 +105,9 @@ def test_only_csv_files_of_prices_are_read(spark, tmp_path):
     assert (rejected.verdict, rejected.price) == ("no_zone", "1,5")
 
 
-def test_an_empty_price_folder_has_no_lines(spark, tmp_path):
-    assert read_price_files(spark, str(tmp_path)).count() == 0
+@pytest.mark.parametrize("read", [read_grid_files, read_price_files])
+def test_an_empty_folder_has_no_lines(spark, tmp_path, read):
+    assert read(spark, str(tmp_path)).count() == 0
 
 
 def test_the_hourly_table_is_aligned_filled_and_replaced(spark, raw_dir, tmp_path):
