@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,17 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return output_dir or f"{shared_folder(spark)}/spotcast/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new shared folder, which is removed when the ``with`` block ends."""
+    folder = job_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: str = "") -> DataFrame:
     """Write or replace the Parquet table ``name`` in ``folder`` and return it as stored."""
     path = f"{folder}/{name}"
