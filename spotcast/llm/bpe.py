@@ -7,12 +7,12 @@ is the one the vocabulary was built with. Merging and decoding are done here.
 import json
 import re
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from spotcast.llm.merges import MergeTable
@@ -37,14 +37,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     text gets its id. With ``packed``, ids are little-endian 32-bit integers in a binary column.
     Raises ``ValueError`` for a vocabulary that is not plain BPE.
     """
-    definition = vocabulary.broadcast(docs.sparkSession)
-    _parse(definition.value)
-
-    def encoded(texts: pa.Array) -> Columns:
-        tokens = _encoder(definition.value, vocabulary.by_word).encode(texts)
-        return {"token_ids": tokens.column(packed), "n_tokens": np.diff(tokens.bounds)}
-
-    return with_computed(docs, encoded, f"token_ids {ids_type(packed)}, n_tokens long", "text")
+    codec = _Codec(docs.sparkSession, vocabulary, packed)
+    return with_computed(docs, codec.encode, codec.schema, "text")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,13 +47,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are spelt out, ids outside the vocabulary are skipped, and null gives an empty
     text. A vocabulary that names no decoder has its tokens joined by spaces.
     """
-    definition = vocabulary.broadcast(rows.sparkSession)
-    _parse(definition.value)
+    codec = _Codec(rows.sparkSession, vocabulary)
+    return with_computed(rows, codec.decode, "decoded string", "token_ids")
 
-    def decoded(ids: pa.Array) -> Columns:
-        return {"decoded": _decoder(definition.value).decode(TokenIds.of(ids))}
 
-    return with_computed(rows, decoded, "decoded string", "token_ids")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """What ``encode`` and then ``decode`` add, with one Python worker per task instead of two."""
+    codec = _Codec(docs.sparkSession, vocabulary, packed)
+    return with_computed(docs, codec.round_trip, f"{codec.schema}, decoded string", "text")
 
 
 class BpeEncoder:
@@ -130,9 +125,34 @@ class BpeDecoder:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
+class _Codec:
+    """What one task needs. Its remembered words end with it, so no idle worker holds on to them."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, packed: bool = False) -> None:
+        self._definition = vocabulary.broadcast(spark)
+        _parse(self._definition.value)
+        self._by_word, self._packed = vocabulary.by_word, packed
+        self.schema = f"token_ids {ids_type(packed)}, n_tokens long"
+
+    def encode(self, texts: pa.Array) -> Columns:
+        tokens = self._text_encoder.encode(texts)
+        return {"token_ids": tokens.column(self._packed), "n_tokens": np.diff(tokens.bounds)}
+
+    def decode(self, ids: pa.Array) -> Columns:
+        return {"decoded": _decoder(self._definition.value).decode(TokenIds.of(ids))}
+
+    def round_trip(self, texts: pa.Array) -> Columns:
+        encoded = self.encode(texts)
+        return encoded | self.decode(encoded["token_ids"])
+
+    @cached_property
+    def _text_encoder(self) -> TextEncoder:
+        return TextEncoder(_encoder(self._definition.value).encode_each, self._by_word)
+
+
 @lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> TextEncoder:
-    return TextEncoder(BpeEncoder(definition).encode_each, by_word)
+def _encoder(definition: str) -> BpeEncoder:
+    return BpeEncoder(definition)
 
 
 @lru_cache(maxsize=1)

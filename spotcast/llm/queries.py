@@ -63,9 +63,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    vocabulary = word_vocabulary()
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), word_vocabulary(), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -75,14 +73,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Counts and digests of the turns and the masked text that formatted conversations hold."""
     turns = F.col("turns")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     parsed = with_loss_text(conversations).withColumn("turns", parse_turns(F.col("formatted")))
     return parsed.select(
         "conv_id",
