@@ -3,6 +3,7 @@
 Messages are joined to themselves repeatedly, and each join doubles how far up they see. A tree of
 depth ``d`` therefore takes about ``log2(d)`` joins to score all its paths, and as many to list the
 messages of the chosen ones. Only ids and sums take part in them; texts are attached at the end.
+Ids compress so well that file sizes say little about memory, so the joins are told to merge.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,7 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     by role and text, and repeated rows all stay. Rows with a null id form one conversation.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("number"))
+    numbered = turns.withColumn("number", F.row_number().over(in_order))
     return numbered.selectExpr(
         "conv_id",
         "number AS message_id",
@@ -52,39 +53,38 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     with Staging(messages.sparkSession, "reply_trees") as staging:
         nodes = staging.step(nodes)
-        *jumps, paths = _ancestor_tables(nodes, staging)
+        jumps, paths = _climb(nodes, staging)
         parents = nodes.selectExpr("tree", "parent_id AS message_id").distinct()
-        leaves = paths.where("ancestor IS NULL").join(parents, _NODE, "anti")
-        members = _ranked(leaves, branches)
+        members = staging.step(_ranked(paths.join(parents, _NODE, "anti"), branches))
         for level in reversed(range(len(jumps))):
-            members = _with_ancestors(members, jumps[level], 1 << level)
-        chosen = members.join(nodes, _NODE)
+            members = staging.step(members.union(_ancestors(members, jumps[level], 1 << level)))
+        chosen = members.join(nodes.hint("merge"), _NODE)
         return staging.result(
             chosen.select("tree.conv_id", "branch", "path_score", "position", "role", "text")
         )
 
 
-def _ancestor_tables(nodes: DataFrame, staging: Staging) -> list[DataFrame]:
-    """Table ``k`` gives each message's ``ancestor`` ``2**k`` above it, null past the root.
+def _climb(nodes: DataFrame, staging: Staging) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of jumps, and the ``length`` and ``total`` score of each message's path to its root.
 
-    ``length`` and ``total`` count and score the messages below that ancestor. In the last table
-    they describe whole paths.
+    Table ``k`` gives the ``ancestor`` ``2**k`` above each message that has one. A message that has
+    reached its root is only carried along, so a few deep trees cost the shallow ones little.
     """
-    tables = [nodes.selectExpr(*_NODE, "parent_id AS ancestor", "1L AS length", "score AS total")]
-    climbing_before = None
+    paths = nodes.selectExpr(*_NODE, "parent_id AS ancestor", "1L AS length", "score AS total")
+    jumps, count_before = [], None
     # Outside cycles, every join brings at least one more message to its root.
-    while (climbing := tables[-1].where("ancestor IS NOT NULL").count()) not in (0, climbing_before):
-        above = tables[-1].toDF("tree", "ancestor", "next", "more_length", "more_total")
-        doubled = tables[-1].join(above, ["tree", "ancestor"], "left")
+    while (count := paths.where("ancestor IS NOT NULL").count()) not in (0, count_before):
+        jumps.append(paths.where("ancestor IS NOT NULL"))
+        above = paths.toDF("tree", "ancestor", "next", "more_length", "more_total")
+        doubled = jumps[-1].join(above.hint("merge"), ["tree", "ancestor"], "left")
         doubled = doubled.selectExpr(
             *_NODE,
             "next AS ancestor",
             "length + coalesce(more_length, 0) AS length",
             "total + coalesce(more_total, 0) AS total",
         )
-        tables.append(staging.step(doubled))
-        climbing_before = climbing
-    return tables
+        paths, count_before = staging.step(doubled.union(paths.where("ancestor IS NULL"))), count
+    return jumps, paths.where("ancestor IS NULL")
 
 
 def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
@@ -99,14 +99,11 @@ def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
-def _with_ancestors(members: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
-    """Each member of a path, and the one ``distance`` above it where the path is that long."""
-    step = F.col("step")
-    steps = F.sequence(F.lit(0), (F.col("position") >= distance).cast("int"))
+def _ancestors(members: DataFrame, jumps: DataFrame, distance: int) -> DataFrame:
+    """The member of the same path ``distance`` above each member, where the path is that long."""
     return (
-        members.join(jumps.select(*_NODE, "ancestor"), _NODE)
-        .withColumn("step", F.explode(steps))
-        .withColumn("message_id", F.when(step == 0, F.col("message_id")).otherwise(F.col("ancestor")))
-        .withColumn("position", F.col("position") - step * distance)
-        .drop("step", "ancestor")
+        members.where(F.col("position") >= distance)
+        .join(jumps.hint("merge"), _NODE)
+        .select("tree", "ancestor", "branch", "path_score", F.col("position") - distance)
+        .toDF(*members.columns)
     )
