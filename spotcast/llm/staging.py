@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotcast.storage import hadoop_path, job_folder, write_table
+from spotcast.storage import hadoop_path, job_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,8 +36,11 @@ class Staging:
         return self._write(rows, job_folder(self._spark, self._job))
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        path = f"{folder}/table{next(self._numbers)}"
         with _releasing_shuffles(self._spark):
-            return write_table(rows, folder, f"table{next(self._numbers)}")
+            # Most columns are hashes and ids, for which building a dictionary is wasted work.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
