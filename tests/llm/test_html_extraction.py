@@ -68,6 +68,18 @@ CASES = {
         (f"http://quotes.test/{n}", quoting_page(n), f"{prose(n, 9)}\n\n{QUOTE}")
         for n in (80, 81, 82)
     ],
+    "a disclaimer in the body of every article goes": [
+        (
+            f"http://legal.test/{n}",
+            f"<article><p>{prose(n, 25)}<p>{LEGAL}<p>{prose(n + 500, 25)}</article>",
+            article_of(n),
+        )
+        for n in range(100, 130)
+    ],
+    "an article that fills its host stays": [
+        (f"http://mirror.test/{n}", f"<!-- {n} --><article><p>{QUOTE}</article>", QUOTE)
+        for n in range(12)
+    ],
     "markup rules out what does not repeat": [
         (
             "https://cook.test/",
