@@ -31,6 +31,7 @@ GRID_HOURLY = MergedTable(
     "zone string, feed string, ts timestamp, total double, readings bigint",
     by_month,
     partial(_add_up, count="readings"),
+    keys=("zone", "feed", "ts"),
 )
 GRID_LATEST = MergedTable(
     "grid_latest",
@@ -57,6 +58,7 @@ PRICE_HOURLY = MergedTable(
     "zone string, ts timestamp, total double, quotes bigint",
     by_month,
     partial(_add_up, count="quotes"),
+    keys=("zone", "ts"),
 )
 
 

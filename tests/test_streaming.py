@@ -221,3 +221,17 @@ def test_late_hours_reach_the_feature_table_and_change_no_stored_row(spark, land
         *[("FI", 168, 0, 2), ("FI", 169, 0, 1), ("FI", 170, 2, 2)],
         *[("FI", 171, 1, 1), ("FI", 172, 4, 2), ("SE", 168, 0, 1), ("SE", 169, 1, 2)],
     ]
+
+
+def test_hourly_sums_are_merged_and_laid_out_by_one_shuffle(spark, out, monkeypatch, capsys):
+    def explain_and_save(writer, *arguments, **options):
+        writer._df.explain()
+        save(writer, *arguments, **options)
+
+    table = feeds.GRID_HOURLY
+    updates = small_table(spark, [("FI", "wind", NOON, 4.0, 1)] * 2, table.schema)
+    save = type(updates.write).save
+    monkeypatch.setattr(type(updates.write), "save", explain_and_save)
+    table.upsert(updates, out, 0)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(table.read(spark, out)) == [("FI", "wind", NOON, 8, 2)]
