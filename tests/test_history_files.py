@@ -165,3 +165,15 @@ def test_snapshots_keep_names_instants_and_digits(spark, tmp_path):
     found = hourly_series.snapshot_round_trip(spark, land_tables(tmp_path, hourly_snapshots=rows))
     expected = [(zone, ts, *kept, None, None, None) for zone in zones for ts in times]
     assert sorted(rows_of(found.drop("ts_text"))) == sorted(expected)
+
+
+def test_small_files_share_their_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    values = range(12 * cores)
+    for n in values:
+        lines = "startTime;endTime;value", f"2025-01-01T00:00:00Z;;{n}"
+        write_lines(tmp_path / f"zone=FI/feed=wind/{n}.csv", *lines)
+    rows = read_grid_files(session, str(tmp_path))
+    assert rows.rdd.getNumPartitions() <= cores + 1
+    assert sorted(int(row.reading) for row in rows.collect()) == list(values)
