@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spotcast.models.algebra import as_lists, as_matrix
 from spotcast.models.boosting import BoostedModel, label_scale
-from spotcast.models.histograms import BINS, Tree, binned, descend, in_blocks
+from spotcast.models.histograms import BINS, Sides, Tree, binned, descend, in_blocks, right_sides
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,14 +35,13 @@ def price_changes(model: BoostedModel, own: str, donated: str) -> Column:
 
 def _score_changes(trees: Sequence[Tree], own: np.ndarray, donated: np.ndarray) -> np.ndarray:
     """Per feature and row, how the trees' sum changes when only that feature is ``donated``."""
-    changes, mixed = np.zeros(own.shape), own.copy()
+    changes, own_sides, donated_sides = np.zeros(own.shape), right_sides(own), right_sides(donated)
+
+    def swapping(swapped: int) -> Sides:
+        return lambda tested, cut: (donated_sides if tested == swapped else own_sides)(tested, cut)
+
     for tree in trees:
-        leaves = descend(tree, own)
-        for feature in np.unique(tree.feature[tree.cut < BINS]):
-            mixed[feature] = donated[feature]
-            others = descend(tree, mixed)
-            moved = np.flatnonzero(others != leaves)
-            change = tree.value.take(others.take(moved)) - tree.value.take(leaves.take(moved))
-            changes[feature][moved] += change
-            mixed[feature] = own[feature]
+        values = tree.value.take(descend(tree, own, own_sides))
+        for feature in np.unique(tree.feature[tree.cut < BINS]).tolist():
+            changes[feature] += tree.value.take(descend(tree, own, swapping(feature))) - values
     return changes
