@@ -216,8 +216,10 @@ def inference_frames(feeds: LiveFeeds, grid: DataFrame | None = None) -> DataFra
     prices = quoted_hours(feeds.runs, feeds.price_quotes).withColumn("has_price", F.lit(True))
     weather = weather_hours(feeds.weather_forecasts).withColumn("has_weather", F.lit(True))
     answers = materialize(stack([weather, grid.dropna(subset=["ts"]).drop("skipped")]))
-    runs = RUNS.measured(answers)
-    aligned = align([run_clocks(feeds.runs), prices, answers], runs)
+    clocks = run_clocks(feeds.runs)
+    # A run has its clock's hours even if no feed answered, and its prices lie within them.
+    runs = RUNS.measured(stack([clocks, answers]))
+    aligned = align([clocks, prices, answers], runs)
     ranged = _with_feed_ranges(aligned, runs, ["price", "weather", *GRID_MEASURES])
     hours = ranged.withColumns(_frame_extents())
     filled = interpolate(hours, runs, WEATHER_MEASURES, fill_leading=False, by_time=True)
