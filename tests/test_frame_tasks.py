@@ -22,3 +22,8 @@ def priced_runs(spark, tmp_path, monkeypatch):
 def test_features_of_runs_without_answers_are_spread_by_their_hours(spark, priced_runs):
     share = largest_task_share(live_frames.serving_features(spark, priced_runs))
     assert share < 0.5 / spark.sparkContext.defaultParallelism
+
+
+def test_scoring_rows_of_runs_without_answers_are_spread_by_their_hours(spark, priced_runs):
+    share = largest_task_share(live_frames.scoring_input(spark, priced_runs))
+    assert share < 0.5 / spark.sparkContext.defaultParallelism
