@@ -10,7 +10,7 @@ from spotcast.models.splits import split_of
 from spotcast.operators.combine import align, keep_first, keep_last
 from spotcast.operators.fill import interpolate
 from spotcast.operators.resample import add_empty_steps, dense_size, hourly
-from spotcast.operators.series import ZONES, look_back
+from spotcast.operators.series import ZONES, look_back, tasks_for
 from spotcast.plans.history import price_means
 from spotcast.sources.raw_rows import parse_prices
 from spotcast.sources.tables import read_table
@@ -44,15 +44,19 @@ def dedupe_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly prices from the files, completed by live quotes; ``origin`` names the source."""
-    files = dense_prices(read_table(spark, data_dir, "price_lines"))
-    quotes = hourly_quotes(
-        read_table(spark, data_dir, "price_quotes"), read_table(spark, data_dir, "fetch_runs")
-    )
+    hours = materialize(hourly_prices(read_table(spark, data_dir, "price_lines")).drop("quotes"))
+    ends = materialize(_first_and_last_hours(hours))
+    files = add_empty_steps(hours, ZONES.measured(ends, dense_size()))
+    received = read_table(spark, data_dir, "price_quotes")
+    quotes = hourly_quotes(received, read_table(spark, data_dir, "fetch_runs"))
+    # Empty hours compress to almost nothing, so tasks are sized by rows and not by shuffled bytes.
+    [file_hours] = ends.groupBy("zone").agg(dense_size().alias("size")).agg(F.sum("size")).first()
+    tasks = tasks_for(spark, (file_hours or 0) + received.count())
     sources = [
         files.select("zone", "ts", F.col(PRICE).alias("files")),
         newest_quotes(quotes).select("zone", "ts", F.try_divide("total", "quotes").alias("live")),
     ]
-    return align(sources, ZONES).select(
+    return align(sources, ZONES, tasks).select(
         "zone",
         "ts",
         F.coalesce("files", "live").alias(PRICE),
@@ -97,3 +101,9 @@ def hourly_quotes(quotes: DataFrame, runs: DataFrame) -> DataFrame:
 def newest_quotes(hours: DataFrame) -> DataFrame:
     """Per zone and hour, the row of ``hourly_quotes`` that the newest run received."""
     return keep_last(hours, ["zone", "ts"], ["as_of", "run_id"])
+
+
+def _first_and_last_hours(hours: DataFrame) -> DataFrame:
+    """Each zone's outermost ``ts``, which span as many hours as all of its rows."""
+    ends = hours.groupBy("zone").agg(F.array(F.min("ts"), F.max("ts")).alias("ends"))
+    return ends.select("zone", F.explode("ends").alias("ts"))
